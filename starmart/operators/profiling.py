@@ -35,6 +35,15 @@ def null_profile(df: DataFrame) -> DataFrame:
     return _unpivot(wide, cols, ["null_count", "total"])
 
 
+def _comparable_text(df: DataFrame, name: str):
+    """A column as text that is equal exactly when the values compare equal
+    (``-0.0`` and ``0.0`` are one value)."""
+    c = F.col(name)
+    if isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType)):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))
+    return c.cast("string")
+
+
 def uniqueness_profile(df: DataFrame) -> DataFrame:
     """``(column_name, distinct_values, rows, is_unique)``; NULL counts as one value.
 
@@ -46,7 +55,7 @@ def uniqueness_profile(df: DataFrame) -> DataFrame:
     """
     cols = df.columns
     pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("idx"), F.col(c).cast("string").alias("v")) for i, c in enumerate(cols)
+        F.struct(F.lit(i).alias("idx"), _comparable_text(df, c).alias("v")) for i, c in enumerate(cols)
     ])).alias("p")).select("p.idx", "p.v")
     per_value = pairs.groupBy("idx", "v").agg(F.count(F.lit(1)).alias("_n"))
     per_column = per_value.groupBy("idx").agg(F.count(F.lit(1)).alias("distinct_values"),

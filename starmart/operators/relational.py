@@ -8,6 +8,7 @@ task, and a forward fill that scans in parallel.
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,18 +18,23 @@ from pyspark.sql import functions as F
 # Lookup tables (code lists, demographics, airports) are far below it.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+# Outcome of the size check per DataFrame object and bound, so a table reused
+# by many jobs (a daily load, say) is counted once.
+_SIZE_CHECKS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
 
     The check reads at most ``max_rows + 1`` rows, so it is cheap for the
-    small tables it is meant for.  Beyond the bound the join stays a shuffle
-    join, which adaptive execution may still turn into a broadcast at run
-    time from measured sizes.
+    small tables it is meant for, and its outcome is remembered for the same
+    DataFrame.  Beyond the bound the join stays a shuffle join, which adaptive
+    execution may still turn into a broadcast at run time from measured sizes.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    checked = _SIZE_CHECKS.setdefault(df, {})
+    if max_rows not in checked:
+        checked[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if checked[max_rows] else df
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.quality import raise_on_failure
 from starmart.plans import checks, queries
-from starmart.plans.staging import stage_airports, stage_arrivals, stage_cities
+from starmart.plans.staging import decoding_lookups, stage_airports, stage_arrivals, stage_cities
 from starmart.plans.star import (
     DIM_NATURAL_KEYS,
     build_star,
@@ -107,7 +107,7 @@ def _new_rows(batch_dim: DataFrame, existing: DataFrame, natural_key: tuple[str,
 
 def load_landing_day(spark: SparkSession, raw_arrivals: DataFrame, code_labels: DataFrame,
                      staged_cities: DataFrame, staged_airports: DataFrame, star_root: str,
-                     day: dt.date | str) -> None:
+                     day: dt.date | str, lookups: tuple[DataFrame, DataFrame] | None = None) -> None:
     """Add the raw records that landed on ``day`` to the star at ``star_root``.
 
     Dimensions first: only rows whose natural key (NULLs equal) is new are
@@ -119,7 +119,7 @@ def load_landing_day(spark: SparkSession, raw_arrivals: DataFrame, code_labels:
     root = star_root.rstrip("/")
     day_lit = F.lit(str(day)).cast("date")
     batch = raw_arrivals.filter(F.to_date(F.col("landed_at")) == day_lit)
-    staged = stage_arrivals(batch, code_labels).cache()
+    staged = stage_arrivals(batch, code_labels, lookups=lookups).cache()
     try:
         batch_dims = {
             "person": dim_person(staged),
@@ -154,8 +154,9 @@ def load_days(spark: SparkSession, raw_arrivals: DataFrame, code_labels: DataFra
     root = star_root.rstrip("/")
     cities = write_and_reload(stage_cities(raw_cities), f"{root}/staged_cities")
     airports = write_and_reload(stage_airports(raw_airports), f"{root}/staged_airports")
+    lookups = decoding_lookups(code_labels)
     for day in sorted(days if days is not None else landing_days(raw_arrivals)):
-        load_landing_day(spark, raw_arrivals, code_labels, cities, airports, root, day)
+        load_landing_day(spark, raw_arrivals, code_labels, cities, airports, root, day, lookups)
     return read_incremental_star(spark, root)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import profiling, sketches
 from starmart.operators.quality import raise_on_failure
-from starmart.plans import build, checks, queries, records, staging
+from starmart.plans import build, checks, learning, queries, records, staging
 from starmart.plans import star as star_plans
 from starmart.sources.codebook import load_codebook as parse_codebook
 from starmart.sources import codebook
@@ -422,3 +422,18 @@ def travel_party_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 def port_day_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return records.port_day_anomalies(Inputs(spark, root).arrival_records)
+
+
+# Models ----------------------------------------------------------------------
+
+def predict_visa_reason(spark: SparkSession, root: str) -> DataFrame:
+    return learning.predict_visa_reason(Inputs(spark, root).staged_arrivals)
+
+
+def forecast_daily_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    history = learning.daily_port_history(Inputs(spark, root).latest_records)
+    return learning.forecast_daily_arrivals(history)
+
+
+def cluster_airport_locations(spark: SparkSession, root: str) -> DataFrame:
+    return learning.cluster_airport_locations(Inputs(spark, root).staged_airports)

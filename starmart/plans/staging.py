@@ -48,7 +48,14 @@ def country_lookup(code_labels: DataFrame) -> DataFrame:
     return bounded_broadcast(countries)
 
 
-def stage_arrivals(raw: DataFrame, code_labels: DataFrame, on_unknown_code: str = "raise") -> DataFrame:
+def decoding_lookups(code_labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The port and country lookups of :func:`stage_arrivals`, prepared once
+    for reuse across many batches."""
+    return port_lookup(code_labels), country_lookup(code_labels)
+
+
+def stage_arrivals(raw: DataFrame, code_labels: DataFrame, on_unknown_code: str = "raise",
+                   lookups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Clean and decode raw arrival records, one output row per input row.
 
     * ``immigration_id``, ``age``, ``person_birth``: ``cicid``, ``i94bir``,
@@ -62,9 +69,10 @@ def stage_arrivals(raw: DataFrame, code_labels: DataFrame, on_unknown_code: str
     * ``person_country``: the residence country's name, NULL when unknown or
       excluded.
     * ``person_gender``, ``airline``: lower-cased; ``flightnumber`` unchanged.
+
+    ``lookups`` may carry the prepared result of :func:`decoding_lookups`.
     """
-    ports = port_lookup(code_labels)
-    countries = country_lookup(code_labels)
+    ports, countries = lookups if lookups is not None else decoding_lookups(code_labels)
     arrivals = raw.select(*_ARRIVAL_INPUTS).withColumn("_res", to_int("i94res"))
     joined = (arrivals
               .join(ports, arrivals["i94port"] == ports["port_code"], "left")
