@@ -35,40 +35,28 @@ def null_profile(df: DataFrame) -> DataFrame:
     return _unpivot(wide, cols, ["null_count", "total"])
 
 
-def _comparable_text(df: DataFrame, name: str):
-    """A column as text that is equal exactly when the values compare equal
-    (``-0.0`` and ``0.0`` are one value)."""
-    c = F.col(name)
-    if isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType)):
-        c = F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))
-    return c.cast("string")
-
-
 def uniqueness_profile(df: DataFrame) -> DataFrame:
     """``(column_name, distinct_values, rows, is_unique)``; NULL counts as one value.
 
-    Distinct counts are exact.  Every row contributes one ``(column index,
-    value as text)`` pair per column; Spark deduplicates the pairs map-side
-    before the shuffle, and the second aggregation counts the distinct values
-    and the rows of each column.  Text keeps full precision (timestamps keep
-    microseconds).
+    Distinct counts are exact.  Each column is its own grouped aggregation on
+    its native type (a columnar scan of that one column, deduplicated map-side
+    before the shuffle); the per-column results are unioned into one table.
+    Grouping treats ``-0.0`` and ``0.0`` as one value, and NULL as one group.
     """
-    cols = df.columns
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("idx"), _comparable_text(df, c).alias("v")) for i, c in enumerate(cols)
-    ])).alias("p")).select("p.idx", "p.v")
-    per_value = pairs.groupBy("idx", "v").agg(F.count(F.lit(1)).alias("_n"))
-    per_column = per_value.groupBy("idx").agg(F.count(F.lit(1)).alias("distinct_values"),
-                                              F.sum("_n").alias("rows"))
-    names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)], "idx int, column_name string")
-    out = F.broadcast(names).join(per_column, "idx", "left")
-    distinct_values = F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint")
-    rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
+    rows = df.agg(F.count(F.lit(1)).alias("rows"))
+    parts = []
+    for c in df.columns:
+        distinct = df.select(c).distinct().agg(F.count(F.lit(1)).alias("distinct_values"))
+        parts.append(distinct.select(F.lit(c).alias("column_name"), "distinct_values"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    total = rows.first()["rows"]
     return out.select(
         "column_name",
-        distinct_values.alias("distinct_values"),
-        rows.alias("rows"),
-        (distinct_values == rows).alias("is_unique"),
+        F.col("distinct_values").cast("bigint").alias("distinct_values"),
+        F.lit(total).cast("bigint").alias("rows"),
+        (F.col("distinct_values") == F.lit(total)).alias("is_unique"),
     ).orderBy("column_name")
 
 

@@ -8,7 +8,6 @@ task, and a forward fill that scans in parallel.
 
 from __future__ import annotations
 
-import weakref
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,9 +17,11 @@ from pyspark.sql import functions as F
 # Lookup tables (code lists, demographics, airports) are far below it.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
-# Outcome of the size check per DataFrame object and bound, so a table reused
-# by many jobs (a daily load, say) is counted once.
-_SIZE_CHECKS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+# Outcome of the size check per logical plan and bound, so a lookup that many
+# queries of one application build again is counted once.  Applications are
+# per run (a nightly build, a daily load), so a table cannot grow unseen
+# within one.
+_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -28,13 +29,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
     The check reads at most ``max_rows + 1`` rows, so it is cheap for the
     small tables it is meant for, and its outcome is remembered for the same
-    DataFrame.  Beyond the bound the join stays a shuffle join, which adaptive
-    execution may still turn into a broadcast at run time from measured sizes.
+    logical plan.  Beyond the bound the join stays a shuffle join, which
+    adaptive execution may still turn into a broadcast at run time from
+    measured sizes.
     """
-    checked = _SIZE_CHECKS.setdefault(df, {})
-    if max_rows not in checked:
-        checked[max_rows] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if checked[max_rows] else df
+    key = (df.semanticHash(), max_rows)
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SIZE_CHECKS[key] else df
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:

@@ -10,6 +10,7 @@ per task however skewed the arrivals are.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -140,19 +141,39 @@ def fact_null_safe_keys(staged: DataFrame) -> DataFrame:
     return fact_immigration(staged, key=null_safe_key)
 
 
+class LazyStar(Mapping):
+    """The five star tables, each planned on first access only, so a query
+    that reads two tables never plans (or size-checks inputs of) the others."""
+
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]]):
+        self._builders = builders
+        self._tables: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self._builders[name]()
+        return self._tables[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
 def build_star(staged_arrivals: DataFrame, staged_cities: DataFrame, staged_airports: DataFrame,
-               key=surrogate_key) -> dict[str, DataFrame]:
-    """The five star tables from the three staged tables, lazily."""
-    return {
-        "immigration": fact_immigration(staged_arrivals, key),
-        "person": dim_person(staged_arrivals, key),
-        "destination": dim_destination(staged_arrivals, staged_cities, key),
-        "flight": dim_flight(staged_arrivals, key),
-        "airport": dim_airport(staged_arrivals, staged_airports, key),
-    }
-
-
-def denormalized_arrivals(star: dict[str, DataFrame]) -> DataFrame:
+               key=surrogate_key) -> LazyStar:
+    """The five star tables from the three staged tables, planned lazily."""
+    return LazyStar({
+        "immigration": lambda: fact_immigration(staged_arrivals, key),
+        "person": lambda: dim_person(staged_arrivals, key),
+        "destination": lambda: dim_destination(staged_arrivals, staged_cities, key),
+        "flight": lambda: dim_flight(staged_arrivals, key),
+        "airport": lambda: dim_airport(staged_arrivals, staged_airports, key),
+    })
+
+
+def denormalized_arrivals(star: Mapping[str, DataFrame]) -> DataFrame:
     """Each fact row left-joined to all four dimensions on their keys.
 
     A key matching k dimension rows repeats the fact row k times; NULL keys
