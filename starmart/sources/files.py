@@ -43,7 +43,8 @@ def scan_csv(spark: SparkSession, path: str, sep: str = ",", normalise_names: bo
     No schema is inferred, so values stay exactly as written.  With
     ``normalise_names`` the header names become snake case.
     """
-    df = spark.read.csv(path, sep=sep, header=True, inferSchema=False)
+    df = spark.read.csv(path, sep=sep, header=True, inferSchema=False,
+                        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     if normalise_names:
         df = df.toDF(*[snake_case(c) for c in df.columns])
     return df
