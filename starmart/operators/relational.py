@@ -100,7 +100,8 @@ def forward_fill(df: DataFrame, order_col: str, value_col: str, out_col: str,
     ``order_col`` must be a unique integer.  The scan runs in parallel: rows
     are cut into ranges of ``bucket_width`` order values, each range is filled
     by a window partitioned on the range, and the value carried into each
-    range comes from a table with one row per range.
+    range comes from a table with one row per range (broadcast behind the
+    size check).
     """
     bucket = F.floor(F.col(order_col) / F.lit(bucket_width)).cast("bigint")
     staged = df.withColumn("_bucket", bucket)
@@ -118,7 +119,7 @@ def forward_fill(df: DataFrame, order_col: str, value_col: str, out_col: str,
         .over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_carry"),
     )
-    out = local.join(F.broadcast(carry), "_bucket", "left")
+    out = local.join(bounded_broadcast(carry), "_bucket", "left")
     return out.withColumn(out_col, F.coalesce("_local_fill", "_carry")).drop("_bucket", "_local_fill", "_carry")
 
 

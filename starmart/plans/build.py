@@ -38,16 +38,20 @@ STAGED_TABLES = ("staged_arrivals", "staged_cities", "staged_airports")
 BUILD_ORDER = ("person", "destination", "flight", "airport", "immigration")
 
 
-def _fact_layout(fact: DataFrame, files_per_day: int) -> DataFrame:
-    """Spread each day's fact rows over ``files_per_day`` tasks, so a day is
-    written as a bounded number of files instead of one file per input task."""
-    salt = F.pmod(F.xxhash64("immigration_id", "person_id", "flight_id"), F.lit(files_per_day))
-    return fact.repartition("arrival_date", salt)
+def _fact_layout(fact: DataFrame) -> DataFrame:
+    """Cluster fact rows by ``arrival_date`` before a partitioned write.
+
+    A rebalance lets adaptive execution cut each day into tasks of the
+    advisory size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``), so
+    every day is written as files of that size, one day per file, however
+    large the day is, instead of one small file per input task and day.
+    """
+    return fact.hint("rebalance", "arrival_date")
 
 
 def build_star_tables(spark: SparkSession, raw_arrivals: DataFrame, code_labels: DataFrame,
                       raw_cities: DataFrame, raw_airports: DataFrame, out_root: str,
-                      files_per_day: int = 8, check: bool = True) -> DataFrame:
+                      check: bool = True) -> DataFrame:
     """Full rebuild: write three staged and five star tables, overwriting
     earlier runs, expose the star to SQL by name, run the quality report
     (raising when a check fails) and return the row count of every table."""
@@ -59,7 +63,7 @@ def build_star_tables(spark: SparkSession, raw_arrivals: DataFrame, code_labels:
     stored: dict[str, DataFrame] = {}
     for name in BUILD_ORDER:
         if name == "immigration":
-            stored[name] = write_and_reload(_fact_layout(star[name], files_per_day), f"{out}/{name}",
+            stored[name] = write_and_reload(_fact_layout(star[name]), f"{out}/{name}",
                                             partition_by=["arrival_date"])
         else:
             stored[name] = write_and_reload(star[name], f"{out}/{name}")
@@ -118,8 +122,7 @@ def load_landing_day(spark: SparkSession, raw_arrivals: DataFrame, code_labels:
     """
     root = star_root.rstrip("/")
     day_lit = F.lit(str(day)).cast("date")
-    batch = raw_arrivals.filter(F.to_date(F.col("landed_at")) == day_lit)
-    staged = stage_arrivals(batch, code_labels, lookups=lookups).cache()
+    staged = stage_arrivals(landing_batch(raw_arrivals, day), code_labels, lookups=lookups).cache()
     try:
         batch_dims = {
             "person": dim_person(staged),
@@ -132,13 +135,25 @@ def load_landing_day(spark: SparkSession, raw_arrivals: DataFrame, code_labels:
             existing = _existing(spark, path, _DIM_SCHEMAS[name])
             new = _new_rows(dim, existing, DIM_NATURAL_KEYS[name])
             new.write.mode("append").parquet(path)
-        fact = fact_immigration(staged).withColumn("landing_day", day_lit)
+        fact = fact_immigration(staged).withColumn("landing_day", day_lit).hint("rebalance")
         (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("landing_day").parquet(f"{root}/immigration"))
     finally:
         staged.unpersist()
 
 
+def landing_batch(raw_arrivals: DataFrame, day: dt.date | str) -> DataFrame:
+    """Raw records that landed on ``day``.
+
+    Written as a range on ``landed_at`` so Parquet row-group statistics can
+    skip data of other days; a raw zone laid out by landing day prunes whole
+    folders the same way.
+    """
+    start = F.lit(f"{day} 00:00:00").cast("timestamp_ntz")
+    end = F.lit(f"{dt.date.fromisoformat(str(day)) + dt.timedelta(days=1)} 00:00:00").cast("timestamp_ntz")
+    return raw_arrivals.filter((F.col("landed_at") >= start) & (F.col("landed_at") < end))
+
+
 def landing_days(raw_arrivals: DataFrame) -> list[dt.date]:
     """The distinct landing days of the raw records, ascending (one row per day)."""
     days = raw_arrivals.select(F.to_date("landed_at").alias("d")).distinct().orderBy("d")
