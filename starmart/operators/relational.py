@@ -88,7 +88,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     )
     out = indexed.join(F.broadcast(offsets), "_pid")
     pos = (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + 1).cast("int").alias(name)
-    return out.select(pos, *[F.col(c) for c in df.columns]).orderBy(name)
+    return out.select(pos, *[F.col(c) for c in df.columns])
 
 
 def forward_fill(df: DataFrame, order_col: str, value_col: str, out_col: str,
@@ -128,12 +128,6 @@ def group_count(df: DataFrame, keys: Sequence[str], name: str = "total") -> Data
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def rank_column(order: Sequence[Column], name: str = "rank", partition: Sequence[str] = ()) -> Column:
-    """``row_number`` over ``order`` within ``partition`` as an int column."""
-    w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
-    return F.row_number().over(w).cast("int").alias(name)
-
-
 def assert_unique_key(df: DataFrame, keys: Sequence[str], what: str) -> DataFrame:
     """Collapse to one row per key, failing the query if any key occurs on
     more than one row.  Used on lookup tables, where a repeated code would

@@ -31,7 +31,7 @@ from starmart.plans.star import (
     dim_person,
     fact_immigration,
 )
-from starmart.sources.files import register_views, sink_parquet_overwrite, write_and_reload
+from starmart.sources.files import register_views, run_concurrently, sink_parquet_overwrite, write_and_reload
 from starmart.sources.schemas import DIM_AIRPORT, DIM_DESTINATION, DIM_FLIGHT, DIM_PERSON
 
 STAGED_TABLES = ("staged_arrivals", "staged_cities", "staged_airports")
@@ -56,17 +56,23 @@ def build_star_tables(spark: SparkSession, raw_arrivals: DataFrame, code_labels:
     earlier runs, expose the star to SQL by name, run the quality report
     (raising when a check fails) and return the row count of every table."""
     out = out_root.rstrip("/")
-    staged = write_and_reload(stage_arrivals(raw_arrivals, code_labels), f"{out}/staged_arrivals")
-    cities = write_and_reload(stage_cities(raw_cities), f"{out}/staged_cities")
-    airports = write_and_reload(stage_airports(raw_airports), f"{out}/staged_airports")
+    staged_tables = run_concurrently({
+        "staged_arrivals": lambda: write_and_reload(stage_arrivals(raw_arrivals, code_labels),
+                                                   f"{out}/staged_arrivals"),
+        "staged_cities": lambda: write_and_reload(stage_cities(raw_cities), f"{out}/staged_cities"),
+        "staged_airports": lambda: write_and_reload(stage_airports(raw_airports), f"{out}/staged_airports"),
+    })
+    staged = staged_tables["staged_arrivals"]
+    cities = staged_tables["staged_cities"]
+    airports = staged_tables["staged_airports"]
     star = build_star(staged, cities, airports)
-    stored: dict[str, DataFrame] = {}
-    for name in BUILD_ORDER:
+
+    def writer(name: str):
         if name == "immigration":
-            stored[name] = write_and_reload(_fact_layout(star[name]), f"{out}/{name}",
-                                            partition_by=["arrival_date"])
-        else:
-            stored[name] = write_and_reload(star[name], f"{out}/{name}")
+            return lambda: write_and_reload(_fact_layout(star[name]), f"{out}/{name}", partition_by=["arrival_date"])
+        return lambda: write_and_reload(star[name], f"{out}/{name}")
+
+    stored = run_concurrently({name: writer(name) for name in BUILD_ORDER})
     register_views(spark, stored)
     if check:
         raise_on_failure(checks.star_quality_report(stored))
@@ -124,17 +130,23 @@ def load_landing_day(spark: SparkSession, raw_arrivals: DataFrame, code_labels:
     day_lit = F.lit(str(day)).cast("date")
     staged = stage_arrivals(landing_batch(raw_arrivals, day), code_labels, lookups=lookups).cache()
     try:
+        staged.count()
         batch_dims = {
             "person": dim_person(staged),
             "destination": dim_destination(staged, staged_cities),
             "flight": dim_flight(staged),
             "airport": dim_airport(staged, staged_airports),
         }
-        for name, dim in batch_dims.items():
-            path = f"{root}/{name}"
-            existing = _existing(spark, path, _DIM_SCHEMAS[name])
-            new = _new_rows(dim, existing, DIM_NATURAL_KEYS[name])
-            new.write.mode("append").parquet(path)
+
+        def append_new(name: str, dim: DataFrame):
+            def run() -> None:
+                path = f"{root}/{name}"
+                existing = _existing(spark, path, _DIM_SCHEMAS[name])
+                _new_rows(dim, existing, DIM_NATURAL_KEYS[name]).write.mode("append").parquet(path)
+            return run
+
+        # The four dimensions are independent; all are written before the fact.
+        run_concurrently({name: append_new(name, dim) for name, dim in batch_dims.items()})
         fact = fact_immigration(staged).withColumn("landing_day", day_lit).hint("rebalance")
         (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("landing_day").parquet(f"{root}/immigration"))
@@ -184,6 +196,8 @@ def read_incremental_star(spark: SparkSession, root: str) -> dict[str, DataFrame
 
 
 def write_tables(tables: Mapping[str, DataFrame], root: str) -> None:
-    """Write several tables under ``root``, one folder each, overwriting."""
-    for name, df in tables.items():
-        sink_parquet_overwrite(df, f"{root.rstrip('/')}/{name}")
+    """Write several tables under ``root``, one folder each, overwriting;
+    the writes run side by side."""
+    def writer(name: str, df: DataFrame):
+        return lambda: sink_parquet_overwrite(df, f"{root.rstrip('/')}/{name}")
+    run_concurrently({name: writer(name, tables[name]) for name in tables})

@@ -87,7 +87,7 @@ def top_origin_countries(star: Star, day: str | dt.date | None = "2016-04-15") -
     """Arrivals per origin country, ranked by total descending then country."""
     totals = country_totals(star, day)
     ranked = with_position(totals, [F.desc("total"), F.asc_nulls_first("country")], "rank")
-    return ranked.select("country", "total", "rank").orderBy("rank")
+    return ranked.select("country", "total", "rank")
 
 
 def daily_arrivals(star: Star) -> DataFrame:
@@ -178,7 +178,7 @@ def top_airlines(star: Star, k: int = 10) -> DataFrame:
     flight = star["flight"].select("flight_id", "airline")
     totals = partial.join(flight, "flight_id").groupBy("airline").agg(F.sum("_n").alias("total"))
     ranked = with_position(totals, [F.desc("total"), F.asc_nulls_first("airline")], "rank")
-    return ranked.filter(F.col("rank") <= k).select("airline", "total", "rank").orderBy("rank")
+    return ranked.filter(F.col("rank") <= k).select("airline", "total", "rank")
 
 
 def top_destinations_per_origin(star: Star, k: int = 3) -> DataFrame:

@@ -177,17 +177,20 @@ def denormalized_arrivals(star: Mapping[str, DataFrame]) -> DataFrame:
     """Each fact row left-joined to all four dimensions on their keys.
 
     A key matching k dimension rows repeats the fact row k times; NULL keys
-    never match and give NULL dimension columns.  The dimensions are small
-    next to the fact, and adaptive execution broadcasts those that prove small
-    at run time.
+    never match and give NULL dimension columns.  Destinations and airports
+    are bounded by the port code list and are broadcast behind the size
+    check, so the hottest port never concentrates in one join task.  Persons
+    and flights grow with the data; adaptive execution broadcasts them when
+    they prove small at run time and otherwise splits skewed partitions of
+    the sort-merge join.
     """
     fact = star["immigration"]
     person = star["person"].select("person_id", "birth_year", "gender", "country")
-    destination = star["destination"].select(
-        F.col("destination_id").alias("_destination_id"), "city", "state", "median_age", "total_population")
+    destination = bounded_broadcast(star["destination"].select(
+        F.col("destination_id").alias("_destination_id"), "city", "state", "median_age", "total_population"))
     flight = star["flight"].select(F.col("flight_id").alias("_flight_id"), "airline", "flightnumber")
-    airport = star["airport"].select(
-        F.col("airport_id").alias("_airport_id"), F.col("name").alias("airport_name"), "latitude", "longitude")
+    airport = bounded_broadcast(star["airport"].select(
+        F.col("airport_id").alias("_airport_id"), F.col("name").alias("airport_name"), "latitude", "longitude"))
     wide = (fact
             .join(person, "person_id", "left")
             .join(destination, fact["destination_id"] == F.col("_destination_id"), "left")

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -114,3 +115,25 @@ def shared_work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared work folder for one run of a job."""
     return f"{shared_work_dir(spark)}/starmart/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(tasks: Mapping[str, Callable[[], object]], max_workers: int = 8) -> dict[str, object]:
+    """Run independent Spark actions from threads so their jobs overlap.
+
+    Spark schedules jobs submitted from several threads side by side, which
+    keeps executors busy when each job alone is small.  Returns each task's
+    result by name; the first failure is raised after all tasks finished.
+    """
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        results, error = {}, None
+        for name, future in futures.items():
+            try:
+                results[name] = future.result()
+            except Exception as exc:
+                error = error or exc
+    if error is not None:
+        raise error
+    return results

@@ -41,7 +41,7 @@ def test_latest_per_key_collapses_copies_and_resends(spark):
 def test_with_position_is_a_dense_global_order(spark):
     rows = [(i % 7, f"v{i}") for i in range(200)]
     df = spark.createDataFrame(rows, "k int, v string").repartition(5)
-    out = [tuple(r) for r in with_position(df, [F.col("k"), F.col("v")]).collect()]
+    out = sorted(tuple(r) for r in with_position(df, [F.col("k"), F.col("v")]).collect())
     assert [r[0] for r in out] == list(range(1, 201))
     assert [r[1:] for r in out] == sorted(rows)
 
