@@ -420,6 +420,20 @@ def travel_party_sizes(spark: SparkSession, root: str) -> DataFrame:
     return records.travel_party_sizes(Inputs(spark, root).latest_records)
 
 
+def stay_length_by_origin(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return records.stay_length_by_origin(inp.latest_records, inp.code_labels)
+
+
+def arrivals_by_address_state(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return records.arrivals_by_address_state(inp.arrival_records, inp.code_labels)
+
+
+def visa_type_mix_by_port(spark: SparkSession, root: str) -> DataFrame:
+    return records.visa_type_mix_by_port(Inputs(spark, root).latest_records)
+
+
 def port_day_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return records.port_day_anomalies(Inputs(spark, root).arrival_records)
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.expressions import parse_compact_date, sas_day, to_int
 from starmart.operators.relational import bounded_broadcast, latest_per_key
-from starmart.plans.staging import country_lookup
-from starmart.sources.codebook import PORT_FORMAT, code_list
+from starmart.plans.staging import country_lookup, port_lookup
+from starmart.plans.staging import COUNTRY_LOOKUP_SQL, PORT_LOOKUP_SQL
+from starmart.sources.codebook import PORT_FORMAT, STATE_FORMAT, code_list
 
 
 def latest_records(raw: DataFrame) -> DataFrame:
@@ -80,6 +81,54 @@ def travel_party_sizes(latest: DataFrame) -> DataFrame:
     return sizes.withColumn("travellers", F.col("size") * F.col("parties")).orderBy("size")
 
 
+def stay_length_by_origin(latest: DataFrame, code_labels: DataFrame) -> DataFrame:
+    """Mean and longest stay in days per country of residence, for the latest
+    version of each record with a departure on or after arrival.  Countries
+    that do not decode (unknown or excluded codes) form the NULL group."""
+    kept = latest.filter(F.col("arrdate").isNotNull() & F.col("depdate").isNotNull()
+                         & (F.col("depdate") >= F.col("arrdate")))
+    stays = kept.select(to_int("i94res").alias("_res"), (F.col("depdate") - F.col("arrdate")).alias("_stay"))
+    per_code = stays.groupBy("_res").agg(F.count(F.lit(1)).alias("_n"), F.sum("_stay").alias("_sum"),
+                                         F.max("_stay").alias("_max"))
+    named = per_code.join(country_lookup(code_labels), per_code["_res"] == F.col("code"), "left")
+    return (named.groupBy("country")
+            .agg(F.sum("_n").alias("records"), (F.sum("_sum") / F.sum("_n")).alias("avg_stay"),
+                 F.max("_max").try_cast("bigint").alias("max_stay"))
+            .orderBy(F.desc("records")))
+
+
+def arrivals_by_address_state(raw: DataFrame, code_labels: DataFrame) -> DataFrame:
+    """Arrival records per declared US address state, with the state's name
+    and how many entered through a port in that same state.
+
+    Codes are matched exactly against the ``i94addrl`` list; codes that are
+    not on it keep a NULL name.  Records are counted per (address, port)
+    first, so the join to the port list handles one row per pair.
+    """
+    pairs = (raw.groupBy("i94addr", "i94port").agg(F.count(F.lit(1)).alias("_n")))
+    ports = port_lookup(code_labels).select(F.col("port_code").alias("i94port"), F.col("state").alias("_port_state"))
+    states = bounded_broadcast(code_list(code_labels, STATE_FORMAT)
+                               .select(F.col("code").alias("i94addr"), F.trim("label").alias("state_name")))
+    joined = pairs.join(ports, "i94port", "left")
+    same = F.coalesce(F.lower(F.col("i94addr")) == F.col("_port_state"), F.lit(False))
+    per_state = joined.groupBy("i94addr").agg(
+        F.sum("_n").alias("total"), F.sum(F.when(same, F.col("_n")).otherwise(0)).alias("via_same_state_port"))
+    out = per_state.join(states, "i94addr", "left")
+    return out.select(F.col("i94addr").alias("address_code"), "state_name", "total",
+                      F.col("via_same_state_port").cast("bigint").alias("via_same_state_port")
+                      ).orderBy(F.desc("total"))
+
+
+def visa_type_mix_by_port(latest: DataFrame) -> DataFrame:
+    """Per port of entry, records per visa class and that class's share of
+    the port's records (latest version of each record)."""
+    counts = (latest.filter(F.col("i94port").isNotNull())
+              .groupBy("i94port", "visatype").agg(F.count(F.lit(1)).alias("records")))
+    port = Window.partitionBy("i94port")
+    return (counts.withColumn("share", F.col("records") / F.sum("records").over(port))
+            .orderBy("i94port", F.desc("records")))
+
+
 def port_day_anomalies(raw: DataFrame, sigmas: int = 3) -> DataFrame:
     """(port, filing day) counts above the port's mean plus ``sigmas`` population
     standard deviations over the days it has records.
@@ -225,3 +274,30 @@ SELECT (SELECT count(*) FROM arrival_records) AS total_rows,
        (SELECT count(*) FROM (SELECT cicid FROM arrival_records GROUP BY cicid HAVING count(*) > 1))
          AS repeated_cicid
 """
+
+STAY_LENGTH_BY_ORIGIN_SQL = f"""
+WITH countries AS ({COUNTRY_LOOKUP_SQL})
+SELECT c.country, count(*) AS records, avg(l.depdate - l.arrdate) AS avg_stay,
+       CAST(max(l.depdate - l.arrdate) AS BIGINT) AS max_stay
+FROM ({LATEST_RECORDS_SQL}) l
+LEFT JOIN countries c ON TRY_CAST(trunc(l.i94res) AS INTEGER) = c.code
+WHERE l.arrdate IS NOT NULL AND l.depdate IS NOT NULL AND l.depdate >= l.arrdate
+GROUP BY c.country
+"""
+
+ARRIVALS_BY_ADDRESS_STATE_SQL = f"""
+WITH ports AS ({PORT_LOOKUP_SQL}),
+states AS (SELECT code, trim(label, ' ') AS state_name FROM code_labels WHERE fmt = 'i94addrl')
+SELECT a.i94addr AS address_code, s.state_name, count(*) AS total,
+       CAST(count_if(coalesce(lower(a.i94addr) = p.state, false)) AS BIGINT) AS via_same_state_port
+FROM arrival_records a
+LEFT JOIN ports p ON a.i94port = p.port_code
+LEFT JOIN states s ON a.i94addr = s.code
+GROUP BY a.i94addr, s.state_name
+"""
+
+VISA_TYPE_MIX_BY_PORT_SQL = f"""
+SELECT i94port, visatype, count(*) AS records, count(*) / sum(count(*)) OVER (PARTITION BY i94port) AS share
+FROM ({LATEST_RECORDS_SQL}) WHERE i94port IS NOT NULL
+GROUP BY i94port, visatype
+"""
