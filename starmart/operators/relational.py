@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.expressions import to_int
+
 # Row bound under which a join side may be broadcast by the explicit helper.
 # Lookup tables (code lists, demographics, airports) are far below it.
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -142,3 +144,28 @@ def assert_unique_key(df: DataFrame, keys: Sequence[str], what: str) -> DataFram
                                                            F.to_json(F.struct(*keys)))))
     return agg.select(*keys, *[(F.coalesce(guard, F.col(c)) if i == 0 else F.col(c)).alias(c)
                                for i, c in enumerate(rest)]) if rest else agg.select(*keys)
+
+
+def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep the listed columns, matching names without regard to case and
+    returning them under the spelling asked for."""
+    by_lower = {c.lower(): c for c in df.columns}
+    missing = [c for c in columns if c.lower() not in by_lower]
+    if missing:
+        raise ValueError(f"columns not found: {missing}")
+    return df.select(*[F.col(by_lower[c.lower()]).alias(c) for c in columns])
+
+
+def cast_columns_to_int(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Cast several columns to int in one projection, truncating toward zero;
+    NaN, overflow and unparseable text give NULL."""
+    return df.withColumns({c: to_int(c) for c in columns})
+
+
+def filter_equals(df: DataFrame, values: dict[str, object]) -> DataFrame:
+    """Rows where every listed column equals its value (case-sensitive; NULL never matches)."""
+    cond = None
+    for c, v in values.items():
+        term = F.col(c) == F.lit(v)
+        cond = term if cond is None else cond & term
+    return df if cond is None else df.filter(cond)

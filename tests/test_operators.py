@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from starmart.operators.relational import (
     assert_unique_key,
     bounded_broadcast,
+    cast_columns_to_int,
+    filter_equals,
     forward_fill,
     latest_per_key,
+    select_columns,
     with_position,
 )
 from starmart.plans import jobs
@@ -76,3 +79,13 @@ def test_staging_plan_is_native_and_broadcasts_code_lists(spark):
     # Only the columns staging needs are read from the raw table.
     scan = [line for line in plan.splitlines() if "arrival_records" in line][0]
     assert "landed_at" not in scan and "visapost" not in scan
+
+
+def test_select_cast_and_filter_helpers(spark):
+    # Made-up rows with a column spelled in upper case, as some raw exports do.
+    df = spark.createDataFrame([(25.9, "a", "x"), (-3.6, "b", None)], "I94BIR double, k string, s string")
+    picked = select_columns(df, ["i94bir", "k"])
+    assert picked.columns == ["i94bir", "k"]
+    assert [r[0] for r in cast_columns_to_int(picked, ["i94bir"]).collect()] == [25, -3]
+    assert filter_equals(df, {"k": "a", "s": "x"}).count() == 1
+    assert filter_equals(df, {"s": None}).count() == 0
