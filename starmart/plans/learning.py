@@ -19,14 +19,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.expressions import sas_day
+from starmart.plans.staging import stage_arrivals
 
 REASON_LABELS = ("business", "pleasure", "student")
-_CATEGORICAL = ("mode", "person_gender", "person_country", "destination_state", "airline")
+_CATEGORICAL = ("visatype", "mode", "person_gender", "person_country", "destination_state", "airline")
+
+# Raw columns the classifier uses beside the staged ones.
+EXTRA_RAW_FEATURES = ("visatype",)
+
+
+def training_rows(raw: DataFrame, code_labels: DataFrame) -> DataFrame:
+    """Staged arrivals with the raw visa class kept as a feature."""
+    return stage_arrivals(raw, code_labels, keep=EXTRA_RAW_FEATURES)
 
 
 def visa_reason_features(staged: DataFrame) -> DataFrame:
-    """Model inputs from staged arrivals: categories as text (NULL as its own
-    value) and age with a known-age flag."""
+    """Model inputs from :func:`training_rows`: categories as text (NULL as
+    its own value), including the visa class, and age with a known-age flag."""
     cols = [F.coalesce(F.col(c), F.lit("<null>")).alias(c) for c in _CATEGORICAL]
     age = F.col("age").cast("double")
     return staged.select(

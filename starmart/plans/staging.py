@@ -55,7 +55,7 @@ def decoding_lookups(code_labels: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def stage_arrivals(raw: DataFrame, code_labels: DataFrame, on_unknown_code: str = "raise",
-                   lookups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+                   lookups: tuple[DataFrame, DataFrame] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean and decode raw arrival records, one output row per input row.
 
     * ``immigration_id``, ``age``, ``person_birth``: ``cicid``, ``i94bir``,
@@ -70,10 +70,13 @@ def stage_arrivals(raw: DataFrame, code_labels: DataFrame, on_unknown_code: str
       excluded.
     * ``person_gender``, ``airline``: lower-cased; ``flightnumber`` unchanged.
 
-    ``lookups`` may carry the prepared result of :func:`decoding_lookups`.
+    ``lookups`` may carry the prepared result of :func:`decoding_lookups`;
+    raw columns named in ``keep`` are passed through unchanged after the
+    staged columns.
     """
     ports, countries = lookups if lookups is not None else decoding_lookups(code_labels)
-    arrivals = raw.select(*_ARRIVAL_INPUTS).withColumn("_res", to_int("i94res"))
+    arrivals = raw.select(*_ARRIVAL_INPUTS, *[c for c in keep if c not in _ARRIVAL_INPUTS]) \
+        .withColumn("_res", to_int("i94res"))
     joined = (arrivals
               .join(ports, arrivals["i94port"] == ports["port_code"], "left")
               .join(countries, F.col("_res") == countries["code"], "left"))
@@ -90,6 +93,7 @@ def stage_arrivals(raw: DataFrame, code_labels: DataFrame, on_unknown_code: str
         F.col("country").alias("person_country"),
         F.lower("airline").alias("airline"),
         F.col("fltno").alias("flightnumber"),
+        *[F.col(c) for c in keep],
     )
 
 

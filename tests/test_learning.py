@@ -11,17 +11,18 @@ from starmart.plans import jobs, learning
 from tests.conftest import data_root
 
 
-def test_visa_reason_classifier_is_at_least_as_good_as_the_majority_guess(spark):
-    staged = jobs.Inputs(spark, data_root("sf0.01")).staged_arrivals
-    acc = learning.held_out_accuracy(staged).first()
+def test_visa_reason_classifier_beats_the_majority_guess_on_held_out_rows(spark):
+    inp = jobs.Inputs(spark, data_root("sf0.01"))
+    acc = learning.held_out_accuracy(learning.training_rows(inp.arrival_records, inp.code_labels)).first()
     assert acc["rows"] > 1000
-    assert acc["accuracy"] >= acc["majority_share"] - 0.02
+    assert acc["accuracy"] >= acc["majority_share"] + 0.1
 
 
 def test_predictions_cover_every_record_without_reason(spark):
     root = data_root("odd")
     staged = jobs.Inputs(spark, root).staged_arrivals
     missing = staged.filter(F.col("reason") == "none").count()
+    assert missing > 0
     preds = jobs.predict_visa_reason(spark, root)
     assert preds.count() == missing
     assert {r[0] for r in preds.select("predicted_reason").distinct().collect()} <= set(learning.REASON_LABELS)
