@@ -128,30 +128,28 @@ def load_landing_day(spark: SparkSession, raw_arrivals: DataFrame, code_labels:
     """
     root = star_root.rstrip("/")
     day_lit = F.lit(str(day)).cast("date")
-    staged = stage_arrivals(landing_batch(raw_arrivals, day), code_labels, lookups=lookups).cache()
-    try:
-        staged.count()
-        batch_dims = {
-            "person": dim_person(staged),
-            "destination": dim_destination(staged, staged_cities),
-            "flight": dim_flight(staged),
-            "airport": dim_airport(staged, staged_airports),
-        }
-
-        def append_new(name: str, dim: DataFrame):
-            def run() -> None:
-                path = f"{root}/{name}"
-                existing = _existing(spark, path, _DIM_SCHEMAS[name])
-                _new_rows(dim, existing, DIM_NATURAL_KEYS[name]).write.mode("append").parquet(path)
-            return run
-
-        # The four dimensions are independent; all are written before the fact.
-        run_concurrently({name: append_new(name, dim) for name, dim in batch_dims.items()})
-        fact = fact_immigration(staged).withColumn("landing_day", day_lit).hint("rebalance")
-        (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("landing_day").parquet(f"{root}/immigration"))
-    finally:
-        staged.unpersist()
+    # One landing day is small; each job below reads it again rather than
+    # paying for a cache and the extra job that fills it.
+    staged = stage_arrivals(landing_batch(raw_arrivals, day), code_labels, lookups=lookups)
+    batch_dims = {
+        "person": dim_person(staged),
+        "destination": dim_destination(staged, staged_cities),
+        "flight": dim_flight(staged),
+        "airport": dim_airport(staged, staged_airports),
+    }
+
+    def append_new(name: str, dim: DataFrame):
+        def run() -> None:
+            path = f"{root}/{name}"
+            existing = _existing(spark, path, _DIM_SCHEMAS[name])
+            _new_rows(dim, existing, DIM_NATURAL_KEYS[name]).write.mode("append").parquet(path)
+        return run
+
+    # The four dimensions are independent; all are written before the fact.
+    run_concurrently({name: append_new(name, dim) for name, dim in batch_dims.items()})
+    fact = fact_immigration(staged).withColumn("landing_day", day_lit).hint("rebalance")
+    (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("landing_day").parquet(f"{root}/immigration"))
 
 
 def landing_batch(raw_arrivals: DataFrame, day: dt.date | str) -> DataFrame:
