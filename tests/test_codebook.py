@@ -101,3 +101,23 @@ def test_port_and_country_lookups(spark):
     ports = sorted(tuple(r) for r in decode_ports(labels).collect())
     assert ports == [("P1", "alpha", "aa"), ("P2", None, None), ("P3", "alpha", "dock"), ("P4", "alpha", "aa (x)")]
     assert [tuple(r) for r in decode_countries(labels).collect()] == [(101, "north, isles")]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_codebook_revision_diff(spark, scale):
+    root = data_root(scale)
+    lines = [r[0] for r in duckdb.sql(f"SELECT line FROM '{root}/label_text.parquet' ORDER BY line_no").fetchall()]
+    new = {(f, c): l for f, c, l in sequential_parse(lines)}
+    old = {(f, c): l.strip(" ") for f, c, l in
+           duckdb.sql(f"SELECT fmt, code, label FROM '{root}/code_labels.parquet'").fetchall()}
+    expected = []
+    for key in set(new) | set(old):
+        if key not in old:
+            expected.append((*key, "added", None, new[key]))
+        elif key not in new:
+            expected.append((*key, "removed", old[key], None))
+        elif old[key] != new[key]:
+            expected.append((*key, "relabelled", old[key], new[key]))
+    got = [tuple(r) for r in jobs.codebook_revision_diff(spark, root).collect()]
+    assert normalised(got) == normalised(expected)
+    assert {r[2] for r in got} == {"added", "removed", "relabelled"}
