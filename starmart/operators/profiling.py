@@ -57,7 +57,7 @@ def uniqueness_profile(df: DataFrame) -> DataFrame:
         F.col("distinct_values").cast("bigint").alias("distinct_values"),
         F.lit(total).cast("bigint").alias("rows"),
         (F.col("distinct_values") == F.lit(total)).alias("is_unique"),
-    ).orderBy("column_name")
+    )
 
 
 def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -48,7 +48,7 @@ def heavy_hitters(df: DataFrame, key: str, support: float, name: str = "est_tota
     """
     total = df.count()
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
-    return counts.filter(F.col(name) >= F.lit(support * total)).orderBy(F.desc(name))
+    return counts.filter(F.col(name) >= F.lit(support * total))
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:

@@ -138,7 +138,7 @@ def codebook_revision_diff(spark: SparkSession, root: str) -> DataFrame:
               .when(F.col("new_label").isNull(), F.lit("removed"))
               .when(F.col("old_label") != F.col("new_label"), F.lit("relabelled")))
     out = joined.withColumn("change", change).filter(F.col("change").isNotNull())
-    return out.select("format", "code", "change", "old_label", "new_label").orderBy("format", "code")
+    return out.select("format", "code", "change", "old_label", "new_label")
 
 
 def dedup_arrival_records(spark: SparkSession, root: str) -> DataFrame:
@@ -312,7 +312,7 @@ def sorted_city_list(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_persons_per_day(spark: SparkSession, root: str) -> DataFrame:
     fact = Inputs(spark, root).star["immigration"].filter(F.col("arrival_date").isNotNull())
     out = sketches.approx_distinct_per_group(fact, ["arrival_date"], "person_id", "est_persons")
-    return out.orderBy("arrival_date")
+    return out
 
 
 def approx_age_quantiles_by_mode(spark: SparkSession, root: str) -> DataFrame:

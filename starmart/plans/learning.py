@@ -137,7 +137,7 @@ def forecast_daily_arrivals(history: DataFrame, horizon: int = 7, weeks: int = 4
            .join(profile, ["i94port", "weekday"], "left")
            .join(level, "i94port", "left"))
     forecast = F.coalesce(F.col("weekday_mean"), F.lit(0.0)) * F.coalesce(F.col("level"), F.lit(1.0))
-    return out.select("i94port", "forecast_day", forecast.alias("forecast")).orderBy("i94port", "forecast_day")
+    return out.select("i94port", "forecast_day", forecast.alias("forecast"))
 
 
 # Airport regions --------------------------------------------------------------

@@ -120,7 +120,7 @@ def enriched_destinations(star: Star) -> DataFrame:
 
 def arrivals_by_reason(star: Star) -> DataFrame:
     """Fact rows per reason for travel."""
-    return star["immigration"].groupBy("reason").agg(F.count(F.lit(1)).alias("total")).orderBy(F.desc("total"))
+    return star["immigration"].groupBy("reason").agg(F.count(F.lit(1)).alias("total"))
 
 
 def average_age(star: Star) -> DataFrame:
@@ -134,14 +134,13 @@ def average_age(star: Star) -> DataFrame:
 
 def arrivals_by_mode(star: Star) -> DataFrame:
     """Fact rows per travel mode."""
-    return star["immigration"].groupBy("mode").agg(F.count(F.lit(1)).alias("total")).orderBy(F.desc("total"))
+    return star["immigration"].groupBy("mode").agg(F.count(F.lit(1)).alias("total"))
 
 
 def age_by_mode(star: Star) -> DataFrame:
     """Mean age and number of arrivals per travel mode."""
     return (star["immigration"].groupBy("mode")
-            .agg(F.avg("age").alias("avg_age"), F.count(F.lit(1)).alias("total"))
-            .orderBy(F.desc("total")))
+            .agg(F.avg("age").alias("avg_age"), F.count(F.lit(1)).alias("total")))
 
 
 def cities_by_mode(star: Star) -> DataFrame:
@@ -168,7 +167,7 @@ def arrivals_by_location(star: Star, mode: str | None = "air") -> DataFrame:
     airport = star["airport"].select("airport_id", "name", "latitude", "longitude")
     joined = partial.join(airport, "airport_id")
     out = joined.groupBy("airport_id", "name", "latitude", "longitude").agg(F.sum("_n").alias("total"))
-    return out.orderBy(F.desc("total"), "airport_id")
+    return out
 
 
 def top_airlines(star: Star, k: int = 10) -> DataFrame:
@@ -191,8 +190,7 @@ def top_destinations_per_origin(star: Star, k: int = 3) -> DataFrame:
               .groupBy("country", "city", "state").agg(F.sum("_n").alias("total")))
     order = [F.desc("total"), F.asc_nulls_first("city"), F.asc_nulls_first("state")]
     top = top_per_group(totals, ["country"], order, k, "rank")
-    return top.select("country", "city", "state", "total", F.col("rank").cast("int").alias("rank")).orderBy(
-        "country", "rank")
+    return top.select("country", "city", "state", "total", F.col("rank").cast("int").alias("rank"))
 
 
 def arrivals_per_capita(star: Star) -> DataFrame:
@@ -220,7 +218,7 @@ def arrivals_by_gender_age_band(star: Star) -> DataFrame:
     partial = _partial_counts(fact, ["person_id", "age_band"])
     person = star["person"].select("person_id", "gender")
     out = partial.join(person, "person_id").groupBy("gender", "age_band").agg(F.sum("_n").alias("total"))
-    return out.select("gender", "age_band", "total").orderBy("gender", "age_band")
+    return out.select("gender", "age_band", "total")
 
 
 def arrivals_by_weekday(star: Star) -> DataFrame:
@@ -230,7 +228,7 @@ def arrivals_by_weekday(star: Star) -> DataFrame:
     weekday = (F.weekday("arrival_date") + F.lit(1)).cast("int")
     out = daily.groupBy(weekday.alias("weekday")).agg(
         F.sum("_n").alias("total"), F.count(F.lit(1)).alias("days"))
-    return out.withColumn("avg_per_day", F.col("total") / F.col("days")).orderBy("weekday")
+    return out.withColumn("avg_per_day", F.col("total") / F.col("days"))
 
 
 def busiest_destination_per_day(staged: DataFrame) -> DataFrame:
@@ -245,14 +243,13 @@ def busiest_destination_per_day(staged: DataFrame) -> DataFrame:
            .withColumn("_r", F.row_number().over(ordered))
            .filter(F.col("_r") == 1))
     return out.select("arrival_date", F.col("destination_city").alias("city"),
-                      F.col("destination_state").alias("state"), "total", "day_total").orderBy("arrival_date")
+                      F.col("destination_state").alias("state"), "total", "day_total")
 
 
 def arrivals_by_destination_state(staged: DataFrame) -> DataFrame:
     """Arrivals and distinct destination cities per destination state."""
     return (staged.groupBy("destination_state")
-            .agg(F.count(F.lit(1)).alias("total"), F.count_distinct("destination_city").alias("cities"))
-            .orderBy(F.desc("total")))
+            .agg(F.count(F.lit(1)).alias("total"), F.count_distinct("destination_city").alias("cities")))
 
 
 def airline_share_by_origin(staged: DataFrame) -> DataFrame:
@@ -265,7 +262,7 @@ def airline_share_by_origin(staged: DataFrame) -> DataFrame:
            .withColumn("_r", F.row_number().over(country.orderBy(F.desc("total"), "airline")))
            .filter(F.col("_r") == 1))
     return out.select(F.col("person_country").alias("country"), "airline", "total", "country_total",
-                      (F.col("total") / F.col("country_total")).alias("share")).orderBy("country")
+                      (F.col("total") / F.col("country_total")).alias("share"))
 
 
 def match_unmatched_destinations(star: Star, staged_cities: DataFrame) -> DataFrame:

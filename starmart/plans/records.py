@@ -26,8 +26,7 @@ def latest_records(raw: DataFrame) -> DataFrame:
 def arrivals_by_true_date(latest: DataFrame) -> DataFrame:
     """Records per true arrival day (``arrdate`` as a date)."""
     return (latest.groupBy(sas_day("arrdate").alias("arrival_day"))
-            .agg(F.count(F.lit(1)).alias("total"))
-            .orderBy("arrival_day"))
+            .agg(F.count(F.lit(1)).alias("total")))
 
 
 def filing_lag_distribution(latest: DataFrame) -> DataFrame:
@@ -39,15 +38,23 @@ def filing_lag_distribution(latest: DataFrame) -> DataFrame:
     # The histogram has one row per distinct lag, so the grand total is a
     # window over a small table.
     share = F.col("total") / F.sum("total").over(Window.partitionBy())
-    return lags.withColumn("share", share).orderBy("lag_days")
+    return lags.withColumn("share", share)
 
 
 def rolling_7day_arrivals(latest: DataFrame, days: int = 7) -> DataFrame:
-    """Records per true arrival day and over the trailing ``days`` days, inclusive."""
+    """Records per true arrival day and over the trailing ``days`` days, inclusive.
+
+    Each daily count is spread to the ``days`` days whose window contains it
+    and summed per day, so the trailing total needs no window over the whole
+    table (and no single task).
+    """
     daily = arrivals_by_true_date(latest)
-    day_number = F.datediff(F.col("arrival_day"), F.lit("1970-01-01").cast("date"))
-    trailing = Window.orderBy(day_number).rangeBetween(-(days - 1), 0)
-    return daily.withColumn("total_7d", F.sum("total").over(trailing)).orderBy("arrival_day")
+    spread = daily.select(
+        F.explode(F.sequence(F.col("arrival_day"), F.date_add("arrival_day", days - 1),
+                             F.expr("INTERVAL 1 DAY"))).alias("arrival_day"),
+        F.col("total").alias("_part"))
+    trailing = spread.groupBy("arrival_day").agg(F.sum("_part").alias("total_7d"))
+    return daily.join(trailing, "arrival_day").select("arrival_day", "total", "total_7d")
 
 
 def stay_length_by_visa(latest: DataFrame) -> DataFrame:
@@ -57,8 +64,7 @@ def stay_length_by_visa(latest: DataFrame) -> DataFrame:
     stay = F.col("depdate") - F.col("arrdate")
     return (kept.groupBy("visatype")
             .agg(F.count(F.lit(1)).alias("records"), F.avg(stay).alias("avg_stay"),
-                 F.max(stay).try_cast("bigint").alias("max_stay"))
-            .orderBy("visatype"))
+                 F.max(stay).try_cast("bigint").alias("max_stay")))
 
 
 def overstay_candidates(latest: DataFrame) -> DataFrame:
@@ -78,7 +84,7 @@ def travel_party_sizes(latest: DataFrame) -> DataFrame:
     kept = latest.dropna(subset=party_keys)
     parties = kept.groupBy(*party_keys).agg(F.count(F.lit(1)).alias("size"))
     sizes = parties.groupBy("size").agg(F.count(F.lit(1)).alias("parties"))
-    return sizes.withColumn("travellers", F.col("size") * F.col("parties")).orderBy("size")
+    return sizes.withColumn("travellers", F.col("size") * F.col("parties"))
 
 
 def stay_length_by_origin(latest: DataFrame, code_labels: DataFrame) -> DataFrame:
@@ -93,8 +99,7 @@ def stay_length_by_origin(latest: DataFrame, code_labels: DataFrame) -> DataFram
     named = per_code.join(country_lookup(code_labels), per_code["_res"] == F.col("code"), "left")
     return (named.groupBy("country")
             .agg(F.sum("_n").alias("records"), (F.sum("_sum") / F.sum("_n")).alias("avg_stay"),
-                 F.max("_max").try_cast("bigint").alias("max_stay"))
-            .orderBy(F.desc("records")))
+                 F.max("_max").try_cast("bigint").alias("max_stay")))
 
 
 def arrivals_by_address_state(raw: DataFrame, code_labels: DataFrame) -> DataFrame:
@@ -116,7 +121,7 @@ def arrivals_by_address_state(raw: DataFrame, code_labels: DataFrame) -> DataFra
     out = per_state.join(states, "i94addr", "left")
     return out.select(F.col("i94addr").alias("address_code"), "state_name", "total",
                       F.col("via_same_state_port").cast("bigint").alias("via_same_state_port")
-                      ).orderBy(F.desc("total"))
+                      )
 
 
 def visa_type_mix_by_port(latest: DataFrame) -> DataFrame:
@@ -125,8 +130,7 @@ def visa_type_mix_by_port(latest: DataFrame) -> DataFrame:
     counts = (latest.filter(F.col("i94port").isNotNull())
               .groupBy("i94port", "visatype").agg(F.count(F.lit(1)).alias("records")))
     port = Window.partitionBy("i94port")
-    return (counts.withColumn("share", F.col("records") / F.sum("records").over(port))
-            .orderBy("i94port", F.desc("records")))
+    return counts.withColumn("share", F.col("records") / F.sum("records").over(port))
 
 
 def port_day_anomalies(raw: DataFrame, sigmas: int = 3) -> DataFrame:
@@ -154,7 +158,7 @@ def port_day_anomalies(raw: DataFrame, sigmas: int = 3) -> DataFrame:
         "i94port", "filed_date", "total",
         (F.col("_s").cast("double") / F.col("_n").cast("double")).alias("mean_total"),
         (F.sqrt(spread.cast("double")) / F.col("_n").cast("double")).alias("sd_total"),
-    ).orderBy("i94port", "filed_date")
+    )
 
 
 def unknown_codes_report(raw: DataFrame, code_labels: DataFrame) -> DataFrame:
@@ -174,7 +178,7 @@ def unknown_codes_report(raw: DataFrame, code_labels: DataFrame) -> DataFrame:
                       .agg(F.count(F.lit(1)).alias("total")))
     bad_countries = country_counts.join(countries, "_res", "left_anti").select(
         F.lit("country").alias("code_type"), F.col("_res").cast("string").alias("code"), "total")
-    return bad_ports.unionByName(bad_countries).orderBy("code_type", F.desc("total"), "code")
+    return bad_ports.unionByName(bad_countries)
 
 
 # Reference SQL (DuckDB dialect over the raw tables registered by name) stating
