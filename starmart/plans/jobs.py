@@ -26,7 +26,7 @@ from starmart.sources.files import new_run_dir, read_raw, sql_over_views, write_
 RAW_NUMERIC_COLUMNS = ("cicid", "i94yr", "i94mon", "i94cit", "i94res", "arrdate", "i94mode", "depdate",
                        "i94bir", "i94visa", "count", "biryear", "admnum")
 
-# The reference question of the star: arrivals and mean age by origin, mode
+# The headline question of the star: arrivals and mean age by origin, mode
 # and reason on one day, as SQL over the five tables registered by name.
 ORIGINS_BY_MODE_REASON_STAR_SQL = """
 SELECT p.country, i.mode, i.reason, avg(i.age) AS avg_age, count(*) AS total
