@@ -97,6 +97,7 @@ def stage_airports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_arrivals_required(spark: SparkSession, root: str) -> DataFrame:
+    """Staged arrivals keeping only rows with an arrival date, mode and reason."""
     inp = Inputs(spark, root)
     return staging.stage_arrivals_required(inp.arrival_records, inp.code_labels)
 
@@ -115,14 +116,17 @@ def validate_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_codebook(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the label-file text into one (format, code, label) lookup table."""
     return parse_codebook(read_raw(spark, root, "label_text"))
 
 
 def decode_ports(spark: SparkSession, root: str) -> DataFrame:
+    """Port code to destination city and state, as arrivals staging decodes it."""
     return codebook.decode_ports(read_raw(spark, root, "code_labels"))
 
 
 def decode_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Integer country code to lower-case country name, without excluded codes."""
     return codebook.decode_countries(read_raw(spark, root, "code_labels"))
 
 
@@ -142,37 +146,44 @@ def codebook_revision_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_arrival_records(spark: SparkSession, root: str) -> DataFrame:
+    """The latest version of each raw record (greatest landed_at per cicid)."""
     return Inputs(spark, root).latest_records
 
 
 # Star ----------------------------------------------------------------------
 
 def dim_person(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the person dimension; returns the stored table."""
     inp = Inputs(spark, root)
     return write_and_reload(inp.star["person"], f"{new_run_dir(spark, 'person')}/person")
 
 
 def dim_destination(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the destination dimension; returns the stored table."""
     inp = Inputs(spark, root)
     return write_and_reload(inp.star["destination"], f"{new_run_dir(spark, 'destination')}/destination")
 
 
 def dim_flight(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the flight dimension; returns the stored table."""
     inp = Inputs(spark, root)
     return write_and_reload(inp.star["flight"], f"{new_run_dir(spark, 'flight')}/flight")
 
 
 def dim_airport(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the airport dimension; returns the stored table."""
     inp = Inputs(spark, root)
     return write_and_reload(inp.star["airport"], f"{new_run_dir(spark, 'airport')}/airport")
 
 
 def fact_immigration(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the arrivals fact table; returns the stored table."""
     inp = Inputs(spark, root)
     return write_and_reload(inp.star["immigration"], f"{new_run_dir(spark, 'immigration')}/immigration")
 
 
 def fact_null_safe_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table with never-NULL, collision-free keys."""
     return star_plans.fact_null_safe_keys(Inputs(spark, root).staged_arrivals)
 
 
@@ -198,6 +209,7 @@ def incremental_daily_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def denormalized_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """The fact joined to all four dimensions into one wide table."""
     return star_plans.denormalized_arrivals(Inputs(spark, root).star)
 
 
@@ -209,113 +221,140 @@ def run_sql_over_star(spark: SparkSession, root: str, query: str = ORIGINS_BY_MO
 # Queries over the star -------------------------------------------------------
 
 def origins_by_mode_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals and mean age by origin country, mode and reason on 2016-04-30."""
     return queries.origins_by_mode_reason(Inputs(spark, root).star)
 
 
 def destinations_by_origin(spark: SparkSession, root: str) -> DataFrame:
+    """Sea arrivals by destination city, state and origin country on 2016-04-30."""
     return queries.destinations_by_origin(Inputs(spark, root).star)
 
 
 def top_origin_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per origin country on 2016-04-15, ranked."""
     return queries.top_origin_countries(Inputs(spark, root).star)
 
 
 def daily_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per filing date, busiest first."""
     return queries.daily_arrivals(Inputs(spark, root).star)
 
 
 def airports_per_city(spark: SparkSession, root: str) -> DataFrame:
+    """Named large US airports per city name."""
     return queries.airports_per_city(Inputs(spark, root).staged_airports)
 
 
 def table_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the fact table and the four dimensions."""
     return queries.table_sizes(Inputs(spark, root).star, star_plans.STAR_TABLES)
 
 
 def enriched_destinations(spark: SparkSession, root: str) -> DataFrame:
+    """Destinations that carry city demographics."""
     return queries.enriched_destinations(Inputs(spark, root).star)
 
 
 def arrivals_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per reason for travel."""
     return queries.arrivals_by_reason(Inputs(spark, root).star)
 
 
 def average_age(spark: SparkSession, root: str) -> DataFrame:
+    """Mean age of all arrivals, with the counts behind it."""
     return queries.average_age(Inputs(spark, root).star)
 
 
 def cities_by_mode(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per destination city and travel mode, ranked within each mode."""
     return queries.cities_by_mode(Inputs(spark, root).star)
 
 
 def arrivals_by_mode(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per travel mode."""
     return queries.arrivals_by_mode(Inputs(spark, root).star)
 
 
 def age_by_mode(spark: SparkSession, root: str) -> DataFrame:
+    """Mean age and arrivals per travel mode."""
     return queries.age_by_mode(Inputs(spark, root).star)
 
 
 def arrivals_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Air arrivals per destination airport with its coordinates."""
     return queries.arrivals_by_location(Inputs(spark, root).star)
 
 
 def top_airlines(spark: SparkSession, root: str) -> DataFrame:
+    """The ten airlines carrying the most arrivals."""
     return queries.top_airlines(Inputs(spark, root).star)
 
 
 def top_destinations_per_origin(spark: SparkSession, root: str) -> DataFrame:
+    """The three most visited destination cities of each origin country."""
     return queries.top_destinations_per_origin(Inputs(spark, root).star)
 
 
 def arrivals_per_capita(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per thousand residents of each destination city."""
     return queries.arrivals_per_capita(Inputs(spark, root).star)
 
 
 def arrivals_by_gender_age_band(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals by gender and ten-year age band."""
     return queries.arrivals_by_gender_age_band(Inputs(spark, root).star)
 
 
 def arrivals_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per ISO weekday with the mean per calendar day."""
     return queries.arrivals_by_weekday(Inputs(spark, root).star)
 
 
 def busiest_destination_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """The destination with the most arrivals on each filing day."""
     return queries.busiest_destination_per_day(Inputs(spark, root).staged_arrivals)
 
 
 def arrivals_by_destination_state(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals and distinct destination cities per destination state."""
     return queries.arrivals_by_destination_state(Inputs(spark, root).staged_arrivals)
 
 
 def airline_share_by_origin(spark: SparkSession, root: str) -> DataFrame:
+    """The airline with the largest share of each origin country's air arrivals."""
     return queries.airline_share_by_origin(Inputs(spark, root).staged_arrivals)
 
 
 def match_unmatched_destinations(spark: SparkSession, root: str) -> DataFrame:
+    """City rows matching destinations that found none, ignoring case and spaces."""
     inp = Inputs(spark, root)
     return queries.match_unmatched_destinations(inp.star, inp.staged_cities)
 
 
 def destination_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Destination keys held by more than one destination row."""
     return queries.destination_key_conflicts(Inputs(spark, root).star)
 
 
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Twenty staged arrivals for a quick look."""
     return queries.preview_rows(Inputs(spark, root).staged_arrivals)
 
 
 def sorted_city_list(spark: SparkSession, root: str) -> DataFrame:
+    """Staged cities with their position in ascending order."""
     return queries.sorted_city_list(Inputs(spark, root).staged_cities)
 
 
 def approx_distinct_persons_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct traveller cohorts per filing day."""
     fact = Inputs(spark, root).star["immigration"].filter(F.col("arrival_date").isNotNull())
     out = sketches.approx_distinct_per_group(fact, ["arrival_date"], "person_id", "est_persons")
     return out
 
 
 def approx_age_quantiles_by_mode(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate age quartiles per travel mode."""
     fact = Inputs(spark, root).star["immigration"]
     return sketches.approx_quantiles_per_group(fact, ["mode"], "age", [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
 
@@ -323,22 +362,27 @@ def approx_age_quantiles_by_mode(spark: SparkSession, root: str) -> DataFrame:
 # Quality -------------------------------------------------------------------
 
 def check_unique_airport_name(spark: SparkSession, root: str) -> DataFrame:
+    """Quality check: no airport name occurs twice."""
     return checks.check_unique_airport_name(Inputs(spark, root).star)
 
 
 def check_no_nonpositive_age(spark: SparkSession, root: str) -> DataFrame:
+    """Quality check: no fact row has an age at or below zero."""
     return checks.check_no_nonpositive_age(Inputs(spark, root).star)
 
 
 def check_enough_rows_over_30(spark: SparkSession, root: str) -> DataFrame:
+    """Quality check: more than 30 fact rows have an age above 30."""
     return checks.check_enough_rows_over_30(Inputs(spark, root).star)
 
 
 def check_unique_flight(spark: SparkSession, root: str) -> DataFrame:
+    """Quality check: no airline and flight number pair occurs twice."""
     return checks.check_unique_flight(Inputs(spark, root).star)
 
 
 def check_country_in_top_origins(spark: SparkSession, root: str) -> DataFrame:
+    """Quality check: the United Kingdom ranks among the top ten origins on 2016-04-20."""
     return checks.check_country_in_top_origins(Inputs(spark, root).star)
 
 
@@ -355,14 +399,17 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per fact key: NULL, dangling and matched fact rows."""
     return checks.referential_integrity_report(Inputs(spark, root).star)
 
 
 def surrogate_key_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Surrogate keys shared by different natural keys, per dimension."""
     return checks.surrogate_key_collisions(Inputs(spark, root).staged_arrivals)
 
 
 def unknown_codes_report(spark: SparkSession, root: str) -> DataFrame:
+    """Port and country codes of raw arrivals that do not decode, with record counts."""
     inp = Inputs(spark, root)
     return records.unknown_codes_report(inp.arrival_records, inp.code_labels)
 
@@ -370,18 +417,22 @@ def unknown_codes_report(spark: SparkSession, root: str) -> DataFrame:
 # Raw-record profiles and analyses ----------------------------------------------
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """NULL count of every raw arrival column."""
     return profiling.null_profile(Inputs(spark, root).arrival_records)
 
 
 def uniqueness_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each raw arrival column identifies rows."""
     return profiling.uniqueness_profile(Inputs(spark, root).arrival_records)
 
 
 def numeric_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Range and mean of each numeric raw arrival column."""
     return profiling.numeric_profile(Inputs(spark, root).arrival_records, RAW_NUMERIC_COLUMNS)
 
 
 def duplicate_records_report(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated and superseded raw arrival records."""
     out = profiling.duplicate_profile(Inputs(spark, root).arrival_records, "cicid")
     return out.select("total_rows", "distinct_rows", F.col("distinct_key").alias("distinct_cicid"),
                       "exact_repeats", "superseded", F.col("repeated_key").alias("repeated_cicid"))
@@ -393,62 +444,76 @@ def heavy_hitter_ports(spark: SparkSession, root: str, support: float = 0.0075)
 
 
 def sample_arrivals(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 20160401) -> DataFrame:
+    """A reproducible one-percent Bernoulli sample of raw arrival records."""
     return sketches.bernoulli_sample(Inputs(spark, root).arrival_records, fraction, seed)
 
 
 def arrivals_by_true_date(spark: SparkSession, root: str) -> DataFrame:
+    """Records per true arrival day (latest version of each record)."""
     return records.arrivals_by_true_date(Inputs(spark, root).latest_records)
 
 
 def filing_lag_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Records per filing lag in days, with shares."""
     return records.filing_lag_distribution(Inputs(spark, root).latest_records)
 
 
 def rolling_7day_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Records per true arrival day with a trailing seven-day total."""
     return records.rolling_7day_arrivals(Inputs(spark, root).latest_records)
 
 
 def stay_length_by_visa(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and longest stay per visa class."""
     return records.stay_length_by_visa(Inputs(spark, root).latest_records)
 
 
 def overstay_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Travellers whose departure falls after their admitted-until date."""
     return records.overstay_candidates(Inputs(spark, root).latest_records)
 
 
 def travel_party_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution of travelling party sizes."""
     return records.travel_party_sizes(Inputs(spark, root).latest_records)
 
 
 def stay_length_by_origin(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and longest stay per country of residence."""
     inp = Inputs(spark, root)
     return records.stay_length_by_origin(inp.latest_records, inp.code_labels)
 
 
 def arrivals_by_address_state(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per declared address state and how many entered through a port there."""
     inp = Inputs(spark, root)
     return records.arrivals_by_address_state(inp.arrival_records, inp.code_labels)
 
 
 def visa_type_mix_by_port(spark: SparkSession, root: str) -> DataFrame:
+    """Records and share of each visa class per port of entry."""
     return records.visa_type_mix_by_port(Inputs(spark, root).latest_records)
 
 
 def port_day_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Port and filing-day counts far above the port's usual level."""
     return records.port_day_anomalies(Inputs(spark, root).arrival_records)
 
 
 # Models ----------------------------------------------------------------------
 
 def predict_visa_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted reason for arrivals recorded without one."""
     inp = Inputs(spark, root)
     return learning.predict_visa_reason(learning.training_rows(inp.arrival_records, inp.code_labels))
 
 
 def forecast_daily_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per port forecast for the week after the history ends."""
     history = learning.daily_port_history(Inputs(spark, root).latest_records)
     return learning.forecast_daily_arrivals(history)
 
 
 def cluster_airport_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Large airports grouped into regions by k-means on their coordinates."""
     return learning.cluster_airport_locations(Inputs(spark, root).staged_airports)
