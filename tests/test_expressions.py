@@ -98,3 +98,24 @@ def test_excluded_country_labels(spark):
     df = one_column(spark, ["INVALID: X", " Collapsed (x)", "No Country Code (1)", "NORTH, ISLES", "invalid: y"],
                     "string")
     assert [r[0] for r in df.select(X.excluded_country_label("v")).collect()] == [True, True, True, False, False]
+
+
+def test_staging_fails_on_undecodable_mode_or_visa(spark):
+    from starmart.plans.staging import stage_arrivals
+    from starmart.sources.schemas import ARRIVAL_RECORDS
+
+    # Made-up raw records: one valid, then one with mode 4 and one with visa 7.
+    def record(mode, visa):
+        values = {f.name: None for f in ARRIVAL_RECORDS.fields}
+        values.update(cicid=1.0, i94mode=mode, i94visa=visa, dtadfile="20160401")
+        return tuple(values[f.name] for f in ARRIVAL_RECORDS.fields)
+
+    labels = spark.createDataFrame([("$i94prtl", "P1", "ALPHA, AA")], "fmt string, code string, label string")
+    good = spark.createDataFrame([record(1.0, 2.0)], ARRIVAL_RECORDS)
+    assert stage_arrivals(good, labels).select("mode", "reason").first() == ("air", "pleasure")
+    for mode, visa in ((4.0, 2.0), (1.0, 7.0)):
+        bad = spark.createDataFrame([record(mode, visa)], ARRIVAL_RECORDS)
+        with pytest.raises(PySparkException):
+            stage_arrivals(bad, labels).collect()
+        lenient = stage_arrivals(bad, labels, on_unknown_code="null").select("mode", "reason").first()
+        assert None in tuple(lenient)
