@@ -89,3 +89,13 @@ def test_select_cast_and_filter_helpers(spark):
     assert [r[0] for r in cast_columns_to_int(picked, ["i94bir"]).collect()] == [25, -3]
     assert filter_equals(df, {"k": "a", "s": "x"}).count() == 1
     assert filter_equals(df, {"s": None}).count() == 0
+
+
+def test_fact_is_aggregated_before_joining_the_person_dimension(spark):
+    df = jobs.origins_by_mode_reason(spark, data_root("sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    join = next(i for i, l in enumerate(lines) if "HashJoin" in l or "SortMergeJoin" in l)
+    below = "\n".join(lines[join + 1:])
+    # The fact side reaches the join as an aggregate keyed by person_id, mode and reason.
+    assert "HashAggregate(keys=[person_id" in below
