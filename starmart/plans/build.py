@@ -107,7 +107,12 @@ def _existing(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def _new_rows(batch_dim: DataFrame, existing: DataFrame, natural_key: tuple[str, ...]) -> DataFrame:
-    """Rows of ``batch_dim`` whose natural key (NULLs equal) is not in ``existing``."""
+    """Rows of ``batch_dim`` whose natural key (NULLs equal) is not in ``existing``.
+
+    Dimensions are bounded by their domains (cohorts, flights, places), so a
+    plain anti join is cheap: adaptive execution broadcasts the stored side
+    while it is small and otherwise shuffles a table of modest size.
+    """
     cond = None
     for c in natural_key:
         term = batch_dim[c].eqNullSafe(existing[c])
