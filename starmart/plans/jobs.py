@@ -490,6 +490,17 @@ def arrivals_by_address_state(spark: SparkSession, root: str) -> DataFrame:
     return records.arrivals_by_address_state(inp.arrival_records, inp.code_labels)
 
 
+def arrivals_by_port(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival records per port of entry with the port's city and state, busiest first."""
+    inp = Inputs(spark, root)
+    return records.arrivals_by_port(inp.arrival_records, inp.code_labels)
+
+
+def age_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Mean age and arrivals per reason for travel."""
+    return queries.age_by_reason(Inputs(spark, root).star)
+
+
 def visa_type_mix_by_port(spark: SparkSession, root: str) -> DataFrame:
     """Records and share of each visa class per port of entry."""
     return records.visa_type_mix_by_port(Inputs(spark, root).latest_records)

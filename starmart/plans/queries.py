@@ -143,6 +143,13 @@ def age_by_mode(star: Star) -> DataFrame:
             .agg(F.avg("age").alias("avg_age"), F.count(F.lit(1)).alias("total")))
 
 
+def age_by_reason(star: Star) -> DataFrame:
+    """Mean age and number of arrivals per reason for travel (ages at or
+    below zero are NULL in the fact and do not enter the mean)."""
+    return star["immigration"].groupBy("reason").agg(F.avg("age").alias("avg_age"),
+                                                     F.count(F.lit(1)).alias("total"))
+
+
 def cities_by_mode(star: Star) -> DataFrame:
     """Arrivals per destination city and mode, ranked within each mode."""
     fact = star["immigration"].filter(F.col("destination_id").isNotNull())
@@ -478,3 +485,7 @@ SELECT CAST(row_number() OVER (ORDER BY city NULLS FIRST, state NULLS FIRST, med
        city, state, median_age, total_population, male_pct, household_size, white_pct
 FROM staged_cities
 """
+
+AGE_BY_REASON_SQL = f"""
+WITH {STAR_CTES} SELECT reason, avg(age) AS avg_age, count(*) AS total FROM immigration GROUP BY reason
+"""

@@ -124,6 +124,20 @@ def arrivals_by_address_state(raw: DataFrame, code_labels: DataFrame) -> DataFra
                       )
 
 
+def arrivals_by_port(raw: DataFrame, code_labels: DataFrame) -> DataFrame:
+    """Raw arrival records per port of entry code with the city and state the
+    port decodes to (NULL for unknown codes and labels without a comma).
+
+    Records are counted per port first, so the hottest port is one row per
+    task before the shuffle and the lookup join handles one row per port.
+    """
+    counts = (raw.filter(F.col("i94port").isNotNull())
+              .groupBy("i94port").agg(F.count(F.lit(1)).alias("total")))
+    ports = port_lookup(code_labels)
+    named = counts.join(ports, counts["i94port"] == ports["port_code"], "left")
+    return named.select("i94port", "city", "state", "total").orderBy(F.desc("total"), "i94port")
+
+
 def visa_type_mix_by_port(latest: DataFrame) -> DataFrame:
     """Per port of entry, records per visa class and that class's share of
     the port's records (latest version of each record)."""
@@ -305,3 +319,11 @@ SELECT i94port, visatype, count(*) AS records, count(*) / sum(count(*)) OVER (PA
 FROM ({LATEST_RECORDS_SQL}) WHERE i94port IS NOT NULL
 GROUP BY i94port, visatype
 """
+
+ARRIVALS_BY_PORT_SQL = f"""
+WITH ports AS ({PORT_LOOKUP_SQL})
+SELECT a.i94port, p.city, p.state, count(*) AS total
+FROM arrival_records a LEFT JOIN ports p ON a.i94port = p.port_code
+WHERE a.i94port IS NOT NULL
+GROUP BY a.i94port, p.city, p.state
+"""
