@@ -111,10 +111,10 @@ def forward_fill(df: DataFrame, order_col: str, value_col: str, out_col: str,
     w = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, upper)
     local = staged.withColumn("_local_fill", F.last(F.col(value_col), ignorenulls=True).over(w))
 
-    last_in_bucket = (staged.filter(F.col(value_col).isNotNull())
-                      .groupBy("_bucket")
-                      .agg(F.max_by(F.col(value_col), F.col(order_col)).alias("_bucket_last")))
-    buckets = staged.select("_bucket").distinct().join(last_in_bucket, "_bucket", "left")
+    # One row per range with its last non-NULL value (NULL orderings are
+    # skipped by max_by, so ranges without a value get NULL).
+    set_at = F.when(F.col(value_col).isNotNull(), F.col(order_col))
+    buckets = staged.groupBy("_bucket").agg(F.max_by(F.col(value_col), set_at).alias("_bucket_last"))
     carry = buckets.select(
         "_bucket",
         F.last("_bucket_last", ignorenulls=True)
