@@ -1,4 +1,5 @@
-"""Command line: ``python -m starmart <command> ...``, or ``spark-submit starmart/__main__.py <command> ...``.
+"""Command line: ``python -m starmart <command> ...``; on a cluster
+``spark-submit --py-files starmart.zip starmart/__main__.py <command> ...``.
 
 Commands:
 
