@@ -104,17 +104,21 @@ def region_to_state(c: ColumnLike) -> Column:
     return F.lower(F.get(F.split(_col(c), "-"), 1))
 
 
-def split_coordinates(c: ColumnLike, on_error: str = "raise") -> Column:
+def split_coordinates(c: ColumnLike, on_error: str = "raise", order: str = "lat_lon") -> Column:
     """``'lat, lon[, ...]'`` to ``struct<latitude float, longitude float>``.
 
-    The first token is the latitude and the second the longitude, each trimmed;
-    further tokens are ignored.  NULL or fewer than two tokens give a NULL
-    struct.  A token that is not a number fails the query when ``on_error`` is
-    ``'raise'`` and gives NULL fields when it is ``'null'``.
+    The first token is the latitude and the second the longitude (swapped
+    when ``order`` is ``'lon_lat'``), each trimmed; further tokens are
+    ignored.  NULL or fewer than two tokens give a NULL struct.  A token that
+    is not a number fails the query when ``on_error`` is ``'raise'`` and gives
+    NULL fields when it is ``'null'``.
     """
+    if order not in ("lat_lon", "lon_lat"):
+        raise ValueError(f"order must be 'lat_lon' or 'lon_lat', not {order!r}")
     parts = F.split(_col(c), ",")
-    lat_text = F.trim(F.get(parts, 0))
-    lon_text = F.trim(F.get(parts, 1))
+    first, second = (0, 1) if order == "lat_lon" else (1, 0)
+    lat_text = F.trim(F.get(parts, first))
+    lon_text = F.trim(F.get(parts, second))
     lat = lat_text.try_cast("float")
     lon = lon_text.try_cast("float")
     if on_error == "raise":

@@ -73,6 +73,8 @@ def test_split_coordinates(spark):
     with pytest.raises(PySparkException):
         bad.select(X.split_coordinates("v")).collect()
     assert bad.select(X.split_coordinates("v", on_error="null")).first()[0] is not None
+    swapped = df.select(X.split_coordinates("v", order="lon_lat")).first()[0]
+    assert tuple(swapped) == (-73.25, 40.5)
 
 
 def test_region_to_state(spark):
