@@ -60,3 +60,10 @@ def test_data_dictionary_covers_every_star_column(spark):
     rows = dictionary.data_dictionary(spark).collect()
     assert len(rows) == 29
     assert {r["name"].split(".")[0] for r in rows} == {"immigration", "person", "destination", "flight", "airport"}
+
+
+def test_sql_over_the_star_answers_like_the_dataframe_query(spark):
+    root = data_root("odd")
+    by_sql = normalised(tuple(r) for r in jobs.run_sql_over_star(spark, root).collect())
+    by_plan = normalised(tuple(r) for r in jobs.origins_by_mode_reason(spark, root).collect())
+    assert by_sql == by_plan and len(by_sql) > 0
