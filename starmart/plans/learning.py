@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -67,7 +68,14 @@ def fit_visa_reason(staged: DataFrame, train_fraction: float = 1.0, seed: int =
         train, held_out = labelled.randomSplit([train_fraction, 1.0 - train_fraction], seed)
     else:
         train, held_out = labelled, labelled.limit(0)
-    return visa_reason_pipeline().fit(train), held_out
+    # The optimizer passes over the training rows many times; keep them
+    # (memory, spilling to disk) for the fit instead of restaging each pass.
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = visa_reason_pipeline().fit(train)
+    finally:
+        train.unpersist()
+    return model, held_out
 
 
 def _decode(model: PipelineModel, scored: DataFrame) -> DataFrame:
