@@ -70,6 +70,13 @@ def sorted_suffixes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> t
     return segment, size, common
 
 
+def _group_cuts(groups: np.ndarray, size: int = 2000) -> np.ndarray:
+    """Where to split sorted ``groups`` into parts of about ``size`` that keep each group whole: small columns stay in the processor's cache."""
+    begins = np.flatnonzero(np.diff(groups)) + 1
+    part = begins // size
+    return begins[np.flatnonzero(np.diff(part)) + 1]
+
+
 def earliest_windows(data: np.ndarray, starts: np.ndarray, windows: np.ndarray, anchor: np.ndarray, doc: np.ndarray, length: int) -> np.ndarray:
     """For each segment a bit mask of its windows whose text also starts in a document of smaller id."""
     ends = starts + windows + length - 1
@@ -80,13 +87,14 @@ def earliest_windows(data: np.ndarray, starts: np.ndarray, windows: np.ndarray,
     # Segments whose anchor has no other text need no sorting.
     _, group, members = np.unique(anchor[example], return_inverse=True, return_counts=True)
     several = np.flatnonzero(members[group] > 1)
-    if len(several):
-        segment, size, common = sorted_suffixes(data, starts[example[several]], ends[example[several]])
+    several = several[np.argsort(group[several], kind="stable")]
+    for part in np.split(several, _group_cuts(group[several])):
+        segment, size, common = sorted_suffixes(data, starts[example[part]], ends[example[part]])
         long = np.flatnonzero(size >= length)
         # A shorter suffix in between ends any common prefix of this length, so neighbours suffice.
         run = np.cumsum(common[long] < length) - 1
-        distinct = several[segment[long]]
-        earliest = np.full(run[-1] + 1, np.iinfo(np.int64).max)
+        distinct = part[segment[long]]
+        earliest = np.full(len(long), np.iinfo(np.int64).max)
         np.minimum.at(earliest, run, least[distinct])
         first[distinct, windows[example[distinct]] + length - 1 - size[long]] = earliest[run]
     bits = np.uint64(1) << np.arange(first.shape[1]).astype(np.uint64)
@@ -108,7 +116,7 @@ def repeated_passages(documents: DataFrame, length: int = 50, filter_bits: int =
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
     known = rows.where("doc_id is not null")
     volume = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 16 + volume // (16 << 20)
+    buckets = 16 + volume // (4 << 20)
     slice_bits = np.uint64(-(-filter_bits // buckets) // 8 * 8 + 8)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,6 +152,16 @@ def repeated_passages(documents: DataFrame, length: int = 50, filter_bits: int =
                 kept = np.flatnonzero(repeated.value[bucket, bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8) & 1)
                 kept = kept[np.argsort(bucket[kept], kind="stable")]
                 own = np.searchsorted(bounds, start[kept], "right") - 1
+                # What an earlier text of this block holds too is settled here; only the first of equal segments is sent.
+                same = tx.span_hashes(data, start[kept], start[kept] + windows[kept] + length - 1) ^ anchor[kept]
+                _, group = np.unique(same, return_inverse=True)
+                least = np.full(len(kept), np.iinfo(np.int64).max)
+                np.minimum.at(least, group, ids[row + own])
+                later = ids[row + own] > least[group]
+                at, doc = kept[later], own[later]
+                settled = np.stack([ids[row + doc], digests[row + doc], start[at] - bounds[doc], (1 << windows[at]) - 1])
+                kept, own = kept[~later], own[~later]
+                yield pa.RecordBatch.from_arrays([pa.array([int(ids[row] % buckets)], pa.int32()), *[pa.array([b""], pa.binary())] * 6, pa.array([settled.T.tobytes()], pa.binary())], _SEGMENT)
                 cuts = np.searchsorted(bucket[kept], np.arange(buckets + 1).astype(np.uint64))
                 packed = []
                 some = np.flatnonzero(np.diff(cuts))
@@ -151,7 +169,7 @@ def repeated_passages(documents: DataFrame, length: int = 50, filter_bits: int =
                     at, doc = kept[cuts[k]:cuts[k + 1]], own[cuts[k]:cuts[k + 1]]
                     packed.append([part.tobytes() for part in (ids[row + doc], digests[row + doc], (start[at] - bounds[doc]).astype(np.int32), windows[at].astype(np.uint8), anchor[at],
                                                                data[tx.ragged(start[at], windows[at] + length - 1)])])
-                yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *[pa.array([p[i] for p in packed], pa.binary()) for i in range(6)]], _SEGMENT)
+                yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *[pa.array([p[i] for p in packed], pa.binary()) for i in range(6)], pa.nulls(len(some), pa.binary())], _SEGMENT)
 
     def judge(table: pa.Table) -> pa.Table:
         kinds = (np.int64, np.int64, np.int32, np.uint8, np.uint64, np.uint8)
@@ -159,6 +177,9 @@ def repeated_passages(documents: DataFrame, length: int = 50, filter_bits: int =
         windows = windows.astype(np.int64)
         sizes = windows + length - 1
         mask = earliest_windows(data, np.cumsum(sizes) - sizes, windows, anchor, doc, length)
+        settled = np.frombuffer(b"".join(x or b"" for x in table["settled"].to_pylist()), np.int64).reshape(-1, 4).T
+        doc, digest, at = np.append(doc, settled[0]), np.append(digest, settled[1]), np.append(at, settled[2])
+        mask = np.append(mask, settled[3].astype(np.uint64))
         hit = np.flatnonzero(mask)
         hit = hit[np.lexsort((digest[hit], doc[hit]))]
         new = np.flatnonzero(np.concatenate(([True], (doc[hit][1:] != doc[hit][:-1]) | (digest[hit][1:] != digest[hit][:-1])))) if len(hit) else hit
@@ -166,7 +187,7 @@ def repeated_passages(documents: DataFrame, length: int = 50, filter_bits: int =
         return pa.table({"doc_id": doc[hit][new], "digest": digest[hit][new],
                          "marks": pa.array([pairs[a:b].tobytes() for a, b in zip(new, np.append(new[1:], len(hit)))], pa.binary())})
 
-    dealt = known.mapInArrow(segments, "bucket int, doc binary, digest binary, at binary, windows binary, anchor binary, data binary")
+    dealt = known.mapInArrow(segments, "bucket int, doc binary, digest binary, at binary, windows binary, anchor binary, data binary, settled binary")
     marks = stored(spark, dealt.groupBy("bucket").applyInArrow(judge, "doc_id long, digest long, marks binary"), "marks")
     marks = marks.groupBy(F.col("doc_id").alias("_doc"), F.col("digest").alias("_digest")).agg(F.collect_list("marks").alias("marks"))
 
@@ -193,4 +214,4 @@ def repeated_passages(documents: DataFrame, length: int = 50, filter_bits: int =
     return joined.select("doc_id", "text", "marks").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
 
 
-_SEGMENT = ["bucket", "doc", "digest", "at", "windows", "anchor", "data"]
+_SEGMENT = ["bucket", "doc", "digest", "at", "windows", "anchor", "data", "settled"]
