@@ -164,7 +164,7 @@ def score_language(documents: DataFrame, held_out: Column, frequent: int = 200_0
         """A row for each text with what frequent words give, and a row for each bucket with the rare words of a block of texts."""
         vocabulary, (table, within) = known.value, model.value
         for batch in batches:
-            for first, end, data, bounds in tx.blocks(batch["text"], 1 << 22):
+            for first, end, data, bounds in tx.blocks(batch["text"], 1 << 21):
                 found = tx.tokens(data, bounds, tx.RUNS)
                 classes, count = vocabulary.lookup(found, data)
                 cell, offsets = _context_rows(classes, found.rows)

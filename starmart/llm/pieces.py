@@ -26,7 +26,7 @@ from starmart.llm import text as tx
 
 _MARK = "▁"
 #: Words remembered by a task; beyond it the memory is emptied.
-_REMEMBERED = 700_000
+_REMEMBERED = 250_000
 
 
 class PieceModel:
@@ -182,7 +182,7 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, bounds in tx.blocks(batch["text"], 1 << 22):
+            for first, end, data, bounds in tx.blocks(batch["text"]):
                 ids, offsets = model.encode(data, bounds)
                 back, at = model.decode(ids, offsets)
                 same = np.diff(at) == np.diff(bounds)

@@ -29,11 +29,14 @@ from starmart.llm.components import stored
 _ANCHOR = 20
 
 
-def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window, number of windows and anchor hash of each run of windows (at most ``length - 19``) with one anchor."""
+def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First window, number of windows, anchor hash and the anchor's place in the first window, of each run of windows with one anchor.
+
+    A run has at most ``length - 19`` windows.
+    """
     none = np.zeros(0, np.int64)
     if len(data) < length:
-        return none, none, none.astype(np.uint64)
+        return none, none, none.astype(np.uint64), none
     at = np.arange(len(data) - _ANCHOR + 1)
     place = np.uint64((1 << 23) - 1)
     hashes = tx.span_hashes(data, at, at + _ANCHOR) & ~place | at.astype(np.uint64)  # equal anchors: the first one counts
@@ -48,7 +51,8 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np
     chosen = least[starts]
     new = np.concatenate(([True], (chosen[1:] != chosen[:-1]) | (starts[1:] != starts[:-1] + 1))) if len(starts) else np.zeros(0, bool)
     first = np.flatnonzero(new)
-    return starts[first], np.diff(np.append(first, len(starts))), tx.mix(chosen[first] >> np.uint64(23))
+    inside = (chosen[first] & place).astype(np.int64) - starts[first]
+    return starts[first], np.diff(np.append(first, len(starts))), tx.mix(chosen[first] >> np.uint64(23)), inside
 
 
 def sorted_suffixes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,6 +74,12 @@ def sorted_suffixes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> t
     return segment, size, common
 
 
+def _shared(values: np.ndarray) -> np.ndarray:
+    """Whether each value occurs more than once."""
+    _, group, size = np.unique(values, return_inverse=True, return_counts=True)
+    return size[group] > 1
+
+
 def _group_cuts(groups: np.ndarray, size: int = 2000) -> np.ndarray:
     """Where to split sorted ``groups`` into parts of about ``size`` that keep each group whole: small columns stay in the processor's cache."""
     begins = np.flatnonzero(np.diff(groups)) + 1
@@ -77,16 +87,21 @@ def _group_cuts(groups: np.ndarray, size: int = 2000) -> np.ndarray:
     return begins[np.flatnonzero(np.diff(part)) + 1]
 
 
-def earliest_windows(data: np.ndarray, starts: np.ndarray, windows: np.ndarray, anchor: np.ndarray, doc: np.ndarray, length: int) -> np.ndarray:
+def earliest_windows(data: np.ndarray, starts: np.ndarray, windows: np.ndarray, anchor: np.ndarray, inside: np.ndarray, doc: np.ndarray, length: int) -> np.ndarray:
     """For each segment a bit mask of its windows whose text also starts in a document of smaller id."""
     ends = starts + windows + length - 1
     _, example, same = np.unique(tx.span_hashes(data, starts, ends) ^ anchor, return_index=True, return_inverse=True)
     least = np.full(len(example), np.iinfo(np.int64).max)
     np.minimum.at(least, same, doc)
     first = np.repeat(least[:, None], length - _ANCHOR + 1, 1)  # of each distinct segment's windows, the smallest doc_id
-    # Segments whose anchor has no other text need no sorting.
-    _, group, members = np.unique(anchor[example], return_inverse=True, return_counts=True)
-    several = np.flatnonzero(members[group] > 1)
+    # A window holds its anchor and at least half of the rest on one side of it.  Segments that share neither
+    # side with another text have no window in common with one and need no sorting.
+    half = (length - _ANCHOR + 1) // 2
+    begin, end, at = starts[example], ends[example], starts[example] + inside[example]
+    left = np.where(at - half >= begin, tx.span_hashes(data, np.maximum(at - half, begin), at), np.arange(len(at), dtype=np.uint64))
+    right = np.where(at + _ANCHOR + half <= end, tx.span_hashes(data, at, np.minimum(at + _ANCHOR + half, end)), np.arange(len(at), dtype=np.uint64))
+    _, group = np.unique(anchor[example], return_inverse=True)
+    several = np.flatnonzero(_shared(left ^ anchor[example]) | _shared(right ^ anchor[example]))
     several = several[np.argsort(group[several], kind="stable")]
     for part in np.split(several, _group_cuts(group[several])):
         segment, size, common = sorted_suffixes(data, starts[example[part]], ends[example[part]])
@@ -147,7 +162,7 @@ def repeated_passages(documents: DataFrame, length: int = 50, filter_bits: int =
         for batch in batches:
             ids, digests = np.asarray(batch["doc_id"]), np.asarray(batch["digest"])
             for row, _, data, bounds in tx.blocks(batch["text"]):
-                start, windows, anchor = anchored_runs(data, bounds, length)
+                start, windows, anchor, inside = anchored_runs(data, bounds, length)
                 bucket, bit = anchor % np.uint64(buckets), (anchor >> np.uint64(32)) % slice_bits
                 kept = np.flatnonzero(repeated.value[bucket, bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8) & 1)
                 kept = kept[np.argsort(bucket[kept], kind="stable")]
@@ -161,22 +176,22 @@ def repeated_passages(documents: DataFrame, length: int = 50, filter_bits: int =
                 at, doc = kept[later], own[later]
                 settled = np.stack([ids[row + doc], digests[row + doc], start[at] - bounds[doc], (1 << windows[at]) - 1])
                 kept, own = kept[~later], own[~later]
-                yield pa.RecordBatch.from_arrays([pa.array([int(ids[row] % buckets)], pa.int32()), *[pa.array([b""], pa.binary())] * 6, pa.array([settled.T.tobytes()], pa.binary())], _SEGMENT)
+                yield pa.RecordBatch.from_arrays([pa.array([int(ids[row] % buckets)], pa.int32()), *[pa.array([b""], pa.binary())] * 7, pa.array([settled.T.tobytes()], pa.binary())], _SEGMENT)
                 cuts = np.searchsorted(bucket[kept], np.arange(buckets + 1).astype(np.uint64))
                 packed = []
                 some = np.flatnonzero(np.diff(cuts))
                 for k in some:
                     at, doc = kept[cuts[k]:cuts[k + 1]], own[cuts[k]:cuts[k + 1]]
-                    packed.append([part.tobytes() for part in (ids[row + doc], digests[row + doc], (start[at] - bounds[doc]).astype(np.int32), windows[at].astype(np.uint8), anchor[at],
+                    packed.append([part.tobytes() for part in (ids[row + doc], digests[row + doc], (start[at] - bounds[doc]).astype(np.int32), windows[at].astype(np.uint8), anchor[at], inside[at].astype(np.uint8),
                                                                data[tx.ragged(start[at], windows[at] + length - 1)])])
-                yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *[pa.array([p[i] for p in packed], pa.binary()) for i in range(6)], pa.nulls(len(some), pa.binary())], _SEGMENT)
+                yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *[pa.array([p[i] for p in packed], pa.binary()) for i in range(7)], pa.nulls(len(some), pa.binary())], _SEGMENT)
 
     def judge(table: pa.Table) -> pa.Table:
-        kinds = (np.int64, np.int64, np.int32, np.uint8, np.uint64, np.uint8)
-        doc, digest, at, windows, anchor, data = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in zip(_SEGMENT[1:], kinds))
+        kinds = (np.int64, np.int64, np.int32, np.uint8, np.uint64, np.uint8, np.uint8)
+        doc, digest, at, windows, anchor, inside, data = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in zip(_SEGMENT[1:], kinds))
         windows = windows.astype(np.int64)
         sizes = windows + length - 1
-        mask = earliest_windows(data, np.cumsum(sizes) - sizes, windows, anchor, doc, length)
+        mask = earliest_windows(data, np.cumsum(sizes) - sizes, windows, anchor, inside.astype(np.int64), doc, length)
         settled = np.frombuffer(b"".join(x or b"" for x in table["settled"].to_pylist()), np.int64).reshape(-1, 4).T
         doc, digest, at = np.append(doc, settled[0]), np.append(digest, settled[1]), np.append(at, settled[2])
         mask = np.append(mask, settled[3].astype(np.uint64))
@@ -187,7 +202,7 @@ def repeated_passages(documents: DataFrame, length: int = 50, filter_bits: int =
         return pa.table({"doc_id": doc[hit][new], "digest": digest[hit][new],
                          "marks": pa.array([pairs[a:b].tobytes() for a, b in zip(new, np.append(new[1:], len(hit)))], pa.binary())})
 
-    dealt = known.mapInArrow(segments, "bucket int, doc binary, digest binary, at binary, windows binary, anchor binary, data binary, settled binary")
+    dealt = known.mapInArrow(segments, "bucket int, doc binary, digest binary, at binary, windows binary, anchor binary, inside binary, data binary, settled binary")
     marks = stored(spark, dealt.groupBy("bucket").applyInArrow(judge, "doc_id long, digest long, marks binary"), "marks")
     marks = marks.groupBy(F.col("doc_id").alias("_doc"), F.col("digest").alias("_digest")).agg(F.collect_list("marks").alias("marks"))
 
@@ -214,4 +229,4 @@ def repeated_passages(documents: DataFrame, length: int = 50, filter_bits: int =
     return joined.select("doc_id", "text", "marks").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
 
 
-_SEGMENT = ["bucket", "doc", "digest", "at", "windows", "anchor", "data", "settled"]
+_SEGMENT = ["bucket", "doc", "digest", "at", "windows", "anchor", "inside", "data", "settled"]
