@@ -6,7 +6,7 @@ clean.  With the share p of toxic texts known, the risk of a classifier is
     p * E_toxic[loss(+)] + max(0, E_all[loss(-)] - p * E_toxic[loss(-)])
 
 The difference estimates the loss on clean texts; it cannot be negative, so
-where it falls below zero the classifier is overfitting and the step is undone.
+where it falls below zero the classifier is overfitting and only the toxic examples count.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from starmart.llm import text as tx
 from starmart.llm.learning import bounded_sample, descend, logit, remainder, sigmoid
 
 #: A word is a feature if its shares among toxic and all texts differ by so many standard deviations.
-MIN_DEVIATION = 3.0
+MIN_DEVIATION = 2.2
 
 
 @dataclass
@@ -107,7 +107,7 @@ def _fit_non_negative(toxic: np.ndarray, anyone: np.ndarray, prior: float, penal
         zt, za = toxic @ v + w[-1], anyone @ v + w[-1]
         clean_risk = np.logaddexp(0, za).mean() - prior * np.logaddexp(0, zt).mean()
         clean = mean_gradient(anyone, sigmoid(za)) - prior * mean_gradient(toxic, sigmoid(zt))
-        step = prior * mean_gradient(toxic, sigmoid(zt) - 1) + clean if clean_risk >= 0 else -clean
+        step = prior * mean_gradient(toxic, sigmoid(zt) - 1) + (clean if clean_risk >= 0 else 0)
         step[:-1] += penalty * w[:-1]
         return step
 
