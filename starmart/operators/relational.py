@@ -1,8 +1,7 @@
 """Generic DataFrame operators.
 
-Each operator adds a rule on top of a plain Spark call: a broadcast that is
-only taken behind a size check, "latest version per key" that collapses
-copies map-side, global positions that never funnel all rows through one
+Each operator adds a rule on top of a plain Spark call: "latest version per
+key" that collapses copies map-side, global positions that never funnel all rows through one
 task, and a forward fill that scans in parallel.
 """
 
@@ -14,32 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.expressions import to_int
-
-# Row bound under which a join side may be broadcast by the explicit helper.
-# Lookup tables (code lists, demographics, airports) are far below it.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-# Outcome of the size check per logical plan and bound, so a lookup that many
-# queries of one application build again is counted once.  Applications are
-# per run (a nightly build, a daily load), so a table cannot grow unseen
-# within one.
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for the
-    small tables it is meant for, and its outcome is remembered for the same
-    logical plan.  Beyond the bound the join stays a shuffle join, which
-    adaptive execution may still turn into a broadcast at run time from
-    measured sizes.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _SIZE_CHECKS[key] else df
-
+from starmart.sources.files import new_run_dir, write_and_reload
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """One row per key: the row with the greatest ``order_col``.
@@ -71,18 +45,18 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     """Add the 1-based position of each row in a global sort by ``order``.
 
     A window without ``partitionBy`` would move every row into one task.
-    Instead the rows are range-partitioned and sorted by Spark, each row gets
-    its index inside its partition, and a small table of per-partition row
-    counts (one row per partition) supplies each partition's offset.  Both
-    branches read the same sorted exchange, so partition ids agree.
+    Instead the rows are range-partitioned and sorted by Spark, and stored with
+    their partition and their index in it.  The stored table then supplies the
+    row counts (one row per partition) that give each partition's offset, so
+    counts and rows are of the same sort whatever columns a query reads.
     """
-    sorted_df = df.orderBy(*order)
-    indexed = (sorted_df
+    indexed = (df.orderBy(*order)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id()))
     # monotonically_increasing_id puts the partition id in the upper 31 bits
     # and the index within the partition in the lower 33.
     indexed = indexed.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
+    indexed = write_and_reload(indexed.drop("_mid"), new_run_dir(df.sparkSession, "positions"))
     sizes = indexed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",
@@ -102,8 +76,7 @@ def forward_fill(df: DataFrame, order_col: str, value_col: str, out_col: str,
     ``order_col`` must be a unique integer.  The scan runs in parallel: rows
     are cut into ranges of ``bucket_width`` order values, each range is filled
     by a window partitioned on the range, and the value carried into each
-    range comes from a table with one row per range (broadcast behind the
-    size check).
+    range comes from a table with one row per range.
     """
     bucket = F.floor(F.col(order_col) / F.lit(bucket_width)).cast("bigint")
     staged = df.withColumn("_bucket", bucket)
@@ -121,15 +94,10 @@ def forward_fill(df: DataFrame, order_col: str, value_col: str, out_col: str,
         .over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_carry"),
     )
-    out = local.join(bounded_broadcast(carry), "_bucket", "left")
+    out = local.join(carry, "_bucket", "left")
     return out.withColumn(out_col, F.coalesce("_local_fill", "_carry")).drop("_bucket", "_local_fill", "_carry")
 
 
-def group_count(df: DataFrame, keys: Sequence[str], name: str = "total") -> DataFrame:
-    """Rows per group as a bigint column ``name``; NULL keys form their own group."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def assert_unique_key(df: DataFrame, keys: Sequence[str], what: str) -> DataFrame:
     """Collapse to one row per key, failing the query if any key occurs on
     more than one row.  Used on lookup tables, where a repeated code would

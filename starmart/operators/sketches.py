@@ -51,7 +51,12 @@ def heavy_hitters(df: DataFrame, key: str, support: float, name: str = "est_tota
     return counts.filter(F.col(name) >= F.lit(support * total))
 
 
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; reproducible
-    for the same seed, input and partitioning."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+def bernoulli_sample(stored: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Each row of a stored table kept independently with probability ``fraction``.
+
+    The choice is a hash of the seed, the row's file and its place in the file,
+    so the same seed and files give the same sample however the scan is split.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    steps = 1 << 40
+    return stored.filter(F.pmod(place, F.lit(steps)) < F.lit(round(fraction * steps)))

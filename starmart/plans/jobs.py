@@ -26,14 +26,21 @@ from starmart.sources.files import new_run_dir, read_raw, sql_over_views, write_
 RAW_NUMERIC_COLUMNS = ("cicid", "i94yr", "i94mon", "i94cit", "i94res", "arrdate", "i94mode", "depdate",
                        "i94bir", "i94visa", "count", "biryear", "admnum")
 
-# The headline question of the star: arrivals and mean age by origin, mode
-# and reason on one day, as SQL over the five tables registered by name.
-ORIGINS_BY_MODE_REASON_STAR_SQL = """
-SELECT p.country, i.mode, i.reason, avg(i.age) AS avg_age, count(*) AS total
-FROM immigration i JOIN person p ON i.person_id = p.person_id
-WHERE i.arrival_date = DATE'2016-04-30'
-GROUP BY p.country, i.mode, i.reason
-ORDER BY total DESC
+# A question over all five tables: which airports receive how many people, from how many countries and airlines.
+AIRPORT_VISITORS_SQL = """
+WITH visit AS (
+  SELECT airport_id, destination_id, flight_id, person_id, count(*) AS people
+  FROM immigration GROUP BY ALL
+)
+SELECT airport.name AS airport, destination.state, sum(people) AS arrivals,
+       count(DISTINCT person.country) AS countries, count(DISTINCT flight.airline) AS airlines
+FROM visit
+JOIN airport USING (airport_id)
+JOIN (SELECT destination_id, min(state) AS state FROM destination GROUP BY destination_id) AS destination USING (destination_id)
+LEFT JOIN person USING (person_id)
+LEFT JOIN (SELECT flight_id, min(airline) AS airline FROM flight GROUP BY flight_id) AS flight USING (flight_id)
+GROUP BY airport.name, destination.state
+ORDER BY arrivals DESC, airport, state
 """
 
 
@@ -75,6 +82,10 @@ class Inputs:
     def latest_records(self) -> DataFrame:
         return records.latest_records(self.arrival_records)
 
+    def latest(self, *columns: str) -> DataFrame:
+        """The named columns of the latest version of each record."""
+        return records.latest_records(self.arrival_records, *columns)
+
 
 # Staging -------------------------------------------------------------------
 
@@ -213,7 +224,7 @@ def denormalized_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return star_plans.denormalized_arrivals(Inputs(spark, root).star)
 
 
-def run_sql_over_star(spark: SparkSession, root: str, query: str = ORIGINS_BY_MODE_REASON_STAR_SQL) -> DataFrame:
+def run_sql_over_star(spark: SparkSession, root: str, query: str = AIRPORT_VISITORS_SQL) -> DataFrame:
     """Register the five star tables by name and run ``query`` over them."""
     return sql_over_views(spark, Inputs(spark, root).star, query)
 
@@ -387,13 +398,13 @@ def check_country_in_top_origins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Build and store the star, read the five stored tables back, report all
-    five checks and raise after reporting if any failed."""
+    """Build and store the star, read the five stored tables back, store the
+    report of all five checks beside them, and raise if any failed."""
     inp = Inputs(spark, root)
     out = new_run_dir(spark, "quality_star")
     build.write_tables(inp.star, out)
     stored = build.read_star(spark, out)
-    report = checks.star_quality_report(stored)
+    report = write_and_reload(checks.star_quality_report(stored), f"{out}/quality_report")
     raise_on_failure(report)
     return report
 
@@ -450,38 +461,38 @@ def sample_arrivals(spark: SparkSession, root: str, fraction: float = 0.01, seed
 
 def arrivals_by_true_date(spark: SparkSession, root: str) -> DataFrame:
     """Records per true arrival day (latest version of each record)."""
-    return records.arrivals_by_true_date(Inputs(spark, root).latest_records)
+    return records.arrivals_by_true_date(Inputs(spark, root).latest("arrdate"))
 
 
 def filing_lag_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Records per filing lag in days, with shares."""
-    return records.filing_lag_distribution(Inputs(spark, root).latest_records)
+    return records.filing_lag_distribution(Inputs(spark, root).latest("arrdate", "dtadfile"))
 
 
 def rolling_7day_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Records per true arrival day with a trailing seven-day total."""
-    return records.rolling_7day_arrivals(Inputs(spark, root).latest_records)
+    return records.rolling_7day_arrivals(Inputs(spark, root).latest("arrdate"))
 
 
 def stay_length_by_visa(spark: SparkSession, root: str) -> DataFrame:
     """Mean and longest stay per visa class."""
-    return records.stay_length_by_visa(Inputs(spark, root).latest_records)
+    return records.stay_length_by_visa(Inputs(spark, root).latest("arrdate", "depdate", "visatype"))
 
 
 def overstay_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Travellers whose departure falls after their admitted-until date."""
-    return records.overstay_candidates(Inputs(spark, root).latest_records)
+    return records.overstay_candidates(Inputs(spark, root).latest("visatype", "depdate", "dtaddto"))
 
 
 def travel_party_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Distribution of travelling party sizes."""
-    return records.travel_party_sizes(Inputs(spark, root).latest_records)
+    return records.travel_party_sizes(Inputs(spark, root).latest("airline", "fltno", "arrdate", "i94port", "i94res"))
 
 
 def stay_length_by_origin(spark: SparkSession, root: str) -> DataFrame:
     """Mean and longest stay per country of residence."""
     inp = Inputs(spark, root)
-    return records.stay_length_by_origin(inp.latest_records, inp.code_labels)
+    return records.stay_length_by_origin(inp.latest("i94res", "arrdate", "depdate"), inp.code_labels)
 
 
 def arrivals_by_address_state(spark: SparkSession, root: str) -> DataFrame:
@@ -503,7 +514,7 @@ def age_by_reason(spark: SparkSession, root: str) -> DataFrame:
 
 def visa_type_mix_by_port(spark: SparkSession, root: str) -> DataFrame:
     """Records and share of each visa class per port of entry."""
-    return records.visa_type_mix_by_port(Inputs(spark, root).latest_records)
+    return records.visa_type_mix_by_port(Inputs(spark, root).latest("i94port", "visatype"))
 
 
 def port_day_anomalies(spark: SparkSession, root: str) -> DataFrame:
@@ -521,7 +532,7 @@ def predict_visa_reason(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_daily_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Arrivals per port forecast for the week after the history ends."""
-    history = learning.daily_port_history(Inputs(spark, root).latest_records)
+    history = learning.daily_port_history(Inputs(spark, root).latest("i94port", "arrdate"))
     return learning.forecast_daily_arrivals(history)
 
 

@@ -118,34 +118,32 @@ def daily_port_history(latest: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("arrivals")))
 
 
-def forecast_daily_arrivals(history: DataFrame, horizon: int = 7, weeks: int = 4,
+def forecast_daily_arrivals(history: DataFrame, horizon: int = 7, half_life_weeks: float = 1.5,
                             end: dt.date | None = None) -> DataFrame:
     """Forecast per port for the ``horizon`` days after ``end`` (default: the
     last day of the history).
 
-    Each forecast day gets the port's mean count on the same weekday over
-    the last ``weeks`` weeks, days without records counting as zero, scaled by
-    the ratio of the port's last-week total to its mean weekly total (a
-    short-term level adjustment).
+    Every port of the history gets a forecast.  A forecast day is the port's
+    weighted mean count on the same weekday over the whole history, in which a
+    week counts half as much as one ``half_life_weeks`` later and days without
+    records count as zero.
     """
-    if end is None:
-        end = history.agg(F.max("day")).first()[0]
-    end_lit = F.lit(str(end)).cast("date")
-    start_lit = F.date_sub(end_lit, 7 * weeks - 1)
-    recent = history.filter((F.col("day") >= start_lit) & (F.col("day") <= end_lit))
-    profile = (recent.groupBy("i94port", F.dayofweek("day").alias("weekday"))
-               .agg((F.sum("arrivals") / F.lit(float(weeks))).alias("weekday_mean")))
-    level = recent.groupBy("i94port").agg(
-        (F.sum(F.when(F.col("day") > F.date_sub(end_lit, 7), F.col("arrivals")).otherwise(0))
-         / (F.sum("arrivals") / F.lit(float(weeks)))).alias("level"))
-    ports = recent.select("i94port").distinct()
-    days = ports.select("i94port", F.explode(F.sequence(F.date_add(end_lit, 1), F.date_add(end_lit, horizon),
-                                                        F.expr("INTERVAL 1 DAY"))).alias("forecast_day"))
-    out = (days.withColumn("weekday", F.dayofweek("forecast_day"))
-           .join(profile, ["i94port", "weekday"], "left")
-           .join(level, "i94port", "left"))
-    forecast = F.coalesce(F.col("weekday_mean"), F.lit(0.0)) * F.coalesce(F.col("level"), F.lit(1.0))
-    return out.select("i94port", "forecast_day", forecast.alias("forecast"))
+    first, last = history.agg(F.min("day"), F.max("day")).first()
+    end = end or last
+    past = history.filter(F.col("day") <= F.lit(end)) if end else history
+    weeks_ago = F.floor(F.datediff(F.lit(end), "day") / 7)
+    weighted = past.groupBy("i94port", F.dayofweek("day").alias("weekday")).agg(
+        F.sum(F.col("arrivals") * F.pow(F.lit(0.5), weeks_ago / half_life_weeks)).alias("_sum"))
+    days = past.select("i94port").distinct().select(
+        "i94port", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_ahead"))
+    days = days.withColumn("forecast_day", F.date_add(F.lit(end), F.col("_ahead")))
+    # The same weekday lies 7 - ahead, 14 - ahead, ... days before the end (modulo 7), back to the first day.
+    since = F.pmod(-F.col("_ahead"), F.lit(7))
+    n = F.greatest(F.floor((F.datediff(F.lit(end), F.lit(first)) - since) / 7) + 1, F.lit(1))
+    decay = 0.5 ** (1 / half_life_weeks)
+    total = (1 - F.pow(F.lit(decay), n)) / (1 - decay)
+    out = days.withColumn("weekday", F.dayofweek("forecast_day")).join(weighted, ["i94port", "weekday"], "left")
+    return out.select("i94port", "forecast_day", (F.coalesce("_sum", F.lit(0.0)) / total).alias("forecast"))
 
 
 # Airport regions --------------------------------------------------------------

@@ -183,8 +183,9 @@ def top_airlines(star: Star, k: int = 10) -> DataFrame:
     partial = _partial_counts(fact, ["flight_id"])
     flight = star["flight"].select("flight_id", "airline")
     totals = partial.join(flight, "flight_id").groupBy("airline").agg(F.sum("_n").alias("total"))
-    ranked = with_position(totals, [F.desc("total"), F.asc_nulls_first("airline")], "rank")
-    return ranked.filter(F.col("rank") <= k).select("airline", "total", "rank")
+    order = [F.desc("total"), F.asc_nulls_first("airline")]
+    ranked = totals.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))  # k rows
+    return ranked.select("airline", "total", "rank")
 
 
 def top_destinations_per_origin(star: Star, k: int = 3) -> DataFrame:

@@ -12,15 +12,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.expressions import parse_compact_date, sas_day, to_int
-from starmart.operators.relational import bounded_broadcast, latest_per_key
+from starmart.operators.relational import latest_per_key
 from starmart.plans.staging import country_lookup, port_lookup
 from starmart.plans.staging import COUNTRY_LOOKUP_SQL, PORT_LOOKUP_SQL
 from starmart.sources.codebook import PORT_FORMAT, STATE_FORMAT, code_list
 
 
-def latest_records(raw: DataFrame) -> DataFrame:
-    """The latest version (greatest ``landed_at``) of each ``cicid``, all columns unchanged."""
-    return latest_per_key(raw, ["cicid"], "landed_at")
+def latest_records(raw: DataFrame, *columns: str) -> DataFrame:
+    """The latest version (greatest ``landed_at``) of each ``cicid``, columns unchanged.
+
+    Only the named ``columns`` are read and shuffled beside the two keys; by default all.
+    """
+    rows = raw.select("cicid", "landed_at", *columns) if columns else raw
+    return latest_per_key(rows, ["cicid"], "landed_at")
 
 
 def arrivals_by_true_date(latest: DataFrame) -> DataFrame:
@@ -112,7 +116,7 @@ def arrivals_by_address_state(raw: DataFrame, code_labels: DataFrame) -> DataFra
     """
     pairs = (raw.groupBy("i94addr", "i94port").agg(F.count(F.lit(1)).alias("_n")))
     ports = port_lookup(code_labels).select(F.col("port_code").alias("i94port"), F.col("state").alias("_port_state"))
-    states = bounded_broadcast(code_list(code_labels, STATE_FORMAT)
+    states = (code_list(code_labels, STATE_FORMAT)
                                .select(F.col("code").alias("i94addr"), F.trim("label").alias("state_name")))
     joined = pairs.join(ports, "i94port", "left")
     same = F.coalesce(F.lower(F.col("i94addr")) == F.col("_port_state"), F.lit(False))
@@ -181,7 +185,7 @@ def unknown_codes_report(raw: DataFrame, code_labels: DataFrame) -> DataFrame:
     Records are counted per code first (one row per distinct code), then the
     small count table is anti-joined with the code lists.
     """
-    ports = bounded_broadcast(code_list(code_labels, PORT_FORMAT).select(F.col("code").alias("i94port")).distinct())
+    ports = (code_list(code_labels, PORT_FORMAT).select(F.col("code").alias("i94port")).distinct())
     port_counts = raw.filter(F.col("i94port").isNotNull()).groupBy("i94port").agg(F.count(F.lit(1)).alias("total"))
     bad_ports = port_counts.join(ports, "i94port", "left_anti").select(
         F.lit("port").alias("code_type"), F.col("i94port").alias("code"), "total")

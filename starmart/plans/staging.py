@@ -22,7 +22,7 @@ from starmart.functions.expressions import (
     to_int,
     to_long,
 )
-from starmart.operators.relational import assert_unique_key, bounded_broadcast
+from starmart.operators.relational import assert_unique_key
 from starmart.sources.codebook import COUNTRY_FORMAT, PORT_FORMAT, code_list, decode_countries, decode_ports
 
 STAGED_ARRIVAL_COLUMNS = [
@@ -39,13 +39,13 @@ _ARRIVAL_INPUTS = ["cicid", "dtadfile", "i94bir", "biryear", "gender", "i94res",
 def port_lookup(code_labels: DataFrame) -> DataFrame:
     """Port code to (city, state), one row per code, ready to broadcast."""
     ports = assert_unique_key(decode_ports(code_labels), ["port_code"], "port code list")
-    return bounded_broadcast(ports)
+    return ports
 
 
 def country_lookup(code_labels: DataFrame) -> DataFrame:
     """Integer country code to country name, one row per code, ready to broadcast."""
     countries = assert_unique_key(decode_countries(code_labels), ["code"], "country code list")
-    return bounded_broadcast(countries)
+    return countries
 
 
 def decoding_lookups(code_labels: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -111,8 +111,8 @@ def validate_arrivals(raw: DataFrame, code_labels: DataFrame) -> DataFrame:
     (NULL or no country code with that integer, excluded codes included),
     ``bad_age`` (NULL or not above 0).
     """
-    port_codes = bounded_broadcast(code_list(code_labels, PORT_FORMAT).select(F.col("code").alias("_port")).distinct())
-    country_codes = bounded_broadcast(
+    port_codes = (code_list(code_labels, PORT_FORMAT).select(F.col("code").alias("_port")).distinct())
+    country_codes = (
         code_list(code_labels, COUNTRY_FORMAT)
         .select(to_int("code").alias("_country")).distinct())
     flagged = (raw.withColumn("_res", to_int("i94res"))

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.expressions import nullify_non_positive, null_safe_key, surrogate_key
-from starmart.operators.relational import bounded_broadcast
 from starmart.plans.staging import STAGED_AIRPORTS_SQL, STAGED_ARRIVALS_SQL, STAGED_CITIES_SQL
 
 
@@ -67,7 +66,7 @@ def dim_destination(staged: DataFrame, staged_cities: DataFrame, key=surrogate_k
         F.col("destination_city").alias("city"),
         F.col("destination_state").alias("state"),
     ).distinct().withColumn("destination_id", key("city", "state"))
-    cities = bounded_broadcast(staged_cities)
+    cities = staged_cities
     joined = places.join(
         cities.withColumnsRenamed({"city": "_c_city", "state": "_c_state"}),
         (places["city"] == F.col("_c_city")) & (places["state"] == F.col("_c_state")),
@@ -109,7 +108,7 @@ def dim_airport(staged: DataFrame, staged_airports: DataFrame, key=surrogate_key
     places = (staged.select(F.col("destination_city").alias("city"), F.col("destination_state").alias("state"))
               .filter(F.col("city").isNotNull() & F.col("state").isNotNull())
               .distinct())
-    airports = bounded_broadcast(one_airport_per_place(staged_airports))
+    airports = (one_airport_per_place(staged_airports))
     joined = places.join(airports, ["city", "state"], "inner")
     return joined.select(key("city", "state").alias("airport_id"), "name", "latitude", "longitude", "elevation")
 
@@ -186,10 +185,10 @@ def denormalized_arrivals(star: Mapping[str, DataFrame]) -> DataFrame:
     """
     fact = star["immigration"]
     person = star["person"].select("person_id", "birth_year", "gender", "country")
-    destination = bounded_broadcast(star["destination"].select(
+    destination = (star["destination"].select(
         F.col("destination_id").alias("_destination_id"), "city", "state", "median_age", "total_population"))
     flight = star["flight"].select(F.col("flight_id").alias("_flight_id"), "airline", "flightnumber")
-    airport = bounded_broadcast(star["airport"].select(
+    airport = (star["airport"].select(
         F.col("airport_id").alias("_airport_id"), F.col("name").alias("airport_name"), "latitude", "longitude"))
     wide = (fact
             .join(person, "person_id", "left")

@@ -14,12 +14,17 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from starmart.sources.schemas import RAW_TABLES
 
 
+# Tables that may come as CSV, and what separates their columns.
+CSV_SEPARATORS = {"city_demographics": ";", "airport_codes": ","}
+
+
 def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet file or directory, with a declared schema when given."""
     reader = spark.read
@@ -29,8 +34,18 @@ def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read raw table ``name`` (``<root>/<name>.parquet``) with its declared schema."""
-    return scan_parquet(spark, f"{root.rstrip('/')}/{name}.parquet", RAW_TABLES.get(name))
+    """Read raw table ``name`` with its declared schema.
+
+    It is stored as ``<root>/<name>.parquet``; city demographics and airport
+    codes may be the ``.csv`` files they are published as instead.
+    """
+    path = f"{root.rstrip('/')}/{name}"
+    try:
+        return scan_parquet(spark, f"{path}.parquet", RAW_TABLES.get(name))
+    except AnalysisException as error:
+        if name not in CSV_SEPARATORS or error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return scan_csv(spark, f"{path}.csv", sep=CSV_SEPARATORS[name])
 
 
 def snake_case(name: str) -> str:
@@ -57,8 +72,8 @@ def scan_csv_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFr
 
 
 def sink_parquet_overwrite(df: DataFrame, path: str, partition_by: Iterable[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df``; optionally partitioned by columns."""
-    writer = df.write.mode("overwrite")
+    """Replace the whole table at ``path`` with ``df``, whatever the session's overwrite mode; optionally partitioned by columns."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     cols = list(partition_by or [])
     if cols:
         writer = writer.partitionBy(*cols)

@@ -28,20 +28,19 @@ def test_predictions_cover_every_record_without_reason(spark):
     assert {r[0] for r in preds.select("predicted_reason").distinct().collect()} <= set(learning.REASON_LABELS)
 
 
-def test_forecast_backtest_beats_zero_forecast(spark):
+def test_forecast_covers_every_port_and_beats_same_weekday_last_week(spark):
     inp = jobs.Inputs(spark, data_root("sf0.01"))
     history = learning.daily_port_history(inp.latest_records).cache()
     end = history.agg(F.max("day")).first()[0]
     cut = end.fromordinal(end.toordinal() - 7)
     train = history.filter(F.col("day") <= F.lit(str(cut)).cast("date"))
     forecast = learning.forecast_daily_arrivals(train, horizon=7, end=cut)
+    assert forecast.select("i94port").distinct().count() == train.select("i94port").distinct().count()
     actual = history.filter(F.col("day") > F.lit(str(cut)).cast("date"))
-    joined = forecast.join(actual.withColumnRenamed("day", "forecast_day"), ["i94port", "forecast_day"], "full_outer")
-    errs = joined.select(F.coalesce("forecast", F.lit(0.0)).alias("f"),
-                         F.coalesce("arrivals", F.lit(0)).alias("a")).collect()
-    mae = sum(abs(r["f"] - r["a"]) for r in errs) / len(errs)
-    mae_zero = sum(abs(r["a"]) for r in errs) / len(errs)
-    assert mae < mae_zero
+    week_ago = train.select("i94port", F.date_add("day", 7).alias("forecast_day"), F.col("arrivals").alias("naive"))
+    joined = (forecast.join(actual.withColumnRenamed("day", "forecast_day"), ["i94port", "forecast_day"], "left")
+              .join(week_ago, ["i94port", "forecast_day"], "left").na.fill(0).collect())
+    assert sum(abs(r["forecast"] - r["arrivals"]) for r in joined) < sum(abs(r["naive"] - r["arrivals"]) for r in joined)
 
 
 def test_each_airport_is_in_its_nearest_region(spark):

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from starmart.operators.relational import (
     assert_unique_key,
-    bounded_broadcast,
     cast_columns_to_int,
     filter_equals,
     forward_fill,
@@ -41,21 +40,12 @@ def test_latest_per_key_collapses_copies_and_resends(spark):
     assert latest_per_key(df, ["cicid"], "landed_at").columns == df.columns
 
 
-def test_with_position_is_a_dense_global_order(spark):
-    rows = [(i % 7, f"v{i}") for i in range(200)]
-    df = spark.createDataFrame(rows, "k int, v string").repartition(5)
-    out = sorted(tuple(r) for r in with_position(df, [F.col("k"), F.col("v")]).collect())
-    assert [r[0] for r in out] == list(range(1, 201))
-    assert [r[1:] for r in out] == sorted(rows)
-
-
-def test_bounded_broadcast_respects_the_bound(spark):
-    small = spark.range(10)
-    big = spark.range(100)
-    plan_small = big.join(bounded_broadcast(small, 50), "id")._jdf.queryExecution().optimizedPlan().toString()
-    plan_big = small.join(bounded_broadcast(big, 50), "id")._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in plan_small.lower()
-    assert "broadcast" not in plan_big.lower()
+def test_with_position_numbers_rows_with_columns_outside_the_order(spark):
+    n = 3_000_000
+    df = spark.range(n).select((F.col("id") * 7919 % n).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("other"))
+    out = with_position(df, [F.col("k")])
+    assert out.filter("position != k + 1 or length(other) != 64").count() == 0
+    assert out.count() == n
 
 
 def test_assert_unique_key(spark):

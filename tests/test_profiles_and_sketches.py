@@ -105,6 +105,15 @@ def test_heavy_hitter_ports(spark, scale):
         assert abs(est - exact[port]) <= 0.001 * n
 
 
+def test_sample_does_not_depend_on_file_splits(spark):
+    samples = []
+    for splits in ("1", "7"):
+        spark.conf.set("spark.sql.files.minPartitionNum", splits)
+        samples.append(sorted(r["cicid"] for r in jobs.sample_arrivals(spark, data_root("sf0.1")).select("cicid").collect()))
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert samples[0] == samples[1] and len(samples[0]) > 0
+
+
 def test_sample_arrivals(spark):
     root = data_root("sf0.01")
     n = duckdb.sql(f"SELECT count(*) FROM '{root}/arrival_records.parquet'").fetchall()[0][0]

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from starmart.plans import dictionary, jobs, staging
 from starmart.sources.files import (
+    CSV_SEPARATORS,
     new_run_dir,
     read_raw,
     scan_csv,
@@ -64,6 +65,40 @@ def test_data_dictionary_covers_every_star_column(spark):
 
 def test_sql_over_the_star_answers_like_the_dataframe_query(spark):
     root = data_root("odd")
-    by_sql = normalised(tuple(r) for r in jobs.run_sql_over_star(spark, root).collect())
+    by_sql = jobs.run_sql_over_star(spark, root, """
+        SELECT p.country, i.mode, i.reason, avg(i.age), count(*)
+        FROM person p, immigration i
+        WHERE i.arrival_date = DATE'2016-04-30' AND i.person_id = p.person_id GROUP BY ALL""")
+    by_sql = normalised(tuple(r) for r in by_sql.collect())
     by_plan = normalised(tuple(r) for r in jobs.origins_by_mode_reason(spark, root).collect())
     assert by_sql == by_plan and len(by_sql) > 0
+
+
+def test_question_over_all_star_tables_counts_each_airport_arrival_once(spark):
+    root = data_root("sf0.01")
+    asked = jobs.run_sql_over_star(spark, root).collect()
+    star = jobs.Inputs(spark, root).star
+    with_airport = star["immigration"].join(star["airport"], "airport_id", "left_semi").count()
+    assert len(asked) > 0 and sum(r["arrivals"] for r in asked) == with_airport
+
+
+def test_overwrite_replaces_old_partitions_in_dynamic_mode(spark, tmp_path):
+    path = str(tmp_path / "table")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        sink_parquet_overwrite(spark.createDataFrame([(1, "a"), (2, "b")], "n int, day string"), path, ["day"])
+        sink_parquet_overwrite(spark.createDataFrame([(3, "c")], "n int, day string"), path, ["day"])
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(3, "c")]
+
+
+def test_cities_and_airports_can_come_as_csv(spark, tmp_path):
+    root = data_root("sf0.001")
+    for name, sep in CSV_SEPARATORS.items():
+        spark.read.parquet(f"{root}/{name}.parquet").coalesce(1).write.csv(
+            f"{tmp_path}/{name}.csv", sep=sep, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    from_csv, from_parquet = jobs.Inputs(spark, str(tmp_path)), jobs.Inputs(spark, root)
+    for table in ("staged_cities", "staged_airports"):
+        a, b = (normalised(tuple(r) for r in getattr(inp, table).collect()) for inp in (from_csv, from_parquet))
+        assert a == b and len(a) > 0
