@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import text as tx
@@ -25,6 +25,8 @@ from starmart.llm.components import connected_components, stored
 BANDS, BAND_ROWS = 24, 5
 #: Buckets up to this size compare all their pairs; larger ones compare every member with the most central one.
 SMALL_BUCKET = 8
+#: Size of the filter for documents that are in any pair.
+FILTER_BITS = 1 << 23
 
 
 def weighted_units(data: np.ndarray, bounds: np.ndarray, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -121,12 +123,29 @@ def _candidates(leaders: DataFrame) -> DataFrame:
     return star.union(pairs).where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _bit(key: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(FILTER_BITS))
+
+
+def _marked(ids: DataFrame) -> np.ndarray:
+    """A bit map of FILTER_BITS bits, whatever the number of ``ids``: it keeps most other documents' texts out of the shuffle."""
+    found = ids.select(_bit("doc_id").alias("bit")).groupBy(F.shiftright("bit", 3).alias("byte")).agg(
+        F.bit_or(F.expr("shiftleft(1, cast(bit % 8 AS int))")).alias("bits")).toArrow()
+    marks = np.zeros(FILTER_BITS // 8, np.uint8)
+    marks[np.asarray(found["byte"])] = np.asarray(found["bits"])
+    return marks
+
+
 def _similar(documents: DataFrame, pairs: DataFrame, similarity: float, width: int) -> DataFrame:
     """The pairs whose weighted Jaccard similarity, counted exactly, is at least ``similarity``."""
     spark = documents.sparkSession
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    maybe = spark.sparkContext.broadcast(_marked(ids))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            bit = np.asarray(batch["bit"])
+            batch = batch.filter(pa.array(maybe.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1))
             for first, end, data, bounds in tx.blocks(batch["text"]):
                 units, at = weighted_units(data, bounds, width)
                 short = (units >> np.uint64(32)).astype(np.uint32)
@@ -147,9 +166,9 @@ def _similar(documents: DataFrame, pairs: DataFrame, similarity: float, width: i
                 close.append(common >= similarity * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    units = stored(spark, texts.mapInArrow(sets, "doc_id long, units binary"), "shingles")
+    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text", _bit("doc_id").alias("bit"))
+    units = texts.mapInArrow(sets, "doc_id long, units binary").join(ids, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("units").alias("units"))
+    units = stored(spark, units, "shingles")
     joined = (pairs.join(units.select(F.col("doc_id").alias("a"), F.col("units").alias("x")), "a")
               .join(units.select(F.col("doc_id").alias("b"), F.col("units").alias("y")), "b"))
     return joined.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
