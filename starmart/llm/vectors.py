@@ -135,7 +135,7 @@ def _links(p: dict, q: dict, same: bool, cosine: float) -> tuple[np.ndarray, np.
     return ids[some], found[some].astype(np.int64), ids[label][some]
 
 
-def near_vectors(embeddings: DataFrame, cosine: float = 0.95, block: int = 4096, cells: int = 64) -> DataFrame:
+def near_vectors(embeddings: DataFrame, cosine: float = 0.95, block: int = 4096, cells: int = 4) -> DataFrame:
     """vec_id, n_links, component_id and kept for every row of ``embeddings`` (vec_id, embedding).
 
     Vectors are linked if their cosine, in double precision, is at least ``cosine``.  NULL and zero vectors and those
