@@ -5,7 +5,8 @@ sqrt(2 - 2c).  Vectors are dealt into blocks of bounded size; each block gets a
 cover tree, whose nodes lie in balls that halve from level to level.  Two trees
 are walked together: a pair of nodes is dropped if their balls are too far apart
 for any link, taken whole if every point of one is near every point of the
-other, and else replaced by the pairs of their children.
+other, and else replaced by the pairs of their children.  Where two nodes have
+many children, a matrix product in single precision drops most pairs first.
 """
 
 from __future__ import annotations
@@ -20,83 +21,130 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components, stored
-from starmart.llm.learning import bounded_sample
 from starmart.llm.text import ragged
 
 _SLACK = 1e-7
+#: Pairs of nodes looked at together.
+_BATCH = 1 << 22
+
+
+@dataclass
+class Level:
+    """Nodes of one level: their points ``first`` to ``last``, of which the first is the centre, and the covering ``radius``.
+
+    Node i of the level above has the nodes ``child[i]`` to ``child[i + 1]`` of this one.
+    """
+
+    first: np.ndarray
+    last: np.ndarray
+    radius: np.ndarray
+    child: np.ndarray
+
+
+def _cover(x: np.ndarray, group: np.ndarray, radius: float) -> list[np.ndarray]:
+    """``group`` split into balls: a point that no earlier centre covers is a centre, others join the first that covers them."""
+    least, balls = 1 - radius * radius / 2, []
+    while len(group):
+        ahead = group[:256]
+        near = x[ahead] @ x[ahead].T >= least
+        centres: list[int] = []
+        for i in range(len(ahead)):
+            if not near[i, centres].any():
+                centres.append(i)
+        covered = x[group] @ x[ahead[centres]].T >= least
+        covered[centres, np.arange(len(centres))] = True
+        owner = np.where(covered.any(1), covered.argmax(1), len(centres))
+        owner[centres] = np.arange(len(centres))
+        order = np.argsort(owner, kind="stable")
+        *found, group = np.split(group[order], np.searchsorted(owner[order], np.arange(1, len(centres) + 1)))
+        balls += found
+    return balls
 
 
 @dataclass
 class CoverTree:
-    """``points`` in depth-first order; per level the nodes' centre, points (``first`` to ``last``), covering ``radius`` and children."""
+    """``points`` in depth-first order and the levels from coarse to fine; the last level holds single points."""
 
     points: np.ndarray
-    levels: list[dict[str, np.ndarray]]
+    levels: list[Level]
 
     @classmethod
     def build(cls, x: np.ndarray, finest: float) -> tuple[CoverTree, np.ndarray]:
         """The tree, with balls of radius 1, 1/2, ... down to at most ``finest``, and the order of its points in ``x``."""
         groups, radius, nested = [np.arange(len(x))], 1.0, []
         while True:
-            finer, parents = [], []
-            for parent, group in enumerate(groups):
-                while len(group):
-                    near = np.einsum("ij,j->i", x[group], x[group[0]]) >= 1 - radius * radius / 2 if len(group) > 1 else np.ones(1, bool)
-                    near[0] = True
-                    finer.append(group[near])
-                    parents.append(parent)
-                    group = group[~near]
-            nested.append((finer, np.array(parents)))
-            groups = finer
+            split = [[group] if len(group) == 1 else _cover(x, group, radius) for group in groups]
+            groups = [ball for balls in split for ball in balls]
+            nested.append(([len(balls) for balls in split], [len(ball) for ball in groups]))
             if radius <= finest:
                 break
             radius /= 2
+        nested.append((nested[-1][1], [1] * len(x)))
         order = np.concatenate(groups)
         points, levels = x[order], []
-        for finer, parents in nested:
-            last = np.cumsum([len(g) for g in finer])
-            first = last - [len(g) for g in finer]
-            centre = points[first]  # a ball's first point stays first on every finer level
-            away = np.sqrt(np.maximum(0, 2 - 2 * np.einsum("ij,ij->i", points, np.repeat(centre, last - first, 0))))
-            levels.append({"first": first, "last": last, "radius": np.maximum.reduceat(away, first), "parent": parents})
-        for level, below in zip(levels, levels[1:]):
-            level["child"] = np.searchsorted(below["parent"], np.arange(len(level["first"]) + 1))
+        for children, sizes in nested:
+            last = np.cumsum(sizes)
+            first = last - sizes
+            centre = np.repeat(first, sizes)  # a ball's first point stays first on every finer level
+            away = np.sqrt(np.maximum(0, 2 - 2 * _cosines(points, points, np.arange(len(x)), centre)))
+            away[first] = 0
+            levels.append(Level(*(a.astype(np.int32) for a in (first, last)), np.maximum.reduceat(away, first), np.concatenate(([0], np.cumsum(children))).astype(np.int32)))
         return cls(points, levels), order
 
 
-def _expand(a: np.ndarray, b: np.ndarray, of_a: np.ndarray, of_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of children of node pairs; the children of node i are of_a[i] to of_a[i + 1]."""
-    na, nb = of_a[a + 1] - of_a[a], of_b[b + 1] - of_b[b]
+def _cosines(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Cosines of the pairs (x[a], y[b])."""
+    return np.concatenate([np.einsum("ij,ij->i", x[a[i:i + 8192]], y[b[i:i + 8192]]) for i in range(0, len(a), 8192)] or [np.zeros(0)])
+
+
+def _child_pairs(p: CoverTree, q: CoverTree, depth: int, a: np.ndarray, b: np.ndarray, limit: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of pairs of children of the node pairs (a, b), without most of those that are too far apart."""
+    u, v = p.levels[depth], q.levels[depth]
+    na, nb = (u.child[a + 1] - u.child[a]).astype(np.int64), (v.child[b + 1] - v.child[b]).astype(np.int64)
+    many = na * nb > 1 << 16
+    for i, j in zip(a[many], b[many]):
+        rows, columns = np.arange(u.child[i], u.child[i + 1]), np.arange(v.child[j], v.child[j + 1])
+        columns = columns[np.argsort(v.radius[columns] == 0, kind="stable")]
+        wide = np.count_nonzero(v.radius[columns])
+        y = q.points[v.first[columns]].astype(np.float32).T
+        rounding = 2e-7 * (len(y) + 8)
+        step = max(1, _BATCH // len(columns))
+        for some in (rows[k:k + step] for k in range(0, len(rows), step)):
+            cosine = p.points[u.first[some]].astype(np.float32) @ y
+            reach = (limit + u.radius[some])[:, None]
+            near = np.empty(cosine.shape, bool)
+            np.greater_equal(cosine[:, :wide], (1 - (reach + v.radius[columns[:wide]]) ** 2 / 2 - rounding).astype(np.float32), out=near[:, :wide])
+            np.greater_equal(cosine[:, wide:], (1 - reach ** 2 / 2 - rounding).astype(np.float32), out=near[:, wide:])
+            row, column = np.divmod(np.flatnonzero(near), len(columns))
+            yield some[row], columns[column]
+    a, b, na, nb = a[~many], b[~many], na[~many], nb[~many]
     n = na * nb
-    pair = np.repeat(np.arange(len(a)), n)
-    k = np.arange(len(pair)) - np.repeat(np.cumsum(n) - n, n)
-    return of_a[a][pair] + k // nb[pair], of_b[b][pair] + k % nb[pair]
-
-
-def _distances(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Cosines of the pairs (x[a], y[b]): one matrix product where they are dense."""
-    if len(a) * 8 >= len(x) * len(y):
-        return (x @ y.T)[a, b]
-    return np.concatenate([np.einsum("ij,ij->i", x[a[i:i + 65536]], y[b[i:i + 65536]]) for i in range(0, len(a), 65536)] or [np.zeros(0)])
+    batch = np.cumsum(n) // _BATCH
+    for k in np.split(np.arange(len(a)), np.flatnonzero(np.diff(batch)) + 1):
+        pair = np.repeat(k, n[k])
+        at = ragged(np.zeros(len(k), np.int64), n[k])
+        yield u.child[a[pair]] + at // nb[pair], v.child[b[pair]] + at % nb[pair]
 
 
 def dual_traversal(p: CoverTree, q: CoverTree, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Ranges (first a, last a, first b, last b) of points such that each a links with each b; every link is in one of them."""
+    """Ranges (first a, last a, first b, last b) of points such that each a links with each b; every link is in exactly one of them."""
     limit = np.sqrt(2 - 2 * cosine)
-    a, b = np.divmod(np.arange(len(p.levels[0]["first"]) * len(q.levels[0]["first"])), len(q.levels[0]["first"]))
-    for depth, (u, v) in enumerate(zip(p.levels, q.levels)):
-        away = np.sqrt(np.maximum(0, 2 - 2 * _distances(p.points[u["first"]], q.points[v["first"]], a, b)))
-        reach = u["radius"][a] + v["radius"][b]
-        whole = away + reach <= limit - _SLACK
-        yield u["first"][a[whole]], u["last"][a[whole]], v["first"][b[whole]], v["last"][b[whole]]
-        some = ~whole & (away <= limit + reach + _SLACK)
-        a, b = a[some], b[some]
-        if depth + 1 < len(p.levels):
-            a, b = _expand(a, b, u["child"], v["child"])
-        else:
-            a, b = _expand(a, b, np.append(u["first"], u["last"][-1]), np.append(v["first"], v["last"][-1]))
-    near = np.concatenate([np.einsum("ij,ij->i", p.points[a[i:i + 65536]], q.points[b[i:i + 65536]]) for i in range(0, len(a), 65536)] or [np.zeros(0)]) >= cosine
-    yield a[near], a[near] + 1, b[near], b[near] + 1
+
+    def below(depth: int, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        u, v = p.levels[depth], q.levels[depth]
+        for a, b in _child_pairs(p, q, depth, a, b, limit):
+            cosines = _cosines(p.points, q.points, u.first[a], v.first[b])
+            if depth + 1 == len(p.levels):
+                whole, some = cosines >= cosine, np.zeros(len(a), bool)
+            else:
+                away, reach = np.sqrt(np.maximum(0, 2 - 2 * cosines)), u.radius[a] + v.radius[b]
+                whole = away + reach <= limit - _SLACK
+                some = ~whole & (away <= limit + reach + _SLACK)
+            yield u.first[a[whole]], u.last[a[whole]], v.first[b[whole]], v.last[b[whole]]
+            if some.any():
+                yield from below(depth + 1, a[some], b[some])
+
+    yield from below(0, np.zeros(1, np.int64), np.zeros(1, np.int64))
 
 
 def _spanning(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -135,53 +183,63 @@ def _links(p: dict, q: dict, same: bool, cosine: float) -> tuple[np.ndarray, np.
     return ids[some], found[some].astype(np.int64), ids[label][some]
 
 
-def near_vectors(embeddings: DataFrame, cosine: float = 0.95, block: int = 4096, cells: int = 4) -> DataFrame:
+def _unit(x: np.ndarray) -> np.ndarray:
+    """Rows of ``x`` as unit vectors in double precision."""
+    x = x.astype(np.float64)
+    x /= np.abs(x).max(1, keepdims=True)
+    return x / np.sqrt(np.einsum("ij,ij->i", x, x))[:, None]
+
+
+def _plant(table: pa.Table, cosine: float) -> bytes:
+    """The cover tree of a block with its ids and copies; vectors travel in single precision if that holds them exactly."""
+    x = np.array(table["embedding"].combine_chunks().flatten()).reshape(table.num_rows, -1)
+    tree, order = CoverTree.build(_unit(x), np.sqrt(2 - 2 * cosine) / 2)
+    with np.errstate(over="ignore"):
+        short = x.astype(np.float32)
+    tree.points = (short if (short == x).all() else x)[order]
+    return pickle.dumps({"tree": tree, "ids": np.array(table["id"])[order], "copies": np.array(table["copies"])[order]})
+
+
+def _unpack(packed: pa.Scalar) -> dict:
+    block = pickle.loads(packed.as_buffer())
+    block["tree"].points = _unit(block["tree"].points)
+    return block
+
+
+def near_vectors(embeddings: DataFrame, cosine: float = 0.95, block: int = 32768) -> DataFrame:
     """vec_id, n_links, component_id and kept for every row of ``embeddings`` (vec_id, embedding).
 
     Vectors are linked if their cosine, in double precision, is at least ``cosine``.  NULL and zero vectors and those
     with a NULL or non-finite component link with nothing.  ``component_id`` is the smallest vec_id reachable by links.
     Equal vectors are compared once.  Vectors of different lengths do not link.
-    Blocks hold about ``block`` vectors each; ``cells`` centres, from as large a sample, group vectors that are near.
+    Blocks hold about ``block`` vectors each, and every two blocks of equal length meet in a task: larger blocks are
+    sent less often and need more memory.
     """
     spark = embeddings.sparkSession
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("embedding", lambda v: v != 0)
     valid = rows.where(F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False)))
-    leaders = stored(spark, valid.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
+    leaders = stored(spark, valid.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).withColumn("width", F.size("embedding")), "vectors")
+    blocks = leaders.groupBy("width").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    # One row for each length of vectors, so it is small whatever the number of vectors.
+    dealt = leaders.join(F.broadcast(blocks), "width").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
 
-    sample = [np.array(r[0]) for r in bounded_sample(leaders, "id", cells).select("embedding").collect()]
-    centres = {n: np.stack([v / np.linalg.norm(v) for v in sample if len(v) == n]) for n in {len(v) for v in sample}}
+    def plant(table: pa.Table) -> pa.Table:
+        return table.select(["width", "blocks", "block"]).slice(0, 1).append_column("packed", pa.array([_plant(table, cosine)], pa.binary()))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cell = [int(np.argmax(centres[len(v)] @ np.array(v))) if len(v) in centres else 0 for v in batch["embedding"].to_pylist()]
-            yield batch.append_column("cell", pa.array(cell, pa.int32()))
+    trees = stored(spark, dealt.groupBy("width", "block").applyInArrow(plant, "width int, blocks int, block int, packed binary"), "trees")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    sides = trees.select("width", "block", other.alias("other"), "packed").select("width", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "packed")
 
-    placed = stored(spark, leaders.mapInArrow(place, "embedding array<double>, id long, copies long, cell int").withColumn("width", F.size("embedding")), "cells")
-    parts = placed.groupBy("width", "cell").agg(F.ceil(F.count("*") / block).alias("parts"))
-    name = F.struct("width", "cell", F.pmod(F.xxhash64("id"), F.col("parts")).alias("part"))
-    grouped = placed.join(F.broadcast(parts), ["width", "cell"]).select(F.to_json(name).alias("block"), "width", "id", "copies", "embedding")
+    def walk(table: pa.Table) -> pa.Table:
+        same = table["a"][0] == table["b"][0]
+        if not same and table.num_rows < 2:  # the other block is empty
+            return pa.table({"id": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "tied": pa.array([], pa.int64())})
+        x = _unpack(table["packed"][0])
+        ids, counts, tied = _links(x, x if same else _unpack(table["packed"][1]), same, cosine)
+        return pa.table({"id": ids, "links": counts, "tied": tied})
 
-    def plant(table: pa.Table) -> pa.Table:
-        x = np.array(table["embedding"].combine_chunks().flatten()).reshape(table.num_rows, -1)
-        x /= np.linalg.norm(x, axis=1)[:, None]
-        tree, order = CoverTree.build(x, np.sqrt(2 - 2 * cosine) / 2)
-        packed = pickle.dumps({"tree": tree, "ids": np.array(table["id"])[order], "copies": np.array(table["copies"])[order]})
-        return pa.table({"block": table["block"][:1], "width": table["width"][:1], "packed": pa.array([packed], pa.binary())})
-
-    trees = stored(spark, grouped.groupBy("block").applyInArrow(plant, "block string, width int, packed binary"), "trees")
-    others = trees.select("width", F.col("block").alias("other"))
-    pairs = trees.select("block", "width").join(others, "width").where("block <= other").select("block", "other")
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for x, y, same in zip(batch["x"], batch["y"], batch["same"].to_pylist()):
-                ids, counts, tied = _links(pickle.loads(x.as_buffer()), pickle.loads(y.as_buffer()), same, cosine)
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts), pa.array(tied)], ["id", "links", "tied"])
-
-    both = (pairs.join(trees.select("block", F.col("packed").alias("x")), "block")
-            .join(trees.select(F.col("block").alias("other"), F.col("packed").alias("y")), "other").select("x", "y", (F.col("block") == F.col("other")).alias("same")))
-    found = stored(spark, both.repartition(F.xxhash64("x", "y")).mapInArrow(walk, "id long, links long, tied long"), "links")
+    found = stored(spark, sides.groupBy("width", "a", "b").applyInArrow(walk, "id long, links long, tied long"), "links")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     members = valid.join(leaders, "embedding").select("vec_id", "id")
     components = connected_components(found.select(F.col("id").alias("a"), F.col("tied").alias("b")))

@@ -76,7 +76,7 @@ def test_near_vectors_equal_brute_force(spark):
         least = np.array([least[near].min() for near in linked])
     want = {i: (int(n) - 1, int(c)) for (i, _), n, c in zip(valid, linked.sum(1), least)}
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    got = near_vectors(table, block=64, cells=4).collect()
+    got = near_vectors(table, block=64).collect()
     assert len(got) == len(rows)
     for r in got:
         assert (r["n_links"], r["component_id"]) == want.get(r["vec_id"], (0, r["vec_id"]))
