@@ -15,7 +15,6 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from starmart.llm import text as tx
 
 _MARK = "▁"
 #: Words remembered by a task; beyond it the memory is emptied.
-_REMEMBERED = 250_000
+_REMEMBERED = 100_000
 
 
 class PieceModel:
@@ -62,7 +61,7 @@ class PieceModel:
         return cls([p.piece if p.type == 1 else "" for p in model.pieces], [p.score for p in model.pieces], [ids[f"<0x{b:02X}>"] for b in range(256)])
 
     def __reduce__(self):
-        return _of_worker, (tuple(self.pieces), tuple(self.scores.tolist()), tuple(self.byte_ids))
+        return PieceModel, (self.pieces, self.scores.tolist(), self.byte_ids)  # remembered words stay behind
 
     def _forget(self) -> None:
         self.known: dict[int, int] = {}  # word hash -> row of the table below
@@ -161,12 +160,6 @@ class PieceModel:
         return data[keep], np.concatenate(([0], np.cumsum(np.diff(bounds) - full)))
 
 
-@lru_cache(1)
-def _of_worker(pieces: tuple[str, ...], scores: tuple[float, ...], byte_ids: tuple[int, ...]) -> PieceModel:
-    """One model for all tasks of a Python worker, so words are remembered from task to task."""
-    return PieceModel(pieces, scores, byte_ids)
-
-
 def _with_space(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     full = np.diff(bounds) > 0
     moved = np.concatenate(([0], np.cumsum(full)))

@@ -34,7 +34,7 @@ def text_features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
     Features: square roots of the shares of neighbouring character classes, the share
     of words that repeat the word before, the share of repeated words, mean word length, and whether the text is empty.
     """
-    for first, end, data, bounds in tx.blocks(column, 1 << 20):
+    for first, end, data, bounds in tx.blocks(column, 1 << 18):
         n, size = end - first, np.diff(bounds)
         kind = _CLASS[data]
         row = np.repeat(np.arange(n), size)
@@ -150,10 +150,10 @@ def _co_train(x: list[np.ndarray], y: np.ndarray, rounds: int, sure: float) -> Q
     return QualityModel(*views, prior)
 
 
-def _judge(model: QualityModel, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _judge(model: QualityModel, text: pa.Array, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Score, and the logits of the text and the metadata view."""
     by_text = np.empty(batch.num_rows)
-    for first, end, x in text_features(batch["text"]):
+    for first, end, x in text_features(text):
         by_text[first:end] = model.text.logits(x)
     by_metadata = model.metadata.logits(metadata_features(batch)).astype(np.float64)
     return model.score(by_text, by_metadata), by_text, by_metadata
@@ -166,7 +166,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            p, by_text, by_metadata = _judge(model, batch)
+            p, by_text, by_metadata = _judge(model, batch["text"], batch)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(p), pa.array(sigmoid(by_text)), pa.array(sigmoid(by_metadata)), pa.array(p >= 0.5)],
                                              ["doc_id", "score", "text_score", "metadata_score", "kept"])
 
@@ -178,10 +178,11 @@ def keep_good(documents: DataFrame, model: QualityModel) -> DataFrame:
     """The rows of ``documents`` that the model keeps, with all their columns."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = pa.array(_judge(model, batch)[0] >= 0.5)
+            text = batch["document"].field("text").cast(pa.string())
+            good = pa.array(_judge(model, text, batch)[0] >= 0.5)
             yield pa.RecordBatch.from_arrays([batch["document"].filter(good)], ["document"])
 
-    whole = documents.select(F.struct("*").alias("document"), *_views(documents))
+    whole = documents.select(F.struct("*").alias("document"), *_views(documents)[1:])  # the text is sent once
     return whole.mapInArrow(keep, StructType([whole.schema["document"]])).select("document.*")
 
 
