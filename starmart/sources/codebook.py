@@ -69,16 +69,31 @@ def _comment_free_text(lines: DataFrame) -> DataFrame:
     )
 
 
+def _whole_entries(lines: DataFrame) -> DataFrame:
+    """Lines that end within an entry, joined with the following lines that finish it.
+
+    A line ends within an entry if anything but white space follows its last
+    complete token.  Only such runs of lines are gathered, one statement at most.
+    """
+    rest = F.element_at(F.split("text", _TOKEN, -1), -1)
+    lines = lines.filter(F.col("text").rlike(r"\S")).withColumn("_open", rest.rlike(r"\S"))
+    lines = forward_fill(lines, "line_no", "_open", "_goes_on", include_current=False)
+    lines = lines.withColumn("_start", F.when(~F.coalesce("_goes_on", F.lit(False)), F.col("line_no")))
+    runs = forward_fill(lines, "line_no", "_start", "_first").groupBy("_first").agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_lines"))
+    return runs.select(F.col("_first").alias("line_no"), F.array_join("_lines.text", "\n").alias("text"))
+
+
 def load_codebook(label_text: DataFrame) -> DataFrame:
     """Parse label-file lines ``(line_no, line)`` into ``(format, code, label)``.
 
     One row per entry inside a block.  ``format`` is the block name as written
     (it may start with ``$``); ``code`` is the code without quotes; ``label``
     is trimmed of spaces at both ends.  Doubled quotes stand for one quote.
-    Entries outside blocks are ignored.  A code repeated within one format
+    Entries may go on over lines and around comments; those outside blocks are ignored.  A code repeated within one format
     fails the query.
     """
-    text = _comment_free_text(label_text)
+    text = _whole_entries(_comment_free_text(label_text))
     tokens = text.select(
         "line_no",
         F.posexplode(F.regexp_extract_all(F.col("text"), F.lit(_TOKEN), F.lit(0))).alias("pos", "tok"),

@@ -85,6 +85,13 @@ def test_hard_cases(spark):
     ])
 
 
+def test_entries_interrupted_by_comments_and_line_breaks(spark):
+    # Made-up label text.
+    lines = ["value $x", " 'A' = /* note", " more */ 'alpha'", " 'B'", "", "  =", " 'beta' 'C'", " = 'gamma' ;", " 'D' =", " 'outside'"]
+    df = spark.createDataFrame(list(enumerate(lines, 1)), "line_no bigint, line string")
+    assert sorted(tuple(r) for r in load_codebook(df).collect()) == [("$x", "A", "alpha"), ("$x", "B", "beta"), ("$x", "C", "gamma")]
+
+
 def test_repeated_code_fails(spark):
     lines = ["value x", " 1 = 'a'", " 1 = 'b' ;"]
     df = spark.createDataFrame(list(enumerate(lines, 1)), "line_no bigint, line string")
