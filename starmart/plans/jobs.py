@@ -9,6 +9,8 @@ tables do so in a fresh folder under the session's shared work folder
 
 from __future__ import annotations
 
+from collections import ChainMap
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +80,12 @@ class Inputs:
     def star(self) -> dict[str, DataFrame]:
         return star_plans.build_star(self.staged_arrivals, self.staged_cities, self.staged_airports)
 
+    def star_on(self, day: str) -> Mapping[str, DataFrame]:
+        """The star with the facts filed on ``day`` (yyyy-mm-dd) only; the raw scan skips the others."""
+        filed = self.arrival_records.filter(F.col("dtadfile") == F.lit(day.replace("-", "")))
+        fact = star_plans.fact_immigration(staging.stage_arrivals(filed, self.code_labels))
+        return ChainMap({"immigration": fact}, self.star)
+
     @cached_property
     def latest_records(self) -> DataFrame:
         return records.latest_records(self.arrival_records)
@@ -231,19 +239,19 @@ def run_sql_over_star(spark: SparkSession, root: str, query: str = AIRPORT_VISIT
 
 # Queries over the star -------------------------------------------------------
 
-def origins_by_mode_reason(spark: SparkSession, root: str) -> DataFrame:
-    """Arrivals and mean age by origin country, mode and reason on 2016-04-30."""
-    return queries.origins_by_mode_reason(Inputs(spark, root).star)
+def origins_by_mode_reason(spark: SparkSession, root: str, day: str = "2016-04-30") -> DataFrame:
+    """Arrivals and mean age by origin country, mode and reason on one day."""
+    return queries.origins_by_mode_reason(Inputs(spark, root).star_on(day), day)
 
 
-def destinations_by_origin(spark: SparkSession, root: str) -> DataFrame:
-    """Sea arrivals by destination city, state and origin country on 2016-04-30."""
-    return queries.destinations_by_origin(Inputs(spark, root).star)
+def destinations_by_origin(spark: SparkSession, root: str, day: str = "2016-04-30") -> DataFrame:
+    """Sea arrivals by destination city, state and origin country on one day."""
+    return queries.destinations_by_origin(Inputs(spark, root).star_on(day), day)
 
 
-def top_origin_countries(spark: SparkSession, root: str) -> DataFrame:
-    """Arrivals per origin country on 2016-04-15, ranked."""
-    return queries.top_origin_countries(Inputs(spark, root).star)
+def top_origin_countries(spark: SparkSession, root: str, day: str = "2016-04-15") -> DataFrame:
+    """Arrivals per origin country on one day, ranked."""
+    return queries.top_origin_countries(Inputs(spark, root).star_on(day), day)
 
 
 def daily_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -392,9 +400,9 @@ def check_unique_flight(spark: SparkSession, root: str) -> DataFrame:
     return checks.check_unique_flight(Inputs(spark, root).star)
 
 
-def check_country_in_top_origins(spark: SparkSession, root: str) -> DataFrame:
-    """Quality check: the United Kingdom ranks among the top ten origins on 2016-04-20."""
-    return checks.check_country_in_top_origins(Inputs(spark, root).star)
+def check_country_in_top_origins(spark: SparkSession, root: str, day: str = "2016-04-20") -> DataFrame:
+    """Quality check: the United Kingdom ranks among the top ten origins on one day."""
+    return checks.check_country_in_top_origins(Inputs(spark, root).star_on(day), day)
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:

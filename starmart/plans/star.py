@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.expressions import nullify_non_positive, null_safe_key, surrogate_key
@@ -177,23 +177,27 @@ def denormalized_arrivals(star: Mapping[str, DataFrame]) -> DataFrame:
 
     A key matching k dimension rows repeats the fact row k times; NULL keys
     never match and give NULL dimension columns.  Destinations and airports
-    are bounded by the port code list and are broadcast behind the size
-    check, so the hottest port never concentrates in one join task.  Persons
+    are bounded by the port code list, so Spark broadcasts them.  Persons
     and flights grow with the data; adaptive execution broadcasts them when
     they prove small at run time and otherwise splits skewed partitions of
     the sort-merge join.
     """
     fact = star["immigration"]
-    person = star["person"].select("person_id", "birth_year", "gender", "country")
+
+    def spread(key: str) -> Column:
+        """The key; for NULL a value that no dimension holds, so that rows without a key do not meet in one task."""
+        return F.coalesce(fact[key], F.concat(F.lit("-"), fact["immigration_id"].cast("string")))
+
+    person = star["person"].select(F.col("person_id").alias("_person_id"), "birth_year", "gender", "country")
     destination = (star["destination"].select(
         F.col("destination_id").alias("_destination_id"), "city", "state", "median_age", "total_population"))
     flight = star["flight"].select(F.col("flight_id").alias("_flight_id"), "airline", "flightnumber")
     airport = (star["airport"].select(
         F.col("airport_id").alias("_airport_id"), F.col("name").alias("airport_name"), "latitude", "longitude"))
     wide = (fact
-            .join(person, "person_id", "left")
+            .join(person, spread("person_id") == F.col("_person_id"), "left")
             .join(destination, fact["destination_id"] == F.col("_destination_id"), "left")
-            .join(flight, fact["flight_id"] == F.col("_flight_id"), "left")
+            .join(flight, spread("flight_id") == F.col("_flight_id"), "left")
             .join(airport, fact["airport_id"] == F.col("_airport_id"), "left"))
     return wide.select(
         "immigration_id", "arrival_date", "mode", "reason", "age", "birth_year", "gender", "country",

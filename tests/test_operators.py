@@ -71,6 +71,11 @@ def test_staging_plan_is_native_and_broadcasts_code_lists(spark):
     assert "landed_at" not in scan and "visapost" not in scan
 
 
+def test_day_filter_reaches_the_raw_scan(spark):
+    plan = jobs.destinations_by_origin(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(dtadfile,20160430)" in plan
+
+
 def test_select_cast_and_filter_helpers(spark):
     # Made-up rows with a column spelled in upper case, as some raw exports do.
     df = spark.createDataFrame([(25.9, "a", "x"), (-3.6, "b", None)], "I94BIR double, k string, s string")
