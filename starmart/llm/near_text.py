@@ -23,8 +23,10 @@ from starmart.llm import text as tx
 from starmart.llm.components import connected_components, stored
 
 BANDS, BAND_ROWS = 24, 5
-#: Buckets up to this size compare all their pairs; larger ones compare every member with the most central one.
+#: Buckets up to this size compare all their pairs at once; larger ones compare every member with the most central one first.
 SMALL_BUCKET = 8
+#: So many further centres a large bucket gets in the first round after that, and how their number grows with each round.
+MORE_CENTRES, GROWTH = 16, 4
 #: Size of the filter for documents that are in any pair.
 FILTER_BITS = 1 << 23
 
@@ -103,12 +105,17 @@ def signatures(documents: DataFrame, width: int = 5, bands: int = BANDS, band_ro
     return rows.mapInArrow(sign, "doc_id long, digest binary, bands array<bigint>")
 
 
-def _candidates(leaders: DataFrame) -> DataFrame:
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _candidates(leaders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) that share a band: all of them in small buckets, in larger ones those with the most central member.
 
     A document is central if the buckets it lies in are large.  What copies have
     in common with each other they have from their original, so it is the
     original that meets most of them, and the same one is chosen in every band.
+    Also returns the members (bucket, doc_id, centre) of the larger buckets.
     """
     spark = leaders.sparkSession
     member = leaders.select("doc_id", F.explode("bands").alias("bucket"))
@@ -117,10 +124,11 @@ def _candidates(leaders: DataFrame) -> DataFrame:
     central = member.groupBy("doc_id").agg(F.sum("size").alias("weight"))
     large = member.where(F.col("size") > SMALL_BUCKET)
     centre = large.join(central, "doc_id").groupBy("bucket").agg(F.max(F.struct("weight", -F.col("doc_id"), "doc_id"))["doc_id"].alias("centre"))
-    star = large.join(centre, "bucket").select(F.col("centre").alias("a"), F.col("doc_id").alias("b"))
+    large = stored(spark, large.join(centre, "bucket").select("bucket", "doc_id", "centre"), "buckets")
+    star = large.select(F.col("centre").alias("a"), F.col("doc_id").alias("b"))
     small = member.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
     pairs = small.select("ids", F.posexplode("ids").alias("at", "a")).select("a", F.explode(F.slice("ids", F.col("at") + 2, SMALL_BUCKET)).alias("b"))
-    return star.union(pairs).where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return _ordered(star.union(pairs)), large
 
 
 def _bit(key: str) -> Column:
@@ -136,8 +144,8 @@ def _marked(ids: DataFrame) -> np.ndarray:
     return marks
 
 
-def _similar(documents: DataFrame, pairs: DataFrame, similarity: float, width: int) -> DataFrame:
-    """The pairs whose weighted Jaccard similarity, counted exactly, is at least ``similarity``."""
+def _unit_sets(documents: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """doc_id and the sorted hashes of all units of weight, for the documents in ``pairs``."""
     spark = documents.sparkSession
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     maybe = spark.sparkContext.broadcast(_marked(ids))
@@ -152,26 +160,108 @@ def _similar(documents: DataFrame, pairs: DataFrame, similarity: float, width: i
                 own = pa.array([np.sort(short[a:b]).tobytes() for a, b in zip(at, at[1:])], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][first:end], own], ["doc_id", "units"])
 
+    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text", _bit("doc_id").alias("bit"))
+    units = texts.mapInArrow(sets, "doc_id long, units binary").join(ids, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("units").alias("units"))
+    return stored(spark, units, "shingles")
+
+
+def _linkable(ids: DataFrame, units: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``ids`` that can be similar to another one, with the numbers of their units and of those that another one has too.
+
+    Units are counted in FILTER_BITS cells, whatever their number.  Units that share a cell count as
+    common, so no document that has a similar one is left out.
+    """
+    spark = units.sparkSession
+    own = stored(spark, units.join(ids.distinct(), "doc_id", "left_semi"), "shingles")
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.unique(np.frombuffer(x.as_buffer(), np.uint32) % np.uint32(FILTER_BITS)) for x in batch["units"]]
+            cell, n = np.unique(np.concatenate(sets), return_counts=True) if sets else [np.zeros(0, np.int64)] * 2
+            yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int64)), pa.array(n.astype(np.int64))], ["cell", "n"])
+
+    common = own.select("units").mapInArrow(cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1")
+    found = common.groupBy(F.shiftright("cell", 3).alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, cast(cell % 8 AS int))")).alias("bits")).toArrow()
+    marks = np.zeros(FILTER_BITS // 8, np.uint8)
+    marks[np.asarray(found["byte"])] = np.asarray(found["bits"])
+    shared = spark.sparkContext.broadcast(marks)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size, common = [], []
+            for x in batch["units"]:
+                cell = np.frombuffer(x.as_buffer(), np.uint32) % np.uint32(FILTER_BITS)
+                size.append(len(cell))
+                common.append(np.count_nonzero(shared.value[cell >> 3] >> (cell & 7).astype(np.uint8) & 1))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(size, pa.int64()), pa.array(common, pa.int64())], ["doc_id", "units", "common"])
+
+    return own.mapInArrow(keep, "doc_id long, units long, common long").where(F.col("common") >= similarity * F.col("units"))
+
+
+def _compared(pairs: DataFrame, units: DataFrame) -> DataFrame:
+    """``pairs`` with their weighted Jaccard similarity, counted exactly."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            close = []
+            alike = []
             for x, y in zip(batch["x"], batch["y"]):
-                x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
-                if min(len(x), len(y)) < similarity * max(len(x), len(y)):
-                    close.append(False)
-                    continue
-                both = np.concatenate((x, y))
+                both = np.concatenate((np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)))
                 both.sort(kind="stable")
                 common = np.count_nonzero(both[1:] == both[:-1])
-                close.append(common >= similarity * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
+                alike.append(common / max(1, len(both) - common))
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(alike, pa.float64())], ["a", "b", "alike"])
 
-    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text", _bit("doc_id").alias("bit"))
-    units = texts.mapInArrow(sets, "doc_id long, units binary").join(ids, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("units").alias("units"))
-    units = stored(spark, units, "shingles")
     joined = (pairs.join(units.select(F.col("doc_id").alias("a"), F.col("units").alias("x")), "a")
               .join(units.select(F.col("doc_id").alias("b"), F.col("units").alias("y")), "b"))
-    return joined.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    return stored(units.sparkSession, joined.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long, alike double"), "similarities")
+
+
+def _links(documents: DataFrame, leaders: DataFrame, similarity: float, width: int) -> DataFrame:
+    """Pairs (a, b) of at least ``similarity`` that connect whatever all such pairs with a common band connect.
+
+    After the comparison with its most central member, a large bucket can still
+    hold several components.  Then more members become centres and are compared
+    with those of the other components, until all that have not been a centre
+    are in one component.  One minus the similarity is a metric, so two members
+    whose distances from the first centre differ too much need no comparison.
+    Nor do two that consist too much of what no other member has.
+    """
+    spark = documents.sparkSession
+    pairs, large = _candidates(leaders)
+    pairs = stored(spark, pairs, "candidates")
+    units = _unit_sets(documents, pairs, width)
+    compared = _compared(pairs, units)
+    links = compared.where(F.col("alike") >= similarity).select("a", "b")
+    both = compared.select(F.col("a").alias("centre"), F.col("b").alias("doc_id"), "alike").union(compared.select(F.col("b"), F.col("a"), "alike"))
+    waiting = large.where("doc_id != centre").join(both, ["centre", "doc_id"]).select("bucket", "doc_id", (1 - F.col("alike")).alias("far"))
+    waiting = stored(spark, waiting, "buckets")
+    centres = MORE_CENTRES
+    while True:
+        groups = connected_components(links)
+        placed = waiting.join(groups, waiting["doc_id"] == groups["id"], "left").select("bucket", "doc_id", "far", F.coalesce("component", "doc_id").alias("component"))
+        placed = stored(spark, placed, "buckets")
+        mixed = (placed.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
+                 .agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("main")).where("main.n < size")
+                 .select("bucket", "size", F.col("main.component").alias("main"), (F.col("size") - F.col("main.n") <= centres).alias("last")))
+        # The draw depends on the document only, so buckets with the same members choose the same centres.
+        drawn = F.pmod(F.xxhash64("doc_id", F.lit(centres)), F.lit(1 << 30)) * F.col("size") < F.lit(centres << 30)
+        placed = stored(spark, placed.join(mixed, "bucket").withColumn("chosen", F.when(F.col("last"), F.col("component") != F.col("main")).otherwise(drawn)), "buckets")
+        if placed.isEmpty():
+            return links
+        if centres == MORE_CENTRES:
+            able = stored(spark, _linkable(placed.select("doc_id"), units, similarity), "linkable")
+        placed = placed.join(able, "doc_id")
+        centre = placed.where("chosen").select("bucket", F.col("doc_id").alias("a"), F.col("far").alias("far_a"), F.col("component").alias("component_a"),
+                                                F.col("units").alias("units_a"), F.col("common").alias("common_a"))
+        most = F.least("common", "common_a")  # units that both can have
+        near = (F.abs(F.col("far") - F.col("far_a")) <= 1 - similarity + 1e-9) & (most >= similarity * (F.col("units") + F.col("units_a") - most) - 1e-6)
+        more = placed.join(centre, "bucket").where((F.col("component") != F.col("component_a")) & near).select("a", F.col("doc_id").alias("b"))
+        compared = _compared(stored(spark, _ordered(more), "candidates"), units)
+        # A component's members stay linked through its smallest one.
+        links = groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(compared.where(F.col("alike") >= similarity).select("a", "b"))
+        waiting = placed.where("not last and not chosen").select("bucket", "doc_id", "far")
+        if waiting.isEmpty():
+            return links
+        centres *= GROWTH
 
 
 def near_duplicates(documents: DataFrame, similarity: float = 0.8, width: int = 5) -> DataFrame:
@@ -186,8 +276,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, width: int =
     signed = stored(spark, signatures(documents, width), "signatures")
     copies = signed.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("leader"))
     leaders = signed.join(copies, "digest").where("doc_id = leader").dropDuplicates(["doc_id"]).select("doc_id", "bands")
-    pairs = stored(spark, _candidates(leaders), "candidates")
-    links = _similar(documents, pairs, similarity, width)
+    links = _links(documents, leaders, similarity, width)
     same_id = signed.join(copies, "digest").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).where("a != b")
     groups = connected_components(links.union(same_id))
     return (signed.select("doc_id").join(groups, signed["doc_id"] == groups["id"], "left")

@@ -55,6 +55,28 @@ def test_near_duplicates_of_small_and_odd_texts(spark):
     assert near_text.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_many_edited_copies_without_their_original(spark):
+    original, draw = words(11, 600), random.Random(12)
+    copies = []
+    for i in range(300):
+        copy = list(original)
+        for at in draw.sample(range(600), 7):
+            copy[at] = f"edit{i}"
+        copies.append(" ".join(copy))
+    table = spark.createDataFrame([(i, t, "en") for i, t in enumerate(copies)], DOCUMENTS)
+    bands = {r["doc_id"]: set(r["bands"]) for r in near_text.signatures(table).collect()}
+    (_, _, data, bounds), = text.blocks(pa.array(copies), 1 << 24)
+    units, rows = near_text.weighted_units(data, bounds)
+    sets = [set(units[a:b].tolist()) for a, b in zip(rows, rows[1:])]
+    group = list(range(len(copies)))
+    for a in range(len(copies)):
+        for b in range(a):
+            if group[a] != group[b] and bands[a] & bands[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert {r["doc_id"]: r["group_id"] for r in near_text.near_duplicates(table).collect()} == dict(enumerate(group))
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = list(range(100, 160))
     random.Random(5).shuffle(path)
