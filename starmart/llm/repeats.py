@@ -27,18 +27,27 @@ from starmart.llm import text as tx
 from starmart.llm.components import stored
 
 _ANCHOR = 20
+_PLACE_BITS = 23
 
 
 def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First window, number of windows, anchor hash and the anchor's place in the first window, of each run of windows with one anchor.
 
-    A run has at most ``length - 19`` windows.
+    A run has at most ``length - 19`` windows.  Texts with more bytes than a place has values are read in pieces
+    that overlap by ``length - 1`` bytes, so each window is in one piece.
     """
     none = np.zeros(0, np.int64)
     if len(data) < length:
         return none, none, none.astype(np.uint64), none
+    piece = 1 << _PLACE_BITS
+    if len(data) > piece:
+        parts = []
+        for begin in range(0, len(data) - length + 1, piece - length + 1):
+            first, *rest = anchored_runs(data[begin:begin + piece], np.clip(bounds - begin, 0, min(piece, len(data) - begin)), length)
+            parts.append((first + begin, *rest))
+        return tuple(np.concatenate(x) for x in zip(*parts))
     at = np.arange(len(data) - _ANCHOR + 1)
-    place = np.uint64((1 << 23) - 1)
+    place = np.uint64(piece - 1)
     hashes = tx.span_hashes(data, at, at + _ANCHOR) & ~place | at.astype(np.uint64)  # equal anchors: the first one counts
     least, width, wanted = hashes, 1, length - _ANCHOR + 1
     while width * 2 <= wanted:
@@ -52,7 +61,7 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np
     new = np.concatenate(([True], (chosen[1:] != chosen[:-1]) | (starts[1:] != starts[:-1] + 1))) if len(starts) else np.zeros(0, bool)
     first = np.flatnonzero(new)
     inside = (chosen[first] & place).astype(np.int64) - starts[first]
-    return starts[first], np.diff(np.append(first, len(starts))), tx.mix(chosen[first] >> np.uint64(23)), inside
+    return starts[first], np.diff(np.append(first, len(starts))), tx.mix(chosen[first] >> np.uint64(_PLACE_BITS)), inside
 
 
 def sorted_suffixes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

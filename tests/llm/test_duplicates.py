@@ -127,3 +127,12 @@ def test_repeated_passages_equal_brute_force(spark):
         want.append((-1 if i is None else i, len(b), sum(gone), len(bytes(gone).replace(b"\0", b" ").split()), hashlib.sha256(kept).hexdigest()))
     got = repeated_passages(spark.createDataFrame([(i, t, "en") for i, t in rows], DOCUMENTS)).drop("kept_text").collect()
     assert sorted((-1 if r[0] is None else r[0], *r[1:]) for r in got) == sorted(want)
+
+
+def test_repeated_passages_far_inside_a_long_text(spark):
+    draw = random.Random(13)
+    shared, filler = draw.randbytes(2500).hex(), draw.randbytes(5 << 20).hex()
+    cut = (1 << 23) - 2000
+    rows = [(1, shared, "en"), (2, filler[:cut] + shared + filler[cut:] + shared, "en")]
+    got = {r["doc_id"]: (r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in repeated_passages(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert got[1][:2] == (0, 0) and got[2] == (10_000, 2, hashlib.sha256(filler.encode()).hexdigest())
