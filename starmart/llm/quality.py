@@ -102,12 +102,17 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 4000, rou
     """Learn from ``labels`` (doc_id, quality: 1 good, 0 poor) and ``documents``.
 
     At most ``sample`` labelled and ``sample`` unlabelled documents are read for the fit, whatever the size of the
-    tables.  A fourth of the labelled ones only calibrates.  In each round a view passes on the documents that it
+    tables.  Good and poor ones are drawn separately, so the rare kind is in the sample, and scores are corrected to
+    the kinds' shares among all labels.  A fourth of the labelled ones only calibrates.  In each round a view passes on the documents that it
     gives a probability of at least ``sure``.  A document labelled twice counts as poor if any label says so.
     With labels of one kind only, every document gets that kind's prior.
     """
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-    labelled = bounded_sample(known, "doc_id", sample)
+    counts = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
+    poor, good = counts.get(0, 0), counts.get(1, 0)
+    # Each kind has half of the sample, and what the other one leaves free.
+    labelled = bounded_sample(known.where("quality = 0"), "doc_id", max(sample // 2, sample - good)).unionByName(
+        bounded_sample(known.where("quality = 1"), "doc_id", max(sample // 2, sample - poor)))
     pool = bounded_sample(documents.select("doc_id").where("doc_id is not null").join(known, "doc_id", "left_anti"), "doc_id", sample)
     chosen = F.broadcast(labelled.unionByName(pool.withColumn("quality", F.lit(-1))))  # 2 * sample rows at most
 
@@ -122,17 +127,18 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 4000, rou
     y = np.array(table["quality"].to_pylist(), np.int64)
     x = [np.frombuffer(b"".join(table[c].to_pylist()), np.float16).reshape(len(y), -1).astype(np.float32) if len(y) else np.zeros((0, n), np.float32)
          for c, n in (("content", TEXT_FEATURES), ("metadata", METADATA_FEATURES))]
-    return _co_train(x, y, rounds, sure)
+    return _co_train(x, y, rounds, sure, float(logit((good + 0.5) / (good + poor + 1))))
 
 
-def _co_train(x: list[np.ndarray], y: np.ndarray, rounds: int, sure: float) -> QualityModel:
-    """``x``: a matrix for each view; ``y``: 1, 0, or -1 for unlabelled."""
-    given = np.flatnonzero(y >= 0)
-    prior = float(logit((y[given].sum() + 0.5) / (len(given) + 1)))
-    if len(np.unique(y[given])) < 2 or min(np.bincount(y[given])) < 8:
+def _co_train(x: list[np.ndarray], y: np.ndarray, rounds: int, sure: float, prior: float) -> QualityModel:
+    """``x``: a matrix for each view; ``y``: 1, 0, or -1 for unlabelled; ``prior``: log-odds of a good document among all labels."""
+    kinds = [np.flatnonzero(y == k) for k in (0, 1)]
+    if not all(map(len, kinds)):
         return QualityModel(*[View(np.zeros(v.shape[1] + 1), 0.0, prior) for v in x], prior)
-    check = given[::4]
-    targets = [np.where(np.isin(np.arange(len(y)), check), -1, y) for _ in x]
+    drawn = float(logit((len(kinds[1]) + 0.5) / (len(kinds[0]) + len(kinds[1]) + 1)))
+    aside = np.concatenate([rows[1::4] for rows in kinds])
+    check = np.concatenate([rows[1::4] if len(rows) > 1 else rows for rows in kinds])  # a single example teaches and calibrates
+    targets = [np.where(np.isin(np.arange(len(y)), aside), -1, y) for _ in x]
     weights: list[np.ndarray | None] = [None] * len(x)
     views: list[View] = []
     for turn in range(rounds):
@@ -142,7 +148,7 @@ def _co_train(x: list[np.ndarray], y: np.ndarray, rounds: int, sure: float) -> Q
             weights[k] = fit_logistic(own[rows], targets[k][rows], weights[k], 300 if turn == 0 else 100)
             z = own[check] @ weights[k][:-1].astype(np.float32) + weights[k][-1]
             scale, shift = fit_logistic(z[:, None], y[check], np.array([1.0, 0.0]), penalty=1e-3)
-            views.append(View(weights[k], max(0.0, float(scale)), float(shift)))
+            views.append(View(weights[k], max(0.0, float(scale)), float(shift) + prior - drawn))
         for k, own in enumerate(x):
             p = sigmoid(views[k].logits(own))
             new = np.flatnonzero((y < 0) & ((p >= sure) | (p <= 1 - sure)))

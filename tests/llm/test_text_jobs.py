@@ -100,6 +100,17 @@ def test_learned_scores_on_held_out_rows(spark):
     assert keep_good(docs, model).schema == docs.schema
 
 
+def test_few_poor_labels_among_many_good_ones_still_teach(spark):
+    # All texts are made up for this test.
+    draw = random.Random(9)
+    good = [" ".join(draw.choice(["river", "stone", "walks", "under", "the", "bright", "morning"]) for _ in range(40)) for _ in range(1200)]
+    poor = ["$$$ 111 !!! " * draw.randrange(10, 20) for _ in range(12)]
+    docs = documents(spark, good + poor)
+    labels = spark.createDataFrame([(i, int(i < 1200)) for i in range(1206)], "doc_id long, quality int")
+    kept = {r["doc_id"] for r in score_quality(docs, fit_quality(docs, labels, sample=200)).where("kept").select("doc_id").collect()}
+    assert kept == set(range(1200))
+
+
 def test_scorers_accept_empty_and_unlabelled_tables(spark):
     docs = documents(spark, ["some text", None, ""])
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
