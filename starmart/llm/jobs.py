@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm import decontamination, language_model, near_text, quality, repeats, surrogates, toxicity, url_rules, vectors
 from starmart.llm.learning import remainder
+from starmart.llm.packing import pack_documents, read_tokenizer
 from starmart.llm.pieces import PieceModel, encode_documents
 
 #: Which sites' pages may be used; the longest rule decides.
@@ -75,3 +76,8 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document; a fifth of them is held out of the training."""
     return toxicity.toxicity_scores(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document's tokens go in sequences of 1,024."""
+    return pack_documents(_table(spark, root, "documents"), read_tokenizer(), with_ids=False)
