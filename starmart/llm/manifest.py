@@ -135,8 +135,8 @@ def dataset_proofs(documents: DataFrame, presented: Column | None = None, with_p
     five in a leaf are ignored.  An empty table gives no rows.
     """
     spark = documents.sparkSession
-    leaves = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), leaf_digest().alias("leaf"),
-                              (leaf_digest() if presented is None else presented).alias("presented"))
+    leaves = stored(spark, documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), leaf_digest().alias("leaf"),
+                              (leaf_digest() if presented is None else presented).alias("presented")), "digests")  # texts are read once
     leaves = stored(spark, _numbered_leaves(leaves), "numbered-leaves")
     sizes = leaves.groupBy("tree").agg(F.max("n").alias("n"))
     largest, sources = sizes.agg(F.coalesce(F.max("n"), F.lit(0)), F.count("*")).first()
