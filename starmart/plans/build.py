@@ -1,169 +1,163 @@
-"""Nightly full rebuild and daily incremental loads of the stored star.
+"""The stored star: nightly rebuild, daily loads, corrections, new code lists and compaction.
 
-Layout under a star root folder::
+A star is a :class:`~starmart.sources.store.TableStore`: every run writes new
+folders and publishes them together at its end, so readers always see one
+whole star, and a run that was stopped can simply run again.
 
-    staged_arrivals/  staged_cities/  staged_airports/
-    person/  destination/  flight/  airport/
-    immigration/            (full rebuild: partitioned by arrival_date)
-    immigration/landing_day=YYYY-MM-DD/   (incremental loads)
-
-Staged arrivals are written once and read back, so the five star builders
-start from files instead of recomputing the cleaning five times.
+The stored fact table also holds what its keys are made of, the raw port and
+country codes, and when each record landed.  Dimensions and later changes come
+from these columns, so no run reads raw records twice.  Readers of the star
+don't see them, and Parquet doesn't read them for a query.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from starmart.functions.expressions import to_int
 from starmart.operators.quality import raise_on_failure
+from starmart.operators.relational import latest_per_key
 from starmart.plans import checks, queries
 from starmart.plans.staging import decoding_lookups, stage_airports, stage_arrivals, stage_cities
-from starmart.plans.star import (
-    DIM_NATURAL_KEYS,
-    build_star,
-    dim_airport,
-    dim_destination,
-    dim_flight,
-    dim_person,
-    fact_immigration,
+from starmart.plans.star import DIM_NATURAL_KEYS, dim_airport, dim_destination, dim_flight, dim_person, fact_immigration
+from starmart.sources.files import new_run_dir, register_views, run_concurrently, write_and_reload
+from starmart.sources.schemas import (
+    CODE_LABELS,
+    DIM_AIRPORT,
+    DIM_DESTINATION,
+    DIM_FLIGHT,
+    DIM_PERSON,
+    FACT_IMMIGRATION,
+    STAGED_AIRPORTS,
+    STAGED_ARRIVALS,
+    STAGED_CITIES,
 )
-from starmart.sources.files import register_views, run_concurrently, sink_parquet_overwrite, write_and_reload
-from starmart.sources.schemas import DIM_AIRPORT, DIM_DESTINATION, DIM_FLIGHT, DIM_PERSON
+from starmart.sources.store import EVERY_DAY, Edition, Part, TableStore
 
 STAGED_TABLES = ("staged_arrivals", "staged_cities", "staged_airports")
-BUILD_ORDER = ("person", "destination", "flight", "airport", "immigration")
+DIMENSIONS = ("person", "destination", "flight", "airport")
+STAR = ("immigration", *DIMENSIONS)
 
+#: Parts of a dimension that loads add before they merge them, so that the next load opens few files.
+_DIMENSION_PARTS = 24
 
-def _fact_layout(fact: DataFrame) -> DataFrame:
-    """Cluster fact rows by ``arrival_date`` before a partitioned write.
+#: What readers see of each table.
+STAR_SCHEMAS = {"immigration": FACT_IMMIGRATION, "person": DIM_PERSON, "destination": DIM_DESTINATION, "flight": DIM_FLIGHT, "airport": DIM_AIRPORT}
 
-    A rebalance lets adaptive execution cut each day into tasks of the
-    advisory size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``), so
-    every day is written as files of that size, one day per file, however
-    large the day is, instead of one small file per input task and day.
-    """
-    return fact.hint("rebalance", "arrival_date")
-
-
-def build_star_tables(spark: SparkSession, raw_arrivals: DataFrame, code_labels: DataFrame,
-                      raw_cities: DataFrame, raw_airports: DataFrame, out_root: str,
-                      check: bool = True) -> DataFrame:
-    """Full rebuild: write three staged and five star tables, overwriting
-    earlier runs, expose the star to SQL by name, run the quality report
-    (raising when a check fails) and return the row count of every table."""
-    out = out_root.rstrip("/")
-    staged_tables = run_concurrently({
-        "staged_arrivals": lambda: write_and_reload(stage_arrivals(raw_arrivals, code_labels),
-                                                   f"{out}/staged_arrivals"),
-        "staged_cities": lambda: write_and_reload(stage_cities(raw_cities), f"{out}/staged_cities"),
-        "staged_airports": lambda: write_and_reload(stage_airports(raw_airports), f"{out}/staged_airports"),
-    })
-    staged = staged_tables["staged_arrivals"]
-    cities = staged_tables["staged_cities"]
-    airports = staged_tables["staged_airports"]
-    star = build_star(staged, cities, airports)
-
-    def writer(name: str):
-        if name == "immigration":
-            return lambda: write_and_reload(_fact_layout(star[name]), f"{out}/{name}", partition_by=["arrival_date"])
-        return lambda: write_and_reload(star[name], f"{out}/{name}")
-
-    stored = run_concurrently({name: writer(name) for name in BUILD_ORDER})
-    register_views(spark, stored)
-    if check:
-        raise_on_failure(checks.star_quality_report(stored))
-    tables = {"staged_arrivals": staged, "staged_cities": cities, "staged_airports": airports, **stored}
-    return queries.table_sizes(tables, STAGED_TABLES + ("immigration", "person", "destination", "flight", "airport"))
+# Staged columns that the stored fact keeps: parts of its keys, raw codes, and the time of landing.
+_KEY_PARTS = ("destination_city", "destination_state", "person_birth", "person_gender", "person_country", "airline", "flightnumber")
+_CODES = ("i94port", "i94res", "landed_at")
+_STORED = T.StructType([
+    *FACT_IMMIGRATION, *[f for f in STAGED_ARRIVALS if f.name in _KEY_PARTS], T.StructField("i94port", T.StringType()),
+    T.StructField("i94res", T.DoubleType()), T.StructField("landed_at", T.TimestampNTZType()), T.StructField("landing_day", T.DateType())])
+
+_SCHEMAS = STAR_SCHEMAS | {
+    "immigration": _STORED, "airport": T.StructType([*DIM_AIRPORT, T.StructField("city", T.StringType()), T.StructField("state", T.StringType())]),
+    "staged_arrivals": STAGED_ARRIVALS, "staged_cities": STAGED_CITIES, "staged_airports": STAGED_AIRPORTS, "code_labels": CODE_LABELS}
+
+
+def star_store(spark: SparkSession, root: str) -> TableStore:
+    """The store of a star under ``root``."""
+    return TableStore(spark, root, _SCHEMAS)
+
+
+def star_tables(store: TableStore, edition: Edition) -> dict[str, DataFrame]:
+    """The five tables of an edition, as readers see them."""
+    return {name: store.read(name, edition.get(name, ())).select(*STAR_SCHEMAS[name].names) for name in STAR}
 
 
 def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The stored star tables under ``root``, exposed to SQL by name."""
-    root = root.rstrip("/")
-    star = {name: spark.read.parquet(f"{root}/{name}") for name in BUILD_ORDER}
+    """The star last published under ``root``, exposed to SQL by name."""
+    store = star_store(spark, root)
+    number, edition = store.latest()
+    if not number:
+        raise FileNotFoundError(f"no star has been published under {root}")
+    star = star_tables(store, edition)
     register_views(spark, star)
     return star
 
 
-# Incremental loads ----------------------------------------------------------
+def _stored_fact(staged: DataFrame) -> DataFrame:
+    return fact_immigration(staged, keep=_KEY_PARTS + _CODES).withColumn("landing_day", F.to_date("landed_at"))
 
-_DIM_SCHEMAS = {"person": DIM_PERSON, "destination": DIM_DESTINATION, "flight": DIM_FLIGHT, "airport": DIM_AIRPORT}
 
+def _dimensions(fact: DataFrame, cities: DataFrame, airports: DataFrame) -> dict[str, DataFrame]:
+    """The dimensions of stored fact rows."""
+    return {"person": dim_person(fact), "destination": dim_destination(fact, cities), "flight": dim_flight(fact), "airport": dim_airport(fact, airports, with_place=True)}
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
 
+def _write_dimensions(store: TableStore, tables: Mapping[str, DataFrame]) -> dict[str, list[Part]]:
+    return {name: [part] for name, part in run_concurrently({name: lambda name=name: store.write(name, tables[name]) for name in tables}).items()}
 
-def _existing(spark: SparkSession, path: str, schema) -> DataFrame:
-    if _path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
 
+# Full rebuild ---------------------------------------------------------------
 
-def _new_rows(batch_dim: DataFrame, existing: DataFrame, natural_key: tuple[str, ...]) -> DataFrame:
-    """Rows of ``batch_dim`` whose natural key (NULLs equal) is not in ``existing``.
+def write_star(store: TableStore, raw_arrivals: DataFrame, code_labels: DataFrame, raw_cities: DataFrame, raw_airports: DataFrame) -> dict[str, list[Part]]:
+    """Store three staged and five star tables beside those that readers see; returns them as an edition to publish.
 
-    Dimensions are bounded by their domains (cohorts, flights, places), so a
-    plain anti join is cheap: adaptive execution broadcasts the stored side
-    while it is small and otherwise shuffles a table of modest size.
+    The fact lies in one folder per arrival date, so a query for a day reads
+    only its own.  Adaptive execution cuts each date into files of its
+    advisory size, however large the date is.
     """
-    cond = None
-    for c in natural_key:
-        term = batch_dim[c].eqNullSafe(existing[c])
-        cond = term if cond is None else cond & term
-    return batch_dim.join(existing.select(*natural_key), cond, "left_anti")
-
-
-def load_landing_day(spark: SparkSession, raw_arrivals: DataFrame, code_labels: DataFrame,
-                     staged_cities: DataFrame, staged_airports: DataFrame, star_root: str,
-                     day: dt.date | str, lookups: tuple[DataFrame, DataFrame] | None = None) -> None:
-    """Add the raw records that landed on ``day`` to the star at ``star_root``.
-
-    Dimensions first: only rows whose natural key (NULLs equal) is new are
-    appended, so reruns add nothing.  Then the fact partition of that landing
-    day is replaced (dynamic partition overwrite), so a rerun or a resumed
-    run leaves the same rows.  Records filed or arriving long before their
-    landing day load like any other.
+    staged = run_concurrently({
+        "fact": lambda: store.write("immigration", _stored_fact(stage_arrivals(raw_arrivals, code_labels, keep=_CODES)).hint("rebalance", "arrival_date"), [EVERY_DAY], by_date=True),
+        "staged_arrivals": lambda: store.write("staged_arrivals", stage_arrivals(raw_arrivals, code_labels)),
+        "staged_cities": lambda: store.write("staged_cities", stage_cities(raw_cities)),
+        "staged_airports": lambda: store.write("staged_airports", stage_airports(raw_airports)),
+        "code_labels": lambda: store.write("code_labels", code_labels),
+    })
+    edition = {name: [part] for name, part in staged.items() if name != "fact"} | {"immigration": [staged["fact"]]}
+    arrivals, cities, airports = (store.read(name, edition[name]) for name in STAGED_TABLES)
+    return edition | _write_dimensions(store, _dimensions(arrivals, cities, airports))
+
+
+def build_star_tables(spark: SparkSession, raw_arrivals: DataFrame, code_labels: DataFrame, raw_cities: DataFrame,
+                      raw_airports: DataFrame, out_root: str, check: bool = True) -> DataFrame:
+    """Full rebuild of the star under ``out_root``; returns the row count of every table.
+
+    The new star replaces the one that readers see, all tables at once, only
+    if it passes the quality checks; else this raises, and they keep theirs.
     """
-    root = star_root.rstrip("/")
-    day_lit = F.lit(str(day)).cast("date")
-    # One landing day is small; each job below reads it again rather than
-    # paying for a cache and the extra job that fills it.
-    staged = stage_arrivals(landing_batch(raw_arrivals, day), code_labels, lookups=lookups)
-    batch_dims = {
-        "person": dim_person(staged),
-        "destination": dim_destination(staged, staged_cities),
-        "flight": dim_flight(staged),
-        "airport": dim_airport(staged, staged_airports),
-    }
-
-    def append_new(name: str, dim: DataFrame):
-        def run() -> None:
-            path = f"{root}/{name}"
-            existing = _existing(spark, path, _DIM_SCHEMAS[name])
-            _new_rows(dim, existing, DIM_NATURAL_KEYS[name]).write.mode("append").parquet(path)
-        return run
-
-    # The four dimensions are independent; all are written before the fact.
-    run_concurrently({name: append_new(name, dim) for name, dim in batch_dims.items()})
-    fact = fact_immigration(staged).withColumn("landing_day", day_lit).hint("rebalance")
-    (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("landing_day").parquet(f"{root}/immigration"))
+    store = star_store(spark, out_root)
+    number, _ = store.latest()
+    edition = write_star(store, raw_arrivals, code_labels, raw_cities, raw_airports)
+    star = star_tables(store, edition)
+    if check:
+        raise_on_failure(checks.star_quality_report(star))
+    store.publish(edition, number)
+    register_views(spark, star)
+    return queries.table_sizes({name: store.read(name, edition[name]) for name in STAGED_TABLES} | star, STAGED_TABLES + STAR)
+
+
+def publish_if_sound(spark: SparkSession, raw_arrivals: DataFrame, code_labels: DataFrame, raw_cities: DataFrame,
+                     raw_airports: DataFrame, out_root: str) -> int:
+    """Rebuild the star, and show it to readers only if it passes all quality checks; returns how many failed."""
+    store = star_store(spark, out_root)
+    number, _ = store.latest()
+    edition = write_star(store, raw_arrivals, code_labels, raw_cities, raw_airports)
+    failed = checks.star_quality_report(star_tables(store, edition)).where("NOT passed").count()
+    if not failed:
+        store.publish(edition, number)
+    return failed
 
 
+# Daily loads ----------------------------------------------------------------
+
 def landing_batch(raw_arrivals: DataFrame, day: dt.date | str) -> DataFrame:
     """Raw records that landed on ``day``.
 
     Written as a range on ``landed_at`` so Parquet row-group statistics can
-    skip data of other days; a raw zone laid out by landing day prunes whole
-    folders the same way.
+    skip data of other days; a raw zone split by landing day (see
+    ``starmart.sources.landing``) skips their folders.
     """
+    if "landing_day" in raw_arrivals.columns:
+        return raw_arrivals.filter(F.col("landing_day") == F.lit(str(day)).cast("date"))
     start = F.lit(f"{day} 00:00:00").cast("timestamp_ntz")
     end = F.lit(f"{dt.date.fromisoformat(str(day)) + dt.timedelta(days=1)} 00:00:00").cast("timestamp_ntz")
     return raw_arrivals.filter((F.col("landed_at") >= start) & (F.col("landed_at") < end))
@@ -175,32 +169,165 @@ def landing_days(raw_arrivals: DataFrame) -> list[dt.date]:
     return [r["d"] for r in days.collect()]
 
 
-def load_days(spark: SparkSession, raw_arrivals: DataFrame, code_labels: DataFrame,
-              raw_cities: DataFrame, raw_airports: DataFrame, star_root: str,
-              days: list[dt.date] | None = None) -> dict[str, DataFrame]:
-    """Load the given landing days (all of them by default) in ascending order
-    and return the resulting star.  Staged cities and airports are written
-    once per call and shared by every day."""
-    root = star_root.rstrip("/")
-    cities = write_and_reload(stage_cities(raw_cities), f"{root}/staged_cities")
-    airports = write_and_reload(stage_airports(raw_airports), f"{root}/staged_airports")
-    lookups = decoding_lookups(code_labels)
-    for day in sorted(days if days is not None else landing_days(raw_arrivals)):
-        load_landing_day(spark, raw_arrivals, code_labels, cities, airports, root, day, lookups)
-    return read_incremental_star(spark, root)
-
-
-def read_incremental_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The star written by incremental loads; the fact without its load column."""
-    root = root.rstrip("/")
-    star = {name: spark.read.parquet(f"{root}/{name}") for name in ("person", "destination", "flight", "airport")}
-    star["immigration"] = spark.read.parquet(f"{root}/immigration").drop("landing_day")
-    return star
+def _add_dimension_rows(store: TableStore, edition: Edition, fact: DataFrame, cities: DataFrame, airports: DataFrame) -> dict[str, list[Part]]:
+    """All parts of the dimensions after those rows of ``fact`` were added whose natural key, NULLs equal, is new."""
+    def add(name: str, rows: DataFrame) -> list[Part]:
+        parts = list(edition.get(name, ()))
+        known = store.read(name, parts).select(*[F.col(c).alias(f"_{c}") for c in DIM_NATURAL_KEYS[name]])
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in DIM_NATURAL_KEYS[name]]
+        new = store.write(name, rows.join(known, same, "left_anti"))
+        if store.read(name, [new]).isEmpty():
+            return parts
+        if len(parts) >= _DIMENSION_PARTS:
+            parts = [store.write(name, store.read(name, parts).hint("rebalance"))]
+        return [*parts, new]
+
+    tables = _dimensions(fact, cities, airports)
+    return run_concurrently({name: lambda name=name: add(name, tables[name]) for name in tables})
 
 
-def write_tables(tables: Mapping[str, DataFrame], root: str) -> None:
-    """Write several tables under ``root``, one folder each, overwriting;
-    the writes run side by side."""
-    def writer(name: str, df: DataFrame):
-        return lambda: sink_parquet_overwrite(df, f"{root.rstrip('/')}/{name}")
-    run_concurrently({name: writer(name, tables[name]) for name in tables})
+def load_landing_day(spark: SparkSession, raw_arrivals: DataFrame, code_labels: DataFrame, staged_cities: DataFrame, staged_airports: DataFrame,
+                     star_root: str, day: dt.date | str, lookups: tuple[DataFrame, DataFrame] | None = None) -> None:
+    """Add all raw records that landed on ``day`` to the star at ``star_root``.
+
+    New dimension rows are added and the fact rows of that landing day are
+    replaced, in one step for readers.  So a rerun changes nothing, and a
+    load that was stopped leaves nothing behind.  Records filed or arriving
+    long before their landing day load like any other.
+    """
+    store = star_store(spark, star_root)
+    number, edition = store.latest()
+    staged = stage_arrivals(landing_batch(raw_arrivals, day), code_labels, lookups=lookups, keep=_CODES)
+    part = store.write("immigration", _stored_fact(staged).hint("rebalance"), [str(day)])
+    dimensions = _add_dimension_rows(store, edition, store.read("immigration", [part]), staged_cities, staged_airports)
+    others = [rest for p in edition.get("immigration", ()) if (rest := p.without(str(day)))]
+    store.publish({**edition, **dimensions, "immigration": [*others, part]}, number)
+
+
+def merge_landing_day(spark: SparkSession, raw_arrivals: DataFrame, code_labels: DataFrame, staged_cities: DataFrame, staged_airports: DataFrame,
+                      star_root: str, day: dt.date | str, lookups: tuple[DataFrame, DataFrame] | None = None) -> None:
+    """Bring the star at ``star_root`` up to date with the records that landed on ``day``: one fact row per record, its latest version.
+
+    A newer version replaces the stored row, whatever day that came with; an
+    older one changes nothing, so days may come in any order and again.  Only
+    parts of the fact that hold a replaced row are written anew.
+    """
+    store = star_store(spark, star_root)
+    number, edition = store.latest()
+    parts = list(edition.get("immigration", ()))
+    latest = latest_per_key(landing_batch(raw_arrivals, day), ["cicid"], "landed_at")
+    part = store.write("immigration", _stored_fact(stage_arrivals(latest, code_labels, lookups=lookups, keep=_CODES)).hint("rebalance"), [str(day)])
+    batch = store.read("immigration", [part])
+    if parts:
+        arriving = batch.select(F.col("immigration_id").alias("_id"), F.col("landed_at").alias("_at"))
+        # The stored versions of the day's records, at most one for each: the fact's other rows and columns stay where they are.
+        versions = (store.read("immigration", parts, with_folder=True).join(arriving, F.col("immigration_id") == F.col("_id"))
+                    .select("_id", "_folder", (F.col("landed_at") < F.col("_at")).alias("_replaced")))
+        versions = write_and_reload(versions, new_run_dir(spark, "versions"))
+        found = {(r["_folder"], r["_replaced"]) for r in versions.select("_folder", "_replaced").distinct().collect()}
+        if any(not replaced for _, replaced in found):  # some of the batch is no news
+            part = store.write("immigration", _without(batch, versions.where("NOT _replaced")).hint("rebalance"), [str(day)])
+            batch = store.read("immigration", [part])
+            if batch.isEmpty():
+                return
+        changed = {folder for folder, replaced in found if replaced}
+        parts = _rewrite(store, parts, changed, lambda rows: _without(rows, versions.where("_replaced")))
+    dimensions = _add_dimension_rows(store, edition, batch, staged_cities, staged_airports)
+    store.publish({**edition, **dimensions, "immigration": [*parts, part]}, number)
+
+
+def _without(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    return rows.join(versions.select("_id"), F.col("immigration_id") == F.col("_id"), "left_anti")
+
+
+def _rewrite(store: TableStore, parts: Sequence[Part], folders: set[str], change: Callable[[DataFrame], DataFrame]) -> list[Part]:
+    """``parts`` of the fact with the rows of those in ``folders`` changed, each in a new folder."""
+    def rewrite(part: Part) -> Part:
+        rows = change(store.read("immigration", [part]))
+        return store.write("immigration", rows.hint("rebalance", "arrival_date") if part.by_date else rows.hint("rebalance"), part.days, part.by_date)
+
+    new = run_concurrently({p.folder: lambda p=p: rewrite(p) for p in parts if p.folder in folders})
+    return [new.get(p.folder, p) for p in parts]
+
+
+def load_days(spark: SparkSession, raw_arrivals: DataFrame, code_labels: DataFrame, raw_cities: DataFrame, raw_airports: DataFrame,
+              star_root: str, days: Sequence[dt.date | str] | None = None, corrections: bool = False) -> dict[str, DataFrame]:
+    """Load the given landing days (all by default), in ascending order, and return the star.
+
+    With ``corrections`` each record has one fact row, its latest version (see
+    :func:`merge_landing_day`); otherwise every raw record has one.  Cities,
+    airports and code lists are prepared once and shared by all days.
+    """
+    store = star_store(spark, star_root)
+    number, edition = store.latest()
+    edition |= {name: [store.write(name, rows)] for name, rows in (
+        ("staged_cities", stage_cities(raw_cities)), ("staged_airports", stage_airports(raw_airports)), ("code_labels", code_labels))}
+    store.publish(edition, number)
+    cities, airports, labels = (store.read(name, edition[name]) for name in ("staged_cities", "staged_airports", "code_labels"))
+    lookups = decoding_lookups(labels)
+    load = merge_landing_day if corrections else load_landing_day
+    for day in sorted(days if days is not None else landing_days(raw_arrivals), key=str):
+        load(spark, raw_arrivals, labels, cities, airports, star_root, day, lookups)
+    return star_tables(store, store.latest()[1])
+
+
+# Upkeep ---------------------------------------------------------------------
+
+def compact_star(spark: SparkSession, star_root: str) -> DataFrame:
+    """Merge the small files that daily loads leave; returns rows and files of each table before and after.
+
+    Fact parts are merged by month of landing, and a month only if it has
+    more than one, so old months are not written again night after night.
+    Days can be loaded or replaced afterwards as before.
+    """
+    store = star_store(spark, star_root)
+    number, edition = store.latest()
+
+    def merged(name: str) -> list[Part]:
+        groups: dict[str, list[Part]] = defaultdict(list)
+        for part in edition[name]:
+            groups[part.folder if EVERY_DAY in part.days else max(part.days, default="")[:7]].append(part)
+        return [parts[0] if len(parts) == 1 and not parts[0].stale else
+                store.write(name, store.read(name, parts).hint("rebalance"), sorted({d for p in parts for d in p.days}), parts[0].by_date)
+                for parts in groups.values()]
+
+    compacted = run_concurrently({name: lambda name=name: merged(name) for name in STAR})
+    store.publish({**edition, **compacted}, number)
+    tables = star_tables(store, compacted)
+    files = spark.createDataFrame([(name, store.count_files(name, edition[name]), store.count_files(name, compacted[name])) for name in STAR],
+                                  "table_name string, files_before long, files_after long")
+    return queries.table_sizes(tables, STAR).join(F.broadcast(files), "table_name").select("table_name", "total", "files_before", "files_after")
+
+
+def adopt_code_labels(spark: SparkSession, star_root: str, code_labels: DataFrame) -> bool:
+    """Bring the star at ``star_root`` up to date with changed port and country lists; returns whether anything changed.
+
+    Only parts of the fact with a record whose port or country now decodes
+    differently are written again, from their stored codes.  The dimensions
+    are derived anew from the fact, so values that no record has any more go.
+    """
+    store = star_store(spark, star_root)
+    number, edition = store.latest()
+    ports, countries = decoding_lookups(code_labels)
+    fact = store.read("immigration", edition["immigration"], with_folder=True)
+
+    def decoded(rows: DataFrame) -> DataFrame:
+        """Stored fact rows with the new city, state and country as ``_city``, ``_state`` and ``_country``."""
+        new_ports = ports.select(F.col("port_code").alias("_port"), F.col("city").alias("_city"), F.col("state").alias("_state"))
+        new_countries = countries.select(F.col("code").alias("_code"), F.col("country").alias("_country"))
+        return rows.join(new_ports, F.col("i94port") == F.col("_port"), "left").join(new_countries, to_int("i94res") == F.col("_code"), "left")
+
+    new = {"destination_city": "_city", "destination_state": "_state", "person_country": "_country"}
+    differs = ~F.struct(*new).eqNullSafe(F.struct(*[F.col(c).alias(old) for old, c in new.items()]))
+    folders = {r["_folder"] for r in decoded(fact).where(differs).select("_folder").distinct().collect()}
+    if not folders:
+        return False
+
+    def revised(rows: DataFrame) -> DataFrame:
+        return fact_immigration(decoded(rows).withColumns({old: F.col(c) for old, c in new.items()}), keep=(*_KEY_PARTS, *_CODES, "landing_day"))
+
+    parts = _rewrite(store, edition["immigration"], folders, revised)
+    cities, airports = (store.read(name, edition[name]) for name in ("staged_cities", "staged_airports"))
+    dimensions = _write_dimensions(store, _dimensions(store.read("immigration", parts), cities, airports))
+    store.publish({**edition, **dimensions, "immigration": parts, "code_labels": [store.write("code_labels", code_labels)]}, number)
+    return True

@@ -3,12 +3,14 @@
 Every job takes ``(spark, root)``, where ``root`` holds the raw tables as
 ``<root>/<name>.parquet`` (``arrival_records``, ``code_labels``,
 ``label_text``, ``city_demographics``, ``airport_codes``).  Jobs that write
-tables do so in a fresh folder under the session's shared work folder
-(``spark.checkpoint.dir``) and return what they wrote.
+tables do so under ``out``, replacing what an earlier run wrote there, or by
+default in a fresh folder under the session's shared work folder
+(``spark.checkpoint.dir``); they return what they wrote.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import ChainMap
 from collections.abc import Mapping
 from functools import cached_property
@@ -21,7 +23,7 @@ from starmart.operators.quality import raise_on_failure
 from starmart.plans import build, checks, learning, queries, records, staging
 from starmart.plans import star as star_plans
 from starmart.sources.codebook import load_codebook as parse_codebook
-from starmart.sources import codebook
+from starmart.sources import codebook, landing
 from starmart.sources.files import new_run_dir, read_raw, sql_over_views, write_and_reload
 
 # Numeric columns of the raw arrival records, as profiled.
@@ -45,6 +47,27 @@ GROUP BY airport.name, destination.state
 ORDER BY arrivals DESC, airport, state
 """
 
+# Air arrivals at places with a large airport, by state.  Several dimension rows may share a key; a fact counts once per state.
+ARRIVALS_BY_STATE_SQL = """
+WITH visit AS (
+  SELECT destination_id, person_id, flight_id, count(*) AS people, sum(age) AS ages, count(age) AS known_ages
+  FROM immigration
+  WHERE mode = 'air' AND airport_id IN (SELECT airport_id FROM airport)
+  GROUP BY ALL
+),
+by_state AS (
+  SELECT state, visit.*
+  FROM visit JOIN (SELECT DISTINCT destination_id, state FROM destination) AS place USING (destination_id)
+),
+total AS (
+  SELECT state, sum(people) AS arrivals, sum(ages) / nullif(sum(known_ages), 0) AS avg_age FROM by_state GROUP BY state
+),
+origin AS (SELECT state, count(DISTINCT country) AS countries FROM by_state JOIN person USING (person_id) GROUP BY state),
+carrier AS (SELECT state, count(DISTINCT airline) AS airlines FROM by_state JOIN flight USING (flight_id) GROUP BY state)
+SELECT state, arrivals, avg_age, coalesce(countries, 0) AS countries, coalesce(airlines, 0) AS airlines
+FROM total LEFT JOIN origin USING (state) LEFT JOIN carrier USING (state)
+"""
+
 
 class Inputs:
     """Raw tables under one folder and the staged tables and star derived from them, lazily."""
@@ -80,9 +103,11 @@ class Inputs:
     def star(self) -> dict[str, DataFrame]:
         return star_plans.build_star(self.staged_arrivals, self.staged_cities, self.staged_airports)
 
-    def star_on(self, day: str) -> Mapping[str, DataFrame]:
-        """The star with the facts filed on ``day`` (yyyy-mm-dd) only; the raw scan skips the others."""
-        filed = self.arrival_records.filter(F.col("dtadfile") == F.lit(day.replace("-", "")))
+    def star_on(self, day: str | dt.date | None) -> Mapping[str, DataFrame]:
+        """The star with the facts filed on ``day`` only, or with all facts if it is None; the raw scan skips the others."""
+        if day is None:
+            return self.star
+        filed = self.arrival_records.filter(F.col("dtadfile") == F.lit(str(day).replace("-", "")))
         fact = star_plans.fact_immigration(staging.stage_arrivals(filed, self.code_labels))
         return ChainMap({"immigration": fact}, self.star)
 
@@ -97,22 +122,22 @@ class Inputs:
 
 # Staging -------------------------------------------------------------------
 
-def stage_arrivals(spark: SparkSession, root: str) -> DataFrame:
+def stage_arrivals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stage raw arrivals and write the staged table; returns the stored table."""
     inp = Inputs(spark, root)
-    return write_and_reload(inp.staged_arrivals, f"{new_run_dir(spark, 'staged_arrivals')}/staged_arrivals")
+    return write_and_reload(inp.staged_arrivals, f"{out or new_run_dir(spark, 'staged_arrivals')}/staged_arrivals")
 
 
-def stage_cities(spark: SparkSession, root: str) -> DataFrame:
+def stage_cities(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stage city demographics and write the staged table; returns the stored table."""
     inp = Inputs(spark, root)
-    return write_and_reload(inp.staged_cities, f"{new_run_dir(spark, 'staged_cities')}/staged_cities")
+    return write_and_reload(inp.staged_cities, f"{out or new_run_dir(spark, 'staged_cities')}/staged_cities")
 
 
-def stage_airports(spark: SparkSession, root: str) -> DataFrame:
+def stage_airports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stage large US airports and write the staged table; returns the stored table."""
     inp = Inputs(spark, root)
-    return write_and_reload(inp.staged_airports, f"{new_run_dir(spark, 'staged_airports')}/staged_airports")
+    return write_and_reload(inp.staged_airports, f"{out or new_run_dir(spark, 'staged_airports')}/staged_airports")
 
 
 def stage_arrivals_required(spark: SparkSession, root: str) -> DataFrame:
@@ -171,34 +196,34 @@ def dedup_arrival_records(spark: SparkSession, root: str) -> DataFrame:
 
 # Star ----------------------------------------------------------------------
 
-def dim_person(spark: SparkSession, root: str) -> DataFrame:
+def dim_person(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build and store the person dimension; returns the stored table."""
     inp = Inputs(spark, root)
-    return write_and_reload(inp.star["person"], f"{new_run_dir(spark, 'person')}/person")
+    return write_and_reload(inp.star["person"], f"{out or new_run_dir(spark, 'person')}/person")
 
 
-def dim_destination(spark: SparkSession, root: str) -> DataFrame:
+def dim_destination(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build and store the destination dimension; returns the stored table."""
     inp = Inputs(spark, root)
-    return write_and_reload(inp.star["destination"], f"{new_run_dir(spark, 'destination')}/destination")
+    return write_and_reload(inp.star["destination"], f"{out or new_run_dir(spark, 'destination')}/destination")
 
 
-def dim_flight(spark: SparkSession, root: str) -> DataFrame:
+def dim_flight(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build and store the flight dimension; returns the stored table."""
     inp = Inputs(spark, root)
-    return write_and_reload(inp.star["flight"], f"{new_run_dir(spark, 'flight')}/flight")
+    return write_and_reload(inp.star["flight"], f"{out or new_run_dir(spark, 'flight')}/flight")
 
 
-def dim_airport(spark: SparkSession, root: str) -> DataFrame:
+def dim_airport(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build and store the airport dimension; returns the stored table."""
     inp = Inputs(spark, root)
-    return write_and_reload(inp.star["airport"], f"{new_run_dir(spark, 'airport')}/airport")
+    return write_and_reload(inp.star["airport"], f"{out or new_run_dir(spark, 'airport')}/airport")
 
 
-def fact_immigration(spark: SparkSession, root: str) -> DataFrame:
+def fact_immigration(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build and store the arrivals fact table; returns the stored table."""
     inp = Inputs(spark, root)
-    return write_and_reload(inp.star["immigration"], f"{new_run_dir(spark, 'immigration')}/immigration")
+    return write_and_reload(inp.star["immigration"], f"{out or new_run_dir(spark, 'immigration')}/immigration")
 
 
 def fact_null_safe_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -206,25 +231,52 @@ def fact_null_safe_keys(spark: SparkSession, root: str) -> DataFrame:
     return star_plans.fact_null_safe_keys(Inputs(spark, root).staged_arrivals)
 
 
-def build_star(spark: SparkSession, root: str) -> DataFrame:
-    """Full rebuild into a fresh star folder; returns the eight table sizes."""
+def build_star(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Full rebuild of the star; returns the eight table sizes."""
     inp = Inputs(spark, root)
-    out = new_run_dir(spark, "star")
+    out = out or new_run_dir(spark, "star")
     return build.build_star_tables(spark, inp.arrival_records, inp.code_labels, inp.raw("city_demographics"),
                                    inp.raw("airport_codes"), out)
 
 
+def _load_by_day(spark: SparkSession, root: str, again: bool = True, **options: bool) -> tuple[str, dict[str, DataFrame]]:
+    """Folder and tables of a star into which every landing day was loaded in order, and the last one twice."""
+    inp = Inputs(spark, root)
+    out = new_run_dir(spark, "daily_star")
+    raw = landing.split_by_landing_day(inp.arrival_records, f"{out}/raw")
+    days = build.landing_days(inp.arrival_records)
+    others = inp.code_labels, inp.raw("city_demographics"), inp.raw("airport_codes")
+    return out, build.load_days(spark, raw, *others, f"{out}/star", [*days, *days[-1:]] if again else days, **options)
+
+
 def incremental_daily_load(spark: SparkSession, root: str) -> DataFrame:
     """Load every landing day in order into an empty star, rerun the last day,
     and return the fact table."""
+    return _load_by_day(spark, root)[1]["immigration"]
+
+
+def merge_corrected_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Load every landing day in order, corrections replacing earlier versions, rerun the last day, and return the fact table."""
+    return _load_by_day(spark, root, corrections=True)[1]["immigration"]
+
+
+def compact_daily_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Load every landing day into a star, merge its small files, and return rows and files of each table."""
+    return build.compact_star(spark, f"{_load_by_day(spark, root, again=False)[0]}/star")
+
+
+def adopt_revised_codebook(spark: SparkSession, root: str) -> DataFrame:
+    """Store a star, bring it up to date with the revised label file, and return the fact table."""
     inp = Inputs(spark, root)
-    out = new_run_dir(spark, "incremental_star")
-    days = build.landing_days(inp.arrival_records)
-    build.load_days(spark, inp.arrival_records, inp.code_labels, inp.raw("city_demographics"),
-                    inp.raw("airport_codes"), out, days)
-    star = build.load_days(spark, inp.arrival_records, inp.code_labels, inp.raw("city_demographics"),
-                           inp.raw("airport_codes"), out, days[-1:])
-    return star["immigration"]
+    out = new_run_dir(spark, "revised_star")
+    build_star(spark, root, out)
+    build.adopt_code_labels(spark, out, codebook.revised_code_labels(inp.code_labels, parse_codebook(inp.raw("label_text"))))
+    return build.read_star(spark, out)["immigration"]
+
+
+def split_raw_by_day(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the raw arrivals in one folder per landing day and return them."""
+    return landing.split_by_landing_day(Inputs(spark, root).arrival_records, f"{out or new_run_dir(spark, 'raw')}/by_landing_day")
 
 
 def denormalized_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -237,6 +289,15 @@ def run_sql_over_star(spark: SparkSession, root: str, query: str = AIRPORT_VISIT
     return sql_over_views(spark, Inputs(spark, root).star, query)
 
 
+def query_stored_star(spark: SparkSession, root: str, query: str = ARRIVALS_BY_STATE_SQL, star: str | None = None) -> DataFrame:
+    """Answer ``query`` from the star that an earlier run stored under ``star``; without one, build it first."""
+    if star is None:
+        star = new_run_dir(spark, "star")
+        build_star(spark, root, star)
+    build.read_star(spark, star)
+    return spark.sql(query)
+
+
 # Queries over the star -------------------------------------------------------
 
 def origins_by_mode_reason(spark: SparkSession, root: str, day: str = "2016-04-30") -> DataFrame:
@@ -249,8 +310,8 @@ def destinations_by_origin(spark: SparkSession, root: str, day: str = "2016-04-3
     return queries.destinations_by_origin(Inputs(spark, root).star_on(day), day)
 
 
-def top_origin_countries(spark: SparkSession, root: str, day: str = "2016-04-15") -> DataFrame:
-    """Arrivals per origin country on one day, ranked."""
+def top_origin_countries(spark: SparkSession, root: str, day: str | dt.date | None = "2016-04-15") -> DataFrame:
+    """Arrivals per origin country on one day, or over all days, ranked."""
     return queries.top_origin_countries(Inputs(spark, root).star_on(day), day)
 
 
@@ -378,6 +439,17 @@ def approx_age_quantiles_by_mode(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_quantiles_per_group(fact, ["mode"], "age", [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
 
 
+def publish_dashboard_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store arrivals and mean age per filing day at every level of mode, reason and country; returns them."""
+    return write_and_reload(queries.dashboard_totals(Inputs(spark, root).staged_arrivals), f"{out or new_run_dir(spark, 'dashboard')}/dashboard_totals")
+
+
+def arrivals_by_nearest_airport(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals of every place with an airport, at the large airport nearest to it."""
+    inp = Inputs(spark, root)
+    return queries.arrivals_by_nearest_airport(inp.staged_arrivals, staging.open_airports(inp.raw("airport_codes")))
+
+
 # Quality -------------------------------------------------------------------
 
 def check_unique_airport_name(spark: SparkSession, root: str) -> DataFrame:
@@ -410,9 +482,9 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     report of all five checks beside them, and raise if any failed."""
     inp = Inputs(spark, root)
     out = new_run_dir(spark, "quality_star")
-    build.write_tables(inp.star, out)
-    stored = build.read_star(spark, out)
-    report = write_and_reload(checks.star_quality_report(stored), f"{out}/quality_report")
+    store = build.star_store(spark, out)
+    store.publish(build.write_star(store, inp.arrival_records, inp.code_labels, inp.raw("city_demographics"), inp.raw("airport_codes")), 0)
+    report = write_and_reload(checks.star_quality_report(build.read_star(spark, out)), f"{out}/quality_report")
     raise_on_failure(report)
     return report
 
@@ -525,6 +597,11 @@ def visa_type_mix_by_port(spark: SparkSession, root: str) -> DataFrame:
     return records.visa_type_mix_by_port(Inputs(spark, root).latest("i94port", "visatype"))
 
 
+def visitors_present_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Travellers in the country at the end of each day."""
+    return records.visitors_present_per_day(Inputs(spark, root).latest("arrdate", "depdate"))
+
+
 def port_day_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Port and filing-day counts far above the port's usual level."""
     return records.port_day_anomalies(Inputs(spark, root).arrival_records)

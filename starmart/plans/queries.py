@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.relational import top_per_group, with_position
+from starmart.operators.sphere import nearest_site
 from starmart.plans.star import STAR_CTES
 
 Star = Mapping[str, DataFrame]
@@ -84,10 +85,12 @@ def country_totals(star: Star, day: str | dt.date | None) -> DataFrame:
 
 
 def top_origin_countries(star: Star, day: str | dt.date | None = "2016-04-15") -> DataFrame:
-    """Arrivals per origin country, ranked by total descending then country."""
-    totals = country_totals(star, day)
-    ranked = with_position(totals, [F.desc("total"), F.asc_nulls_first("country")], "rank")
-    return ranked.select("country", "total", "rank")
+    """Arrivals per origin country on one day, or over all days when ``day`` is None, ranked by total descending then country.
+
+    The code list bounds the countries, so one task can rank their totals.
+    """
+    rank = F.row_number().over(Window.orderBy(F.desc("total"), F.asc_nulls_first("country")))
+    return country_totals(star, day).select("country", "total", rank.alias("rank"))
 
 
 def daily_arrivals(star: Star) -> DataFrame:
@@ -165,15 +168,15 @@ def arrivals_by_location(star: Star, mode: str | None = "air") -> DataFrame:
     """Arrivals per destination airport with its coordinates (for a map).
 
     Only facts of ``mode`` count (all modes when None); places without a
-    large airport drop out.
+    large airport drop out.  Where two places share a key, its arrivals count
+    once, at the airport whose name comes first.
     """
     fact = star["immigration"].filter(F.col("airport_id").isNotNull())
     if mode is not None:
         fact = fact.filter(F.col("mode") == F.lit(mode))
     partial = _partial_counts(fact, ["airport_id"])
-    airport = star["airport"].select("airport_id", "name", "latitude", "longitude")
-    joined = partial.join(airport, "airport_id")
-    out = joined.groupBy("airport_id", "name", "latitude", "longitude").agg(F.sum("_n").alias("total"))
+    airport = star["airport"].groupBy("airport_id").agg(F.min(F.struct("name", "latitude", "longitude")).alias("_a"))
+    out = partial.join(airport, "airport_id").select("airport_id", "_a.name", "_a.latitude", "_a.longitude", F.col("_n").alias("total"))
     return out
 
 
@@ -310,6 +313,44 @@ def sorted_city_list(staged_cities: DataFrame) -> DataFrame:
         "position", "city", "state", "median_age", "total_population", "male_pct", "household_size", "white_pct")
 
 
+def dashboard_totals(staged_arrivals: DataFrame) -> DataFrame:
+    """Arrivals and mean age per filing day, at every level of mode, reason and origin country.
+
+    ``level`` names the dimensions of a row, such as ``mode+country``, or is
+    ``day``; so a NULL country that was recorded is told apart from one that
+    stands for all.  Records are counted once at the finest level, and the
+    other seven levels add up these counts.
+    """
+    dimensions = ["mode", "reason", "country"]
+    age = F.when(F.col("age") > 0, F.col("age"))
+    finest = (staged_arrivals.withColumnRenamed("person_country", "country").groupBy("arrival_date", *dimensions)
+              .agg(F.count(F.lit(1)).alias("_n"), F.sum(age).alias("_age_sum"), F.count(age).alias("_age_n")))
+    sets = [["arrival_date", *[d for i, d in enumerate(dimensions) if choice >> i & 1]] for choice in range(8)]
+    level = F.concat_ws("+", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in dimensions])
+    totals = finest.groupingSets([[F.col(c) for c in columns] for columns in sets], "arrival_date", *dimensions).agg(
+        F.sum("_n").alias("total"), _mean_age(), level.alias("_level"))
+    return totals.select("arrival_date", F.when(F.col("_level") == "", "day").otherwise(F.col("_level")).alias("level"), *dimensions, "total", "avg_age")
+
+
+def arrivals_by_nearest_airport(staged_arrivals: DataFrame, us_airports: DataFrame) -> DataFrame:
+    """Arrivals of every place that has an airport of any kind, at the large airport nearest to it.
+
+    ``us_airports`` is the result of :func:`~starmart.plans.staging.open_airports`.
+    """
+    arrivals = (staged_arrivals.filter(F.col("destination_city").isNotNull() & F.col("destination_state").isNotNull())
+                .groupBy(F.col("destination_city").alias("city"), F.col("destination_state").alias("state")).agg(F.count(F.lit(1)).alias("arrivals")))
+    own = us_airports.select("city", "state", "latitude", "longitude").distinct().join(arrivals, ["city", "state"])
+    nearest = nearest_site(own, us_airports.filter(F.col("type") == "large_airport"))
+    best = own.join(nearest, ["latitude", "longitude"]).groupBy("city", "state", "arrivals").agg(F.min(F.struct("distance_km", "name")).alias("_a"))
+    return best.select("city", "state", F.col("_a.name").alias("airport_name"), "_a.distance_km", "arrivals")
+
+
+def destinations_with_airports(star: Star, staged_airports: DataFrame) -> DataFrame:
+    """The destination dimension with the number of large airports at each place."""
+    airports = staged_airports.groupBy("city", "state").agg(F.count(F.lit(1)).alias("airports"))
+    return star["destination"].join(airports, ["city", "state"], "left").select(*star["destination"].columns, F.coalesce("airports", F.lit(0)).alias("airports"))
+
+
 # Reference SQL (DuckDB dialect over the raw tables registered by name) stating
 # what each query returns.
 
@@ -490,3 +531,49 @@ FROM staged_cities
 AGE_BY_REASON_SQL = f"""
 WITH {STAR_CTES} SELECT reason, avg(age) AS avg_age, count(*) AS total FROM immigration GROUP BY reason
 """
+
+DASHBOARD_TOTALS_SQL = f"""
+WITH {STAR_CTES}
+SELECT arrival_date,
+       coalesce(nullif(concat_ws('+', CASE WHEN grouping(mode) = 0 THEN 'mode' END, CASE WHEN grouping(reason) = 0 THEN 'reason' END,
+                                 CASE WHEN grouping(person_country) = 0 THEN 'country' END), ''), 'day') AS level,
+       mode, reason, person_country AS country, count(*) AS total, avg(CASE WHEN age > 0 THEN age END) AS avg_age
+FROM staged GROUP BY arrival_date, CUBE (mode, reason, person_country)
+"""
+
+ARRIVALS_BY_NEAREST_AIRPORT_SQL = f"""
+WITH {STAR_CTES},
+open_airport AS (
+  SELECT type, lower(name) AS name, lower(municipality) AS city,
+         CASE WHEN len(string_split(iso_region, '-')) >= 2 THEN lower(string_split(iso_region, '-')[2]) END AS state,
+         radians(TRY_CAST(trim(string_split(coordinates, ',')[1], ' ') AS FLOAT)::DOUBLE) AS lat,
+         radians(TRY_CAST(trim(string_split(coordinates, ',')[2], ' ') AS FLOAT)::DOUBLE) AS lon
+  FROM airport_codes WHERE iso_country = 'US' AND type <> 'closed'),
+distance AS (
+  SELECT own.city, own.state, large.name,
+         2 * 6371 * asin(least(1, sqrt(pow(sin((large.lat - own.lat) / 2), 2)
+                                       + cos(own.lat) * cos(large.lat) * pow(sin((large.lon - own.lon) / 2), 2)))) AS km
+  FROM open_airport own JOIN open_airport large ON large.type = 'large_airport'
+  WHERE own.lat IS NOT NULL AND own.lon IS NOT NULL AND large.lat IS NOT NULL AND large.lon IS NOT NULL),
+nearest AS (SELECT * FROM distance QUALIFY row_number() OVER (PARTITION BY city, state ORDER BY km, name) = 1)
+SELECT n.city, n.state, n.name AS airport_name, n.km AS distance_km, count(*) AS arrivals
+FROM staged s JOIN nearest n ON s.destination_city = n.city AND s.destination_state = n.state
+GROUP BY ALL
+"""
+
+DESTINATIONS_WITH_AIRPORTS_SQL = f"""
+WITH {STAR_CTES}
+SELECT d.*, (SELECT count(*) FROM staged_airports a WHERE a.city = d.city AND a.state = d.state) AS airports FROM destination d
+"""
+
+ARRIVALS_BY_STATE_SQL = f"""
+WITH {STAR_CTES},
+air AS (SELECT * FROM immigration WHERE mode = 'air' AND airport_id IN (SELECT airport_id FROM airport)),
+place AS (SELECT DISTINCT state, destination_id FROM destination WHERE destination_id IS NOT NULL)
+SELECT state, count(*) AS arrivals, avg(age) AS avg_age,
+       (SELECT count(DISTINCT p.country) FROM person p WHERE p.person_id IN
+          (SELECT a.person_id FROM air a JOIN place q USING (destination_id) WHERE q.state = place.state)) AS countries,
+       (SELECT count(DISTINCT f.airline) FROM flight f WHERE f.flight_id IN
+          (SELECT a.flight_id FROM air a JOIN place q USING (destination_id) WHERE q.state = place.state)) AS airlines
+FROM air JOIN place USING (destination_id) GROUP BY state
+"""

@@ -199,6 +199,24 @@ def unknown_codes_report(raw: DataFrame, code_labels: DataFrame) -> DataFrame:
     return bad_ports.unionByName(bad_countries)
 
 
+def visitors_present_per_day(latest: DataFrame) -> DataFrame:
+    """Travellers in the country at the end of each day, from the first to the last day of arrival.
+
+    A record without a departure stays; one that departs before it arrives is
+    left out.  Records become one count per day before the running total, so
+    only the calendar passes through one task.
+    """
+    stays = latest.select(sas_day("arrdate").alias("_in"), sas_day("depdate").alias("_out")).filter("_in IS NOT NULL AND (_out IS NULL OR _out >= _in)")
+    moves = stays.select(F.explode(F.array(F.struct(F.col("_in").alias("day"), F.lit(1).alias("arrived"), F.lit(0).alias("departed")),
+                                           F.struct(F.col("_out").alias("day"), F.lit(0).alias("arrived"), F.lit(1).alias("departed")))).alias("_m"))
+    per_day = moves.select("_m.*").filter("day IS NOT NULL").groupBy("day").agg(F.sum("arrived").alias("arrived"), F.sum("departed").alias("departed"))
+    first_to_last = per_day.filter("arrived > 0").agg(F.min("day").alias("_first"), F.max("day").alias("_last")).filter("_first IS NOT NULL")
+    calendar = first_to_last.select(F.explode(F.sequence("_first", "_last")).alias("day"))
+    filled = calendar.join(per_day, "day", "left").fillna(0, ["arrived", "departed"])
+    present = F.sum(F.col("arrived") - F.col("departed")).over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    return filled.select("day", present.alias("present"), "arrived", "departed")
+
+
 # Reference SQL (DuckDB dialect over the raw tables registered by name) stating
 # what each analysis returns.
 
@@ -331,3 +349,13 @@ FROM arrival_records a LEFT JOIN ports p ON a.i94port = p.port_code
 WHERE a.i94port IS NOT NULL
 GROUP BY a.i94port, p.city, p.state
 """
+
+VISITORS_PRESENT_PER_DAY_SQL = f"""
+WITH stay AS (
+  SELECT DATE '1960-01-01' + CAST(trunc(arrdate) AS INTEGER) AS day_in, DATE '1960-01-01' + CAST(trunc(depdate) AS INTEGER) AS day_out
+  FROM ({LATEST_RECORDS_SQL}) WHERE depdate IS NULL OR trunc(depdate) >= trunc(arrdate)),
+calendar AS (SELECT CAST(unnest(generate_series(min(day_in), max(day_in), INTERVAL 1 DAY)) AS DATE) AS day FROM stay)
+SELECT day, count(*) FILTER (day_in <= day AND (day_out IS NULL OR day_out > day)) AS present,
+       count(*) FILTER (day_in = day) AS arrived, count(*) FILTER (day_out = day) AS departed
+FROM calendar CROSS JOIN stay GROUP BY day
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starmart.functions.expressions import (
     decode_travel_mode,
     decode_visa_reason,
+    excluded_country_label,
     feet_to_metres,
     parse_compact_date,
     region_to_state,
@@ -108,12 +109,12 @@ def validate_arrivals(raw: DataFrame, code_labels: DataFrame) -> DataFrame:
 
     Checked in order: ``bad_date`` (``dtadfile`` not a valid ``yyyyMMdd``),
     ``unknown_port`` (NULL or not an exact port code), ``unknown_country``
-    (NULL or no country code with that integer, excluded codes included),
+    (NULL, or no country code with that integer whose label can be decoded),
     ``bad_age`` (NULL or not above 0).
     """
     port_codes = (code_list(code_labels, PORT_FORMAT).select(F.col("code").alias("_port")).distinct())
     country_codes = (
-        code_list(code_labels, COUNTRY_FORMAT)
+        code_list(code_labels, COUNTRY_FORMAT).filter(~excluded_country_label("label"))
         .select(to_int("code").alias("_country")).distinct())
     flagged = (raw.withColumn("_res", to_int("i94res"))
                .join(port_codes, F.col("i94port") == F.col("_port"), "left")
@@ -167,6 +168,14 @@ def stage_airports(raw_airports: DataFrame, airport_type: str = "large_airport",
     )
 
 
+def open_airports(raw_airports: DataFrame, country: str = "US") -> DataFrame:
+    """Airports of every type that are not closed and have two numeric coordinates: type, name, city, state and coordinates."""
+    coords = split_coordinates("coordinates", on_error="null")
+    kept = raw_airports.filter((F.col("iso_country") == F.lit(country)) & (F.col("type") != "closed"))
+    return kept.select("type", F.lower("name").alias("name"), F.lower("municipality").alias("city"), region_to_state("iso_region").alias("state"),
+                       coords.getField("latitude").alias("latitude"), coords.getField("longitude").alias("longitude")).dropna(subset=["latitude", "longitude"])
+
+
 # Reference SQL (DuckDB dialect over the raw tables registered by name) stating
 # what the staging jobs return.  Used by the tests to check the Spark plans.
 
@@ -246,7 +255,8 @@ SELECT TRY_CAST(trunc(a.cicid) AS BIGINT) AS cicid, a.landed_at,
             WHEN a.i94port IS NULL OR a.i94port NOT IN (SELECT code FROM code_labels WHERE fmt = '$i94prtl')
                  THEN 'unknown_port'
             WHEN a.i94res IS NULL OR TRY_CAST(trunc(a.i94res) AS INTEGER) NOT IN
-                 (SELECT TRY_CAST(code AS INTEGER) FROM code_labels WHERE fmt = 'i94cntyl') THEN 'unknown_country'
+                 (SELECT TRY_CAST(code AS INTEGER) FROM code_labels WHERE fmt = 'i94cntyl'
+                    AND NOT regexp_matches(trim(label, ' '), '^(INVALID:|Collapsed|No Country Code)')) THEN 'unknown_country'
             WHEN a.i94bir IS NULL OR a.i94bir <= 0 THEN 'bad_age' END AS problem
 FROM arrival_records a
 """

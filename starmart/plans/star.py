@@ -40,7 +40,7 @@ DIM_NATURAL_KEYS = {
     "person": ("birth_year", "gender", "country"),
     "destination": ("city", "state"),
     "flight": ("airline", "flightnumber"),
-    "airport": ("airport_id",),
+    "airport": ("city", "state"),
 }
 
 
@@ -97,28 +97,30 @@ def one_airport_per_place(staged_airports: DataFrame) -> DataFrame:
     return best.select("city", "state", "_a.name", "_a.latitude", "_a.longitude", "_a.elevation")
 
 
-def dim_airport(staged: DataFrame, staged_airports: DataFrame, key=surrogate_key) -> DataFrame:
+def dim_airport(staged: DataFrame, staged_airports: DataFrame, key=surrogate_key, with_place: bool = False) -> DataFrame:
     """One large airport for each arrival destination that has one.
 
     ``airport_id`` is hashed like ``destination_id``, from city and state.
     Airports are reduced to one per place before the join, and the places of
     arrivals are reduced to distinct pairs, so the join is between two small
-    tables.
+    tables.  ``with_place`` adds the city and state, which tell apart two
+    places that share a key.
     """
     places = (staged.select(F.col("destination_city").alias("city"), F.col("destination_state").alias("state"))
               .filter(F.col("city").isNotNull() & F.col("state").isNotNull())
               .distinct())
     airports = (one_airport_per_place(staged_airports))
     joined = places.join(airports, ["city", "state"], "inner")
-    return joined.select(key("city", "state").alias("airport_id"), "name", "latitude", "longitude", "elevation")
+    return joined.select(key("city", "state").alias("airport_id"), "name", "latitude", "longitude", "elevation",
+                         *["city", "state"] * with_place)
 
 
-def fact_immigration(staged: DataFrame, key=surrogate_key) -> DataFrame:
+def fact_immigration(staged: DataFrame, key=surrogate_key, keep: tuple[str, ...] = ()) -> DataFrame:
     """One fact row per staged arrival, with dimension keys computed in place.
 
     Ages at or below zero become NULL.  ``airport_id`` equals
     ``destination_id`` for every row and mode; keys may point to no
-    dimension row.
+    dimension row.  Staged columns named in ``keep`` follow unchanged.
     """
     destination = key("destination_city", "destination_state")
     return staged.select(
@@ -131,6 +133,7 @@ def fact_immigration(staged: DataFrame, key=surrogate_key) -> DataFrame:
         destination.alias("airport_id"),
         key("airline", "flightnumber").alias("flight_id"),
         key("person_birth", "person_gender", "person_country").alias("person_id"),
+        *keep,
     )
 
 
@@ -271,3 +274,9 @@ LEFT JOIN destination d ON i.destination_id = d.destination_id
 LEFT JOIN flight f ON i.flight_id = f.flight_id
 LEFT JOIN airport a ON i.airport_id = a.airport_id
 """
+
+SPLIT_RAW_BY_DAY_SQL = "SELECT *, CAST(landed_at AS DATE) AS landing_day FROM arrival_records"
+
+# The fact over the latest version of each record.
+MERGED_FACT_SQL = FACT_IMMIGRATION_SQL.replace(
+    "FROM arrival_records a", "FROM (SELECT DISTINCT * FROM arrival_records QUALIFY rank() OVER (PARTITION BY cicid ORDER BY landed_at DESC) = 1) a")

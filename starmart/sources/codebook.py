@@ -154,3 +154,9 @@ def decode_countries(code_labels: DataFrame) -> DataFrame:
 def codebook_as_code_labels(codebook: DataFrame) -> DataFrame:
     """A parsed codebook in the ``(fmt, code, label)`` layout of the code lists."""
     return codebook.select(F.col("format").alias("fmt"), "code", "label")
+
+
+def revised_code_labels(code_labels: DataFrame, codebook: DataFrame, formats: tuple[str, ...] = (PORT_FORMAT, COUNTRY_FORMAT)) -> DataFrame:
+    """``code_labels`` with the lists named in ``formats`` replaced as a whole by those of a parsed label file."""
+    new = codebook.filter(F.col("format").isin(*formats)).select(F.col("format").alias("fmt"), "code", "label")
+    return code_labels.filter(~F.col("fmt").isin(*formats)).select("fmt", "code", "label").unionByName(new)

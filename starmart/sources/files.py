@@ -56,10 +56,11 @@ def snake_case(name: str) -> str:
 def scan_csv(spark: SparkSession, path: str, sep: str = ",", normalise_names: bool = True) -> DataFrame:
     """Read a CSV file with a header line; every column is text.
 
-    No schema is inferred, so values stay exactly as written.  With
-    ``normalise_names`` the header names become snake case.
+    No schema is inferred, so values stay exactly as written: quoted values
+    may hold separators, line breaks and doubled quotes.  An empty field is
+    NULL.  With ``normalise_names`` the header names become snake case.
     """
-    df = spark.read.csv(path, sep=sep, header=True, inferSchema=False,
+    df = spark.read.csv(path, sep=sep, header=True, inferSchema=False, quote='"', escape='"', multiLine=True,
                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     if normalise_names:
         df = df.toDF(*[snake_case(c) for c in df.columns])

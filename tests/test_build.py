@@ -36,7 +36,7 @@ def test_fact_is_partitioned_by_arrival_date(spark):
     out = new_run_dir(spark, "partitioned_star")
     build.build_star_tables(spark, inp.arrival_records, inp.code_labels, inp.raw("city_demographics"),
                             inp.raw("airport_codes"), out)
-    fact = spark.read.parquet(f"{out}/immigration")
+    fact = build.read_star(spark, out)["immigration"]
     plan = fact.filter(F.col("arrival_date") == F.lit("2016-04-30").cast("date"))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PartitionFilters: [isnotnull(arrival_date" in plan
