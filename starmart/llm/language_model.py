@@ -46,7 +46,7 @@ class Vocabulary:
         """Class of each token, and its count, or -1 for a word that isn't frequent."""
         at = np.minimum(np.searchsorted(self.hashes, found.hashes), max(0, len(self.hashes) - 1))
         known = self.hashes[at] == found.hashes if len(self.hashes) else np.zeros(len(at), bool)
-        shared = OWN_CLASSES + data[found.ends - 1].astype(np.int64) % SHARED_CLASSES
+        shared = OWN_CLASSES + tx.lower(data[found.ends - 1]).astype(np.int64) % SHARED_CLASSES
         if not len(self.hashes):
             return shared, np.full(len(at), -1)
         own = np.where(known, self.classes[at], -1)
@@ -60,7 +60,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, end, data, bounds in tx.blocks(batch["text"]):
             found = tx.tokens(data, bounds, tx.RUNS)
             word, at, n = np.unique(found.hashes, return_index=True, return_counts=True)
-            parts.append((np.append(word, _END_HASH), np.append(n, end - first), np.append(data[found.ends[at] - 1] % SHARED_CLASSES, SHARED_CLASSES)))
+            parts.append((np.append(word, _END_HASH), np.append(n, end - first), np.append(tx.lower(data[found.ends[at] - 1]) % SHARED_CLASSES, SHARED_CLASSES)))
         if parts:
             word, n, shared = (np.concatenate(x) for x in zip(*parts))
             word, at, inverse = np.unique(word, return_index=True, return_inverse=True)

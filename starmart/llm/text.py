@@ -54,6 +54,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def lower(data: np.ndarray) -> np.ndarray:
+    """Bytes with A to Z lower-cased."""
+    return _LOWER[data]
+
+
 def blocks(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Runs of rows of at most ``max_bytes`` text (one row at least).
 
