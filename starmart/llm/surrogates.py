@@ -4,7 +4,8 @@ Detected entities are e-mail and IP addresses, phone, card and social security
 numbers, secret tokens, and names after a title.  The same entity gets the same
 surrogate wherever it occurs, so texts stay coherent, and two entities never
 share one: surrogates are drawn from a keyed hash, compared over the whole
-corpus, and drawn again where they collide with each other or with real data.
+corpus, and drawn again where they collide with each other or with real data,
+names and addresses each time from a wider range, so that there is room for all.
 Column expressions only; no Python runs.
 """
 
@@ -74,14 +75,18 @@ def _surrogate(key: str, value: Column, attempt: Column) -> Column:
 
         return F.array_join(F.transform(F.split(text, ""), one), "")
 
-    email = F.concat(like(F.substring_index(value, "@", 1)), F.lit("@mail"), number(61, 100).cast("string"), F.lit(".example.org"))
-    ip = F.concat_ws(".", F.lit("10"), *[number(i, 256).cast("string") for i in range(3)])
+    wider = F.when(attempt > 0, F.substr(digest, F.lit(201), attempt * 2)).otherwise("")
+    email = F.concat(like(F.substring_index(value, "@", 1)), wider, F.lit("@mail"), number(61, 100).cast("string"), F.lit(".example.org"))
+    # First private addresses, then reserved ones, then any.
+    network = F.when(attempt < 2, 10).when(attempt < 6, 240 + number(3, 16)).otherwise(1 + number(3, 255))
+    ip = F.concat_ws(".", network.cast("string"), *[number(i, 256).cast("string") for i in range(3)])
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
     phone = F.concat(country, like(F.substr(value, F.length(country) + 1)))
 
     def name(gender: str, script: str) -> Column:
         syllables = F.array(*map(F.lit, _SYLLABLES[script]))
-        family = F.concat(*[F.get(syllables, number(i, 16)) for i in (1, 2, 3, 4)], F.lit(_ENDING[gender, script]))
+        length = F.sequence(F.lit(1), 4 + F.least(attempt, F.lit(20)) * 2)
+        family = F.concat(F.array_join(F.transform(length, lambda i: F.get(syllables, number(i, 16))), ""), F.lit(_ENDING[gender, script]))
         given = F.concat(F.get(F.array(*map(F.lit, _GIVEN[gender, script])), number(0, 16)), F.lit(" "))
         return F.concat(F.regexp_extract(value, r"^\S+ ", 0), F.when(same.contains(" "), given).otherwise(F.lit("")), F.initcap(family))
 

@@ -14,7 +14,7 @@ from starmart.llm.language_model import score_language
 from starmart.llm.learning import remainder
 from starmart.llm.pieces import PieceModel, decode_documents, encode_documents
 from starmart.llm.quality import fit_quality, keep_good, score_quality
-from starmart.llm.surrogates import replace_personal_data
+from starmart.llm.surrogates import entity_surrogates, replace_personal_data
 from starmart.llm.toxicity import toxicity_scores
 from starmart.llm.url_rules import SiteRule, WildcardAutomaton, judge_urls
 from tests.conftest import data_root
@@ -124,3 +124,25 @@ def test_language_model_beats_word_frequencies_on_unseen_documents(spark):
     scores = score_language(docs, remainder("doc_id", 7) == 2, frequent=500)
     total = scores.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert total[0] > total[1]
+
+
+def test_short_benchmark_items_are_found_inside_longer_texts(spark):
+    docs = documents(spark, ["before it four little words here and after it", "four little words", "Four little words, here!", "words here"])
+    benchmark = spark.createDataFrame([(1, "Four little words here"), (2, "after"), (3, "words here")], "item_id long, text string")
+    found = benchmark_matches(docs, benchmark)
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(0, 1), (0, 2), (0, 3), (2, 1), (2, 3), (3, 3)]
+
+
+def test_more_entities_than_one_draw_has_surrogates_for(spark):
+    # Made-up addresses with one letter before the @, and single family names.
+    mails = [f"{'abcdefghij'[i % 10]}@host{i}.example.net" for i in range(5_000)]
+    names = ["Mr " + "".join("bcdfghjklm"[int(d)] + "a" for d in f"{i:05}").capitalize() for i in range(100_000)]
+    entities = spark.createDataFrame([(v,) for v in mails + names], "value string")
+    drawn = entity_surrogates(entities, "key")
+    assert drawn.count() == drawn.select(F.lower("surrogate")).distinct().count() == 105_000
+
+
+def test_letter_case_does_not_change_a_score(spark):
+    texts = ["the cat sat on the mat", "a dog ran to the cat", "wordz here"] * 20 + ["some wordz", "some WORDZ", "Some Wordz"]
+    rows = {r["doc_id"]: r for r in score_language(documents(spark, texts), F.col("doc_id") >= 60).collect()}
+    assert len({(rows[i]["base_score"], rows[i]["score"]) for i in (60, 61, 62)}) == 1
