@@ -12,6 +12,7 @@ from scratch gives.
 
 from __future__ import annotations
 
+import functools
 import os
 from array import array
 from collections.abc import Iterator, Sequence
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from starmart.llm import text as tx
 
 _MARK = "▁"
-#: Words remembered by a task; beyond it the memory is emptied.
-_REMEMBERED = 100_000
+#: Words remembered by a worker, with some 200 bytes each; beyond it the memory is emptied.
+_REMEMBERED = 300_000
 
 
 class PieceModel:
@@ -61,7 +62,7 @@ class PieceModel:
         return cls([p.piece if p.type == 1 else "" for p in model.pieces], [p.score for p in model.pieces], [ids[f"<0x{b:02X}>"] for b in range(256)])
 
     def __reduce__(self):
-        return PieceModel, (self.pieces, self.scores.tolist(), self.byte_ids)  # remembered words stay behind
+        return _shared, (tuple(self.pieces), tuple(self.scores.tolist()), tuple(self.byte_ids))
 
     def _forget(self) -> None:
         self.known: dict[int, int] = {}  # word hash -> row of the table below
@@ -160,6 +161,12 @@ class PieceModel:
         return data[keep], np.concatenate(([0], np.cumsum(np.diff(bounds) - full)))
 
 
+@functools.lru_cache(maxsize=1)
+def _shared(pieces: tuple[str, ...], scores: tuple[float, ...], byte_ids: tuple[int, ...]) -> PieceModel:
+    """One model for all tasks of a worker, with the words it remembers."""
+    return PieceModel(pieces, scores, byte_ids)
+
+
 def _with_space(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     full = np.diff(bounds) > 0
     moved = np.concatenate(([0], np.cumsum(full)))
