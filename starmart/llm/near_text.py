@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from starmart.llm import text as tx
 from starmart.llm.components import connected_components, stored
 
-BANDS, BAND_ROWS = 24, 5
+#: At a similarity of 0.8, 999 of 1,000 pairs share a band; at 0.6, 3 of 10.
+BANDS, BAND_ROWS = 60, 10
 #: Buckets up to this size compare all their pairs at once; larger ones compare every member with the most central one first.
 SMALL_BUCKET = 8
 #: So many further centres a large bucket gets in the first round after that, and how their number grows with each round.

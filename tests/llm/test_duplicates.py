@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 
 from starmart.llm import near_text, text
 from starmart.llm.components import connected_components
+from starmart.llm.near_text import near_duplicates
 from starmart.llm.repeats import repeated_passages
 from starmart.llm.vectors import near_vectors
 
@@ -136,3 +138,24 @@ def test_repeated_passages_far_inside_a_long_text(spark):
     rows = [(1, shared, "en"), (2, filler[:cut] + shared + filler[cut:] + shared, "en")]
     got = {r["doc_id"]: (r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in repeated_passages(spark.createDataFrame(rows, DOCUMENTS)).collect()}
     assert got[1][:2] == (0, 0) and got[2] == (10_000, 2, hashlib.sha256(filler.encode()).hexdigest())
+
+
+def test_groups_hold_nearly_all_pairs_that_a_comparison_of_all_finds(spark):
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(500)]
+    texts = []
+    for _ in range(30):
+        origin = [rng.choice(words) for _ in range(rng.randint(40, 300))]
+        texts.append(" ".join(origin))
+        for _ in range(4):  # copies with some words changed, from nearly equal to unlike
+            copy = list(origin)
+            for i in rng.sample(range(len(copy)), rng.randint(1, max(1, len(copy) // 25))):
+                copy[i] = rng.choice(words)
+            texts.append(" ".join(copy))
+    runs = [Counter(tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)) for t in texts]
+    alike = [(a, b) for a in range(len(texts)) for b in range(a) if sum((runs[a] & runs[b]).values()) >= 0.8 * sum((runs[a] | runs[b]).values())]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    group = {r["doc_id"]: r["group_id"] for r in near_duplicates(docs).collect()}
+    together = sum(group[a] == group[b] for a, b in alike)
+    assert len(alike) > 40 and together >= 0.95 * len(alike)
+    assert all(a // 5 == group[a] // 5 for a in group)  # texts of different origin never meet
