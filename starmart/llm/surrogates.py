@@ -119,30 +119,42 @@ def entity_surrogates(entities: DataFrame, key: str) -> DataFrame:
         table = table.join(losers, F.col("value") == F.col("loser"), "left").select("value", "kind", (F.col("attempt") + F.col("loser").isNotNull().cast("int")).alias("attempt"))
 
 
-def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
-    """``documents`` with every entity in ``text`` replaced, and ``n_replaced`` added.
+def replace_personal_data(documents: DataFrame, key: str, count: str | None = "n_replaced") -> DataFrame:
+    """``documents`` with every entity in ``text`` replaced, and their number as ``count`` unless that is None.
 
-    All rows and columns stay; NULL and empty texts are unchanged.  ``key`` selects the surrogates: keep it secret,
-    and use the same one to get the same surrogates again.
+    All rows and columns stay, whatever their names, except that ``count`` takes the place of a column so called.
+    NULL and empty texts are unchanged.  ``key`` selects the surrogates: keep it secret, and use the same one to get
+    the same surrogates again.
     """
     spark = documents.sparkSession
+    columns = [c for c in documents.columns if c != count]
     # Most texts have no digit, @ or title at all; that is quick to see.
     has = F.coalesce(F.col("text").rlike(rf"[0-9@]|\b(?:{_MALE}|{_FEMALE})\b") & F.col("text").rlike(ENTITY), F.lit(False))
     found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     mentions = stored(spark, documents.where(has).select("doc_id", F.explode(F.array_distinct(found)).alias("value")).distinct(), "mentions")
     surrogates = entity_surrogates(mentions.select("value"), key)
-    of_document = stored(spark, mentions.join(surrogates, "value").groupBy(F.col("doc_id").alias("_id")).agg(
-        F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_surrogates")), "surrogates")
+    own, known, new = (_free_name(name, columns) for name in ("of", "surrogates", "new"))
+    of_document = stored(spark, mentions.join(surrogates, "value").groupBy(F.col("doc_id").alias(own)).agg(
+        F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias(known)), "surrogates")
 
-    pieces = documents.where(has).join(of_document, F.col("doc_id").eqNullSafe(F.col("_id")))
+    pieces = documents.where(has).join(of_document, F.col("doc_id").eqNullSafe(F.col(own)))
 
     def rebuild(values: Column) -> Column:
         def piece(between: Column, i: Column) -> Column:
-            return F.concat(between, F.coalesce(F.try_element_at("_surrogates", F.get(values, i)), F.lit("")))
+            return F.concat(between, F.coalesce(F.try_element_at(known, F.get(values, i)), F.lit("")))
 
         return F.struct(F.array_join(F.transform(F.split("text", ENTITY, -1), piece), "").alias("text"), F.size(values).alias("n"))
 
     # As the variable of a lambda the list of entities is extracted once.
-    replaced = pieces.withColumn("_new", F.explode(F.transform(F.array(found), rebuild)))
-    replaced = replaced.withColumns({"text": F.col("_new.text"), "n_replaced": F.col("_new.n")}).select(*documents.columns, "n_replaced")
-    return documents.where(~has).withColumn("n_replaced", F.lit(0)).unionByName(replaced)
+    replaced = pieces.withColumn(new, F.explode(F.transform(F.array(found), rebuild)))
+    rest = documents.where(~has)
+    if count is not None:
+        replaced, rest = replaced.withColumn(count, F.col(f"{new}.n")), rest.withColumn(count, F.lit(0))
+        columns.append(count)
+    return rest.select(*columns).unionByName(replaced.withColumn("text", F.col(f"{new}.text")).select(*columns))
+
+
+def _free_name(name: str, taken: list[str]) -> str:
+    while name.lower() in {c.lower() for c in taken}:
+        name += "_"
+    return name
