@@ -35,7 +35,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data and their new length."""
-    replaced = replace_personal_data(docs, surrogate_key(spark)).drop("n_replaced")
+    replaced = replace_personal_data(docs, surrogate_key(spark), count=None)
     return replaced.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
