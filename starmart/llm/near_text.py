@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from starmart.llm import text as tx
 from starmart.llm.components import connected_components, stored
 
-#: At a similarity of 0.8, 999 of 1,000 pairs share a band; at 0.6, 3 of 10.
+#: At a similarity of 0.8, some 995 of 1,000 pairs share a band; at 0.6, 3 of 10.
 BANDS, BAND_ROWS = 60, 10
+#: Coordinates of a signature; each lies in two or three bands, so that long bands don't need long signatures.
+COORDINATES = 240
 #: Buckets up to this size compare all their pairs at once; larger ones compare every member with the most central one first.
 SMALL_BUCKET = 8
 #: So many further centres a large bucket gets in the first round after that, and how their number grows with each round.
@@ -86,16 +88,25 @@ def dart_signatures(units: np.ndarray, offsets: np.ndarray, coordinates: int) ->
     return darts
 
 
+def band_coordinates(bands: int, band_rows: int) -> np.ndarray:
+    """The coordinates of every band: cut from as many shuffles of all coordinates as it takes."""
+    rng = np.random.default_rng(5)
+    shuffles = [rng.permutation(COORDINATES) for _ in range(-(-bands * band_rows // COORDINATES))]
+    return np.concatenate(shuffles)[:bands * band_rows].reshape(bands, band_rows)
+
+
 def signatures(documents: DataFrame, width: int = 5, bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
     """doc_id, a digest of the text (NULL for empty texts) and a hash for every band of coordinates."""
+    chosen = band_coordinates(bands, band_rows)
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, bounds in tx.blocks(batch["text"]):
                 units, offsets = weighted_units(data, bounds, width)
-                darts = dart_signatures(units, offsets, bands * band_rows).reshape(-1, bands, band_rows)
+                darts = dart_signatures(units, offsets, COORDINATES)
                 key = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(darts), 1))
                 for k in range(band_rows):
-                    key = tx.mix(key * np.uint64(0x9E3779B97F4A7C15) + darts[:, :, k])
+                    key = tx.mix(key * np.uint64(0x9E3779B97F4A7C15) + darts[:, chosen[:, k]])
                 some = np.diff(offsets) > 0
                 length = np.where(some, bands, 0)
                 keys = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(length))), pa.int32()), pa.array(key[some].reshape(-1).view(np.int64)))
