@@ -22,3 +22,8 @@ def test_build_star_prints_sizes(spark, capsys):
     lines = capsys.readouterr().out.strip().splitlines()
     assert [l.split("\t")[0] for l in lines] == ["staged_arrivals", "staged_cities", "staged_airports",
                                                  "immigration", "person", "destination", "flight", "airport"]
+    counts = new_run_dir(spark, "cli_counts")
+    assert main(["query", out, "SELECT count(*) AS total FROM immigration", counts]) == 0
+    assert str(spark.read.parquet(counts).first()["total"]) == dict(l.split("\t") for l in lines)["immigration"]
+    assert main(["compact", out]) == 0
+    assert len(capsys.readouterr().out.strip().splitlines()) == 5
