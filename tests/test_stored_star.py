@@ -71,7 +71,9 @@ def assert_same_star(got, wanted, tables=build.STAR):
         assert rows(got[name]) == rows(wanted[name]), name
 
 
-def test_daily_loads_equal_a_rebuild_where_places_share_a_key(spark, raw):
+@pytest.mark.parametrize("dimension_parts", [1, 24])
+def test_daily_loads_equal_a_rebuild_where_places_share_a_key(spark, raw, dimension_parts, monkeypatch):
+    monkeypatch.setattr(build, "_DIMENSION_PARTS", dimension_parts)
     out = new_run_dir(spark, "star")
     by_day = split_by_landing_day(raw[0], f"{out}/raw")
     assert_same_star(build.load_days(spark, by_day, *raw[1:], f"{out}/star"), rebuilt(*raw))
