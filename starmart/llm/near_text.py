@@ -13,6 +13,7 @@ long document costs little more than reading it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ COORDINATES = 240
 SMALL_BUCKET = 8
 #: So many further centres a large bucket gets in the first round after that, and how their number grows with each round.
 MORE_CENTRES, GROWTH = 16, 4
+#: Bits that a sketch keeps of every coordinate, and coordinates in one of its words.
+SKETCH_BITS, WORD = 4, 60
 #: Size of the filter for documents that are in any pair.
 FILTER_BITS = 1 << 23
 
@@ -95,8 +98,26 @@ def band_coordinates(bands: int, band_rows: int) -> np.ndarray:
     return np.concatenate(shuffles)[:bands * band_rows].reshape(bands, band_rows)
 
 
+def sketches(darts: np.ndarray) -> np.ndarray:
+    """SKETCH_BITS bits of every coordinate, as words of one bit each: all first bits, then all second ones, and so on."""
+    place = np.uint64(1) << np.arange(WORD, dtype=np.uint64)
+    words = darts.reshape(len(darts), -1, WORD)
+    return np.concatenate([((words >> np.uint64(63 - k) & np.uint64(1)) * place).sum(2, dtype=np.uint64) for k in range(SKETCH_BITS)], 1).view(np.int64)
+
+
+def can_be_similar(x: str, y: str, similarity: float) -> Column:
+    """Whether the sketches in columns ``x`` and ``y`` agree as often as texts of ``similarity`` do, less four standard deviations.
+
+    So some 3 of 100,000 pairs of just that similarity are passed over, and fewer of those above it.
+    """
+    least = similarity - 4 * (similarity * (1 - similarity) / COORDINATES) ** 0.5
+    words = COORDINATES // WORD
+    unlike = [reduce(Column.bitwiseOR, [F.col(x)[k].bitwiseXOR(F.col(y)[k]) for k in range(word, SKETCH_BITS * words, words)]) for word in range(words)]
+    return reduce(Column.__add__, map(F.bit_count, unlike)) <= COORDINATES * (1 - least) * (1 - 0.5 ** SKETCH_BITS)
+
+
 def signatures(documents: DataFrame, width: int = 5, bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
-    """doc_id, a digest of the text (NULL for empty texts) and a hash for every band of coordinates."""
+    """doc_id, a digest of the text (NULL for empty texts), a hash for every band of coordinates and a sketch of all coordinates."""
     chosen = band_coordinates(bands, band_rows)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,11 +131,12 @@ def signatures(documents: DataFrame, width: int = 5, bands: int = BANDS, band_ro
                 some = np.diff(offsets) > 0
                 length = np.where(some, bands, 0)
                 keys = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(length))), pa.int32()), pa.array(key[some].reshape(-1).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"][first:end], batch["digest"][first:end], keys], ["doc_id", "digest", "bands"])
+                sketch = pa.FixedSizeListArray.from_arrays(pa.array(sketches(darts).reshape(-1)), SKETCH_BITS * COORDINATES // WORD).cast(pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"][first:end], batch["digest"][first:end], keys, sketch], ["doc_id", "digest", "bands", "sketch"])
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                             F.when(F.length("text") > 0, F.unhex(F.md5("text"))).alias("digest"))
-    return rows.mapInArrow(sign, "doc_id long, digest binary, bands array<bigint>")
+    return rows.mapInArrow(sign, "doc_id long, digest binary, bands array<bigint>, sketch array<bigint>")
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -235,7 +257,8 @@ def _links(documents: DataFrame, leaders: DataFrame, similarity: float, width: i
     with those of the other components, until all that have not been a centre
     are in one component.  One minus the similarity is a metric, so two members
     whose distances from the first centre differ too much need no comparison.
-    Nor do two that consist too much of what no other member has.
+    Nor do two that consist too much of what no other member has, or whose
+    signatures agree too seldom.
     """
     spark = documents.sparkSession
     pairs, large = _candidates(leaders)
@@ -260,12 +283,14 @@ def _links(documents: DataFrame, leaders: DataFrame, similarity: float, width: i
         if placed.isEmpty():
             return links
         if centres == MORE_CENTRES:
-            able = stored(spark, _linkable(placed.select("doc_id"), units, similarity), "linkable")
+            able = _linkable(placed.select("doc_id"), units, similarity).join(leaders.select("doc_id", "sketch"), "doc_id")
+            able = stored(spark, able, "linkable")
         placed = placed.join(able, "doc_id")
         centre = placed.where("chosen").select("bucket", F.col("doc_id").alias("a"), F.col("far").alias("far_a"), F.col("component").alias("component_a"),
-                                                F.col("units").alias("units_a"), F.col("common").alias("common_a"))
+                                                F.col("units").alias("units_a"), F.col("common").alias("common_a"), F.col("sketch").alias("sketch_a"))
         most = F.least("common", "common_a")  # units that both can have
         near = (F.abs(F.col("far") - F.col("far_a")) <= 1 - similarity + 1e-9) & (most >= similarity * (F.col("units") + F.col("units_a") - most) - 1e-6)
+        near &= can_be_similar("sketch", "sketch_a", similarity)
         more = placed.join(centre, "bucket").where((F.col("component") != F.col("component_a")) & near).select("a", F.col("doc_id").alias("b"))
         compared = _compared(stored(spark, _ordered(more), "candidates"), units)
         # A component's members stay linked through its smallest one.
@@ -287,7 +312,8 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, width: int =
     spark = documents.sparkSession
     signed = stored(spark, signatures(documents, width), "signatures")
     copies = signed.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("leader"))
-    leaders = signed.join(copies, "digest").where("doc_id = leader").dropDuplicates(["doc_id"]).select("doc_id", "bands")
+    copies = stored(spark, copies, "leaders")  # read again, so that the joins can split a digest that very many documents share
+    leaders = signed.join(copies, "digest").where("doc_id = leader").dropDuplicates(["doc_id"]).select("doc_id", "bands", "sketch")
     links = _links(documents, leaders, similarity, width)
     same_id = signed.join(copies, "digest").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).where("a != b")
     groups = connected_components(links.union(same_id))
