@@ -137,7 +137,7 @@ def repeated_passages(documents: DataFrame, length: int = 50, filter_bits: int =
     A filter of ``filter_bits`` bits, the same size for any input, spares anchors of one document the shuffle.
     """
     spark = documents.sparkSession
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.hash(F.coalesce("text", F.lit(""))).alias("digest"))  # tells rows apart that repeat a doc_id
     known = rows.where("doc_id is not null")
     volume = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 16 + volume // (4 << 20)
@@ -185,22 +185,24 @@ def repeated_passages(documents: DataFrame, length: int = 50, filter_bits: int =
                 at, doc = kept[later], own[later]
                 settled = np.stack([ids[row + doc], digests[row + doc], start[at] - bounds[doc], (1 << windows[at]) - 1])
                 kept, own = kept[~later], own[~later]
-                yield pa.RecordBatch.from_arrays([pa.array([int(ids[row] % buckets)], pa.int32()), *[pa.array([b""], pa.binary())] * 7, pa.array([settled.T.tobytes()], pa.binary())], _SEGMENT)
+                yield pa.RecordBatch.from_arrays([pa.array([int(ids[row] % buckets)], pa.int32()), *[pa.array([b""], pa.binary())] * 6, pa.array([settled.T.tobytes()], pa.binary())], _SEGMENT)
                 cuts = np.searchsorted(bucket[kept], np.arange(buckets + 1).astype(np.uint64))
                 packed = []
                 some = np.flatnonzero(np.diff(cuts))
                 for k in some:
                     at, doc = kept[cuts[k]:cuts[k + 1]], own[cuts[k]:cuts[k + 1]]
-                    packed.append([part.tobytes() for part in (ids[row + doc], digests[row + doc], (start[at] - bounds[doc]).astype(np.int32), windows[at].astype(np.uint8), anchor[at], inside[at].astype(np.uint8),
+                    packed.append([part.tobytes() for part in (ids[row + doc], digests[row + doc], (start[at] - bounds[doc]).astype(np.int32), windows[at].astype(np.uint8), inside[at].astype(np.uint8),
                                                                data[tx.ragged(start[at], windows[at] + length - 1)])])
-                yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *[pa.array([p[i] for p in packed], pa.binary()) for i in range(7)], pa.nulls(len(some), pa.binary())], _SEGMENT)
+                yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *[pa.array([p[i] for p in packed], pa.binary()) for i in range(6)], pa.nulls(len(some), pa.binary())], _SEGMENT)
 
     def judge(table: pa.Table) -> pa.Table:
-        kinds = (np.int64, np.int64, np.int32, np.uint8, np.uint64, np.uint8, np.uint8)
-        doc, digest, at, windows, anchor, inside, data = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in zip(_SEGMENT[1:], kinds))
+        kinds = (np.int64, np.int32, np.int32, np.uint8, np.uint8, np.uint8)
+        doc, digest, at, windows, inside, data = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in zip(_SEGMENT[1:], kinds))
         windows = windows.astype(np.int64)
         sizes = windows + length - 1
-        mask = earliest_windows(data, np.cumsum(sizes) - sizes, windows, anchor, inside.astype(np.int64), doc, length)
+        starts = np.cumsum(sizes) - sizes
+        anchor = tx.span_hashes(data, starts + inside, starts + inside + _ANCHOR)
+        mask = earliest_windows(data, starts, windows, anchor, inside.astype(np.int64), doc, length)
         settled = np.frombuffer(b"".join(x or b"" for x in table["settled"].to_pylist()), np.int64).reshape(-1, 4).T
         doc, digest, at = np.append(doc, settled[0]), np.append(digest, settled[1]), np.append(at, settled[2])
         mask = np.append(mask, settled[3].astype(np.uint64))
@@ -211,7 +213,7 @@ def repeated_passages(documents: DataFrame, length: int = 50, filter_bits: int =
         return pa.table({"doc_id": doc[hit][new], "digest": digest[hit][new],
                          "marks": pa.array([pairs[a:b].tobytes() for a, b in zip(new, np.append(new[1:], len(hit)))], pa.binary())})
 
-    dealt = known.mapInArrow(segments, "bucket int, doc binary, digest binary, at binary, windows binary, anchor binary, inside binary, data binary, settled binary")
+    dealt = known.mapInArrow(segments, "bucket int, doc binary, digest binary, at binary, windows binary, inside binary, data binary, settled binary")
     marks = stored(spark, dealt.groupBy("bucket").applyInArrow(judge, "doc_id long, digest long, marks binary"), "marks")
     marks = marks.groupBy(F.col("doc_id").alias("_doc"), F.col("digest").alias("_digest")).agg(F.collect_list("marks").alias("marks"))
 
@@ -238,4 +240,4 @@ def repeated_passages(documents: DataFrame, length: int = 50, filter_bits: int =
     return joined.select("doc_id", "text", "marks").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
 
 
-_SEGMENT = ["bucket", "doc", "digest", "at", "windows", "anchor", "inside", "data", "settled"]
+_SEGMENT = ["bucket", "doc", "digest", "at", "windows", "inside", "data", "settled"]
