@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.relational import top_per_group, with_position
 from starmart.operators.sphere import nearest_site
+from starmart.plans.staging import STAGED_ARRIVALS_SQL
 from starmart.plans.star import STAR_CTES
 
 Star = Mapping[str, DataFrame]
@@ -351,6 +352,26 @@ def destinations_with_airports(star: Star, staged_airports: DataFrame) -> DataFr
     return star["destination"].join(airports, ["city", "state"], "left").select(*star["destination"].columns, F.coalesce("airports", F.lit(0)).alias("airports"))
 
 
+
+def city_makeup_by_origin(staged: DataFrame, raw_cities: DataFrame) -> DataFrame:
+    """Per country and ethnic group: arrivals at cities with a known share of the group, the mean of those shares,
+    and the same mean over the arrivals from all countries.
+
+    Cities are matched by name and state code, whatever their case and outer spaces.  Arrivals are counted per
+    country and city before the join.
+    """
+    people, group = F.col("total_population").try_cast("double"), F.col("count").try_cast("double")
+    shares = (raw_cities.filter(people > 0).select(F.lower(F.trim("city")).alias("_city"), F.lower(F.trim("state_code")).alias("_state"), "race", (group / people).alias("_share"))
+              .filter(F.col("_share").isNotNull()).distinct().groupBy("_city", "_state", "race").agg(F.avg("_share").alias("_share")))
+    visits = (staged.dropna(subset=["person_country", "destination_city", "destination_state"])
+              .groupBy(F.col("person_country").alias("country"), F.lower(F.trim("destination_city")).alias("_city"), F.lower(F.trim("destination_state")).alias("_state"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    sums = visits.join(shares, ["_city", "_state"]).groupBy("country", "race").agg(F.sum("_n").alias("arrivals"), F.sum(F.col("_n") * F.col("_share")).alias("_sum"))
+    everyone = Window.partitionBy("race")
+    return sums.select("country", "race", "arrivals", (F.col("_sum") / F.col("arrivals")).alias("avg_share"),
+                       (F.sum("_sum").over(everyone) / F.sum("arrivals").over(everyone)).alias("overall_share"))
+
+
 # Reference SQL (DuckDB dialect over the raw tables registered by name) stating
 # what each query returns.
 
@@ -577,3 +598,17 @@ SELECT state, count(*) AS arrivals, avg(age) AS avg_age,
           (SELECT a.flight_id FROM air a JOIN place q USING (destination_id) WHERE q.state = place.state)) AS airlines
 FROM air JOIN place USING (destination_id) GROUP BY state
 """
+
+CITY_MAKEUP_BY_ORIGIN_SQL = f"""
+WITH share AS (
+  SELECT lower(trim(city, ' ')) AS city, lower(trim(state_code, ' ')) AS state, race,
+         avg(DISTINCT TRY_CAST("count" AS DOUBLE) / TRY_CAST(total_population AS DOUBLE)) AS share
+  FROM city_demographics WHERE TRY_CAST(total_population AS DOUBLE) > 0 AND TRY_CAST("count" AS DOUBLE) IS NOT NULL GROUP BY ALL),
+visit AS (
+  SELECT person_country AS country, race, share
+  FROM ({STAGED_ARRIVALS_SQL}) JOIN share ON lower(trim(destination_city, ' ')) = city AND lower(trim(destination_state, ' ')) = state
+  WHERE person_country IS NOT NULL)
+SELECT country, race, count(*) AS arrivals, avg(share) AS avg_share,
+       (SELECT avg(share) FROM visit AS v WHERE v.race IS NOT DISTINCT FROM visit.race) AS overall_share
+FROM visit GROUP BY country, race
+"""
