@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from starmart.llm import near_text, text
 from starmart.llm.components import connected_components
@@ -159,3 +160,15 @@ def test_groups_hold_nearly_all_pairs_that_a_comparison_of_all_finds(spark):
     together = sum(group[a] == group[b] for a, b in alike)
     assert len(alike) > 40 and together >= 0.95 * len(alike)
     assert all(a // 5 == group[a] // 5 for a in group)  # texts of different origin never meet
+
+
+def test_sketches_pass_similar_signatures_only(spark):
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 1 << 64, (200, near_text.COORDINATES), np.uint64)
+    rows = []
+    for alike in (1.0, 0.8, 0.5, 0.0):
+        other = np.where(rng.random(base.shape) < alike, base, rng.integers(0, 1 << 64, base.shape, np.uint64))
+        rows += [(alike, x.tolist(), y.tolist()) for x, y in zip(near_text.sketches(base), near_text.sketches(other))]
+    pairs = spark.createDataFrame(rows, "alike double, x array<bigint>, y array<bigint>")
+    passed = {r["alike"]: r["n"] for r in pairs.groupBy("alike").agg(F.count_if(near_text.can_be_similar("x", "y", 0.8)).alias("n")).collect()}
+    assert passed == {1.0: 200, 0.8: 200, 0.5: 0, 0.0: 0}
