@@ -177,6 +177,15 @@ def test_stored_star_answers_sql_without_raw_records(spark, raw):
     assert all(f"{out}/" in f for f in day.inputFiles())
 
 
+def test_sql_over_the_star_broadcasts_neither_flights_nor_facts(spark):
+    # With files this small Spark would broadcast whatever it may.
+    from tests.conftest import data_root
+    plan = jobs.run_sql_over_star(spark, data_root("sf0.001"))._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [" in line]
+    assert [line for line in joins if "[flight_id#" in line and "SortMergeJoin" in line]
+    assert all("BuildRight" in line for line in joins if "BroadcastHashJoin" in line and "airport_id#" in line)
+
+
 def test_questions_about_places_with_one_key_and_about_all_days(spark, raw):
     tables = rebuilt(*raw)
     located = queries.arrivals_by_location(tables).collect()
