@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.expressions import sas_day
+from starmart.functions.expressions import concat_as_text, sas_day
 from starmart.operators.relational import latest_per_key
 from starmart.plans.staging import stage_arrivals
 from starmart.plans.star import fact_immigration
@@ -85,16 +85,20 @@ def fact_changes(raw: DataFrame, code_labels: DataFrame) -> DataFrame:
 
     A record's state on a day is the fact row of its latest version by then.  Copies, versions replaced on the
     day they land and corrections that leave the fact row as it was are no change.
+
+    The changes come dealt out and sorted by day, ready to be stored so.  Keys travel as the text they are hashed
+    from, since hashes are long and hardly compress.
     """
     staged = stage_arrivals(raw, code_labels, keep=("landed_at",))
-    fact = fact_immigration(staged, keep=("landed_at",)).withColumn("export_day", F.to_date("landed_at"))
+    fact = fact_immigration(staged, key=concat_as_text, keep=("landed_at",)).withColumn("export_day", F.to_date("landed_at"))
     states = latest_per_key(fact, ["immigration_id", "export_day"], "landed_at").drop("landed_at")
     columns = [c for c in states.columns if c != "export_day"]
     state = F.struct(*columns)
     before = F.lag(state).over(Window.partitionBy("immigration_id").orderBy("export_day"))
     change = F.when(F.col("_before").isNull(), "insert").when(~F.col("_before").eqNullSafe(state), "update")
     changes = states.withColumn("_before", before).withColumn("change", change).filter("change IS NOT NULL")
-    return changes.select("export_day", "change", *columns)
+    by_day = changes.select("export_day", "change", *columns).hint("rebalance", "export_day").sortWithinPartitions("export_day", "flight_id")
+    return by_day.withColumns({key: F.sha2(key, 256) for key in ("destination_id", "airport_id", "flight_id", "person_id")})
 
 
 # Reference SQL (DuckDB dialect over the raw tables registered by name) stating what each analysis returns.

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import jobs, release, star
+from starmart.plans import deliveries, jobs, release, star
 from starmart.sources.schemas import STAGED_ARRIVALS
 from tests.conftest import assert_same_rows, data_root
 
@@ -25,6 +25,12 @@ def test_exports_in_order_give_the_corrected_fact_table(spark, scale):
     assert_same_rows(last.select("r.*"), root, star.MERGED_FACT_SQL)
 
 
+def test_exported_keys_are_hashed_after_the_last_shuffle(spark):
+    inp = jobs.Inputs(spark, data_root("sf0.001"))
+    plan = deliveries.fact_changes(inp.arrival_records, inp.code_labels)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RebalancePartitions" in plan and "sha2(" not in plan.partition("RebalancePartitions")[2]
+
+
 def test_records_are_released_where_enough_look_alike(spark):
     # Travellers made up for the test: (date, birth year, gender, state, country).
     day, next_day = dt.date(2016, 4, 1), dt.date(2016, 4, 2)
