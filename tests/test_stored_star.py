@@ -186,6 +186,14 @@ def test_sql_over_the_star_broadcasts_neither_flights_nor_facts(spark):
     assert all("BuildRight" in line for line in joins if "BroadcastHashJoin" in line and "airport_id#" in line)
 
 
+def test_wide_arrivals_are_shuffled_for_flights_only(spark):
+    from tests.conftest import data_root
+    plan = jobs.denormalized_arrivals(spark, data_root("sf0.001"))._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [" in line]
+    assert "SortMergeJoin" in joins[0] and "_flight_id#" in joins[0]
+    assert not [line for line in joins[1:] if "SortMergeJoin" in line]
+
+
 def test_questions_about_places_with_one_key_and_about_all_days(spark, raw):
     tables = rebuilt(*raw)
     located = queries.arrivals_by_location(tables).collect()
