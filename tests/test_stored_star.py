@@ -80,6 +80,15 @@ def test_daily_loads_equal_a_rebuild_where_places_share_a_key(spark, raw, dimens
     assert_same_star(build.load_days(spark, by_day, *raw[1:], f"{out}/star", DAYS[1:2]), rebuilt(*raw))
 
 
+def test_fact_rows_of_the_next_days_are_stored_before_the_star_takes_them_up(spark, raw, monkeypatch):
+    steps, write, publish = [], TableStore.write, TableStore.publish
+    monkeypatch.setattr(TableStore, "write", lambda self, table, *args, **options: (steps.append(table), write(self, table, *args, **options))[1])
+    monkeypatch.setattr(TableStore, "publish", lambda self, *args: (steps.append("publish"), publish(self, *args))[1])
+    build.load_days(spark, *raw, new_run_dir(spark, "star"))
+    first = steps.index("publish")
+    assert steps[first + 1:first + 4] == ["immigration"] * 3 and steps.count("publish") == 4
+
+
 def test_a_day_loaded_again_replaces_its_rows_in_a_rebuilt_star(spark, raw):
     out = new_run_dir(spark, "star")
     build.build_star_tables(spark, *raw, out, check=False)
