@@ -184,6 +184,7 @@ def test_stored_star_answers_sql_without_raw_records(spark, raw):
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(arrival_date" in plan
     assert all(f"{out}/" in f for f in day.inputFiles())
+    assert all(f.endswith(".zstd.parquet") for f in day.inputFiles())
 
 
 def test_sql_over_the_star_broadcasts_neither_flights_nor_facts(spark):
