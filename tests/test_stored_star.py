@@ -111,6 +111,15 @@ def test_corrections_leave_the_latest_version_in_any_order(spark, raw, order):
         assert missing.isEmpty() and loaded[name].count() == loaded[name].distinct().count()
 
 
+def test_days_with_corrections_are_prepared_together_and_may_repeat(spark, raw, monkeypatch):
+    together, write = [], TableStore.write_by_day
+    monkeypatch.setattr(TableStore, "write_by_day", lambda self, table, *args: (together.append(table), write(self, table, *args))[1])
+    out = new_run_dir(spark, "star")
+    loaded = build.load_days(spark, *raw, out, [*DAYS, *DAYS[-1:]], corrections=True)
+    assert sorted(together) == sorted(build.STAR)  # each table once for all days
+    assert loaded["immigration"].count() == loaded["immigration"].select("immigration_id").distinct().count() == 6
+
+
 def test_a_stopped_run_changes_nothing_and_can_run_again(spark, raw, monkeypatch):
     out = new_run_dir(spark, "star")
     build.load_days(spark, *raw, out, DAYS[:2], corrections=True)
