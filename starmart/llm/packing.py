@@ -146,8 +146,11 @@ def _ranks(values: np.ndarray, seen: np.ndarray) -> np.ndarray:
 def encoded_tails(documents: DataFrame, tokenizer: str, size: int, end_id: int) -> DataFrame:
     """Ids of every document with ``end_id`` after them, the length of its tail, and its ranks in the task that read it.
 
-    ``tail`` has 0 to ``size - 1`` ids; ``nth`` counts earlier tails of this
-    length and ``nth_full`` earlier full sequences of the task.
+    ``ids`` are little-endian 32-bit numbers in one binary value: as an array,
+    Spark would hold each batch of them several times over.  They fill ``full``
+    sequences; ``tail`` has the 0 to ``size - 1`` ids left.  ``nth`` counts
+    earlier tails of this length and ``nth_full`` earlier full sequences of the
+    task.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task = _encoder(tokenizer), TaskContext.get().partitionId()
@@ -155,18 +158,19 @@ def encoded_tails(documents: DataFrame, tokenizer: str, size: int, end_id: int)
         for batch in batches:
             for first, end, data, bounds in tx.blocks(batch["text"]):
                 ids, offsets = encoder.encode(data, bounds)
-                ids = np.insert(ids, offsets[1:], end_id).astype(np.int32)
+                ids = np.insert(ids, offsets[1:], end_id).astype("<i4")
                 offsets = offsets + np.arange(len(offsets))
                 full, tail = np.divmod(np.diff(offsets), size)
                 nth_full = full_before + np.cumsum(full) - full
                 full_before += int(full.sum())
+                packed = pa.Array.from_buffers(pa.binary(), end - first, [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][first:end], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)), pa.array(tail.astype(np.int32)),
+                    [batch["doc_id"][first:end], packed, pa.array(full), pa.array(tail.astype(np.int32)),
                      pa.array(np.full(end - first, task, np.int32)), pa.array(_ranks(tail, seen)), pa.array(nth_full)],
-                    ["doc_id", "ids", "tail", "task", "nth", "nth_full"])
+                    ["doc_id", "ids", "full", "tail", "task", "nth", "nth_full"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        encode, "doc_id long, ids array<int>, tail int, task int, nth long, nth_full long")
+        encode, "doc_id long, ids binary, full long, tail int, task int, nth long, nth_full long")
 
 
 @dataclass
@@ -264,7 +268,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, size: int = 1024, end_i
     encoded = stored(spark, encoded_tails(documents, tokenizer, size, end_id), "encoded")
     # Of each task: how many tails of each length, and full sequences (counted under the length size).
     tails = encoded.where("tail > 0").groupBy("task", F.col("tail").alias("length")).agg(F.count("*").alias("n"))
-    full = encoded.groupBy("task").agg(F.sum(F.floor(F.size("ids") / size)).alias("n")).select("task", F.lit(size).alias("length"), "n")
+    full = encoded.groupBy("task").agg(F.sum("full").alias("n")).select("task", F.lit(size).alias("length"), "n")
     counts = stored(spark, tails.unionByName(full), "lengths")
     plan = plan_packs({r["length"]: r["n"] for r in counts.where(F.col("length") < size).groupBy("length").agg(F.sum("n").alias("n")).collect()}, size)
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
@@ -278,18 +282,18 @@ def pack_documents(documents: DataFrame, tokenizer: str, size: int = 1024, end_i
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = np.ascontiguousarray(batch["ids"].flatten(), "<i4")
-            total = np.asarray(pa.compute.list_value_length(batch["ids"])).astype(np.int64)
-            tail, rank, full_rank = (np.asarray(batch[c]).astype(np.int64) for c in ("tail", "rank", "full_rank"))
-            row, start, length, sequence, offset = _pieces(plan, size, total, tail, rank, full_rank)
-            first = (np.cumsum(total) - total)[row] + start
-            raw = memoryview(ids).cast("B")
-            crc = np.array([zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(first.tolist(), (first + length).tolist())], np.int64)
-            columns = [batch["doc_id"].take(pa.array(row)), *map(pa.array, (start, length, crc, total[row], sequence, offset))]
-            if with_ids:
-                ends = np.concatenate(([0], np.cumsum(length)))
-                columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids[tx.ragged(first, length)])))
-            yield pa.RecordBatch.from_arrays(columns, names)
+            for begin, end, data, bounds in tx.blocks(batch["ids"], 1 << 22):
+                total = np.diff(bounds) // 4
+                tail, rank, full_rank = (np.asarray(batch[c][begin:end]).astype(np.int64) for c in ("tail", "rank", "full_rank"))
+                row, start, length, sequence, offset = _pieces(plan, size, total, tail, rank, full_rank)
+                first = bounds[row] // 4 + start
+                raw = memoryview(data)
+                crc = np.array([zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(first.tolist(), (first + length).tolist())], np.int64)
+                columns = [batch["doc_id"][begin:end].take(pa.array(row)), *map(pa.array, (start, length, crc, total[row], sequence, offset))]
+                if with_ids:
+                    ends = np.concatenate(([0], np.cumsum(length)))
+                    columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(data.view("<i4")[tx.ragged(first, length)])))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * with_ids]
     return ranked.mapInArrow(place, ", ".join(f"{n} {'array<int>' if n == 'ids' else 'long'}" for n in names))

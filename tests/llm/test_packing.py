@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from starmart.llm import text as tx
-from starmart.llm.packing import TokenEncoder, pack_documents, packed_sequences, plan_packs, read_tokenizer
+from starmart.llm.packing import TokenEncoder, encoded_tails, pack_documents, packed_sequences, plan_packs, read_tokenizer
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +59,14 @@ def test_every_id_is_in_one_piece_and_little_is_padded(spark, model):
     assert pack_documents(documents.limit(0), model, size).count() == 0
 
 
+def test_ids_travel_as_bytes_and_are_counted_where_they_are_made(spark, model):
+    texts = ["a few words", " ".join(["word"] * 20), None]
+    rows = encoded_tails(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model, 8, 0).collect()
+    for r in rows:
+        ids = Tokenizer.from_str(model).encode(texts[r["doc_id"]] or "", add_special_tokens=False).ids + [0]
+        assert bytes(r["ids"]) == np.array(ids, "<i4").tobytes() and (r["full"], r["tail"]) == divmod(len(ids), 8)
+
+
 def test_tails_are_whole_where_packs_have_room():
     plan = plan_packs({60: 10, 40: 10, 24: 10, 4: 15, 2: 2}, 64)
     assert (plan.places[:, 3] >= 0).all() and plan.packs == 21
