@@ -122,7 +122,7 @@ def signatures(documents: DataFrame, width: int = 5, bands: int = BANDS, band_ro
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, bounds in tx.blocks(batch["text"]):
+            for first, end, data, bounds in tx.blocks(batch["text"], 1 << 19):
                 units, offsets = weighted_units(data, bounds, width)
                 darts = dart_signatures(units, offsets, COORDINATES)
                 key = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(darts), 1))
@@ -188,7 +188,7 @@ def _unit_sets(documents: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             bit = np.asarray(batch["bit"])
             batch = batch.filter(pa.array(maybe.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1))
-            for first, end, data, bounds in tx.blocks(batch["text"]):
+            for first, end, data, bounds in tx.blocks(batch["text"], 1 << 19):
                 units, at = weighted_units(data, bounds, width)
                 short = (units >> np.uint64(32)).astype(np.uint32)
                 own = pa.array([np.sort(short[a:b]).tobytes() for a, b in zip(at, at[1:])], pa.binary())

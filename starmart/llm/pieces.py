@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from starmart.llm import text as tx
 
 _MARK = "▁"
-#: Words remembered by a worker, with some 200 bytes each; beyond it the memory is emptied.
+#: Words remembered by a worker, with some 50 bytes each; beyond it the memory is emptied.
 _REMEMBERED = 300_000
 
 
@@ -38,14 +38,14 @@ class PieceModel:
         self.ids = {p: i for i, p in enumerate(self.pieces) if i not in special}
         if any(_MARK in p.lstrip(_MARK) or "\n" in p for p in self.ids):
             raise ValueError("pieces that go on after a space or line break are not supported")
-        self.tails = {p[i:]: p[i:] in self.ids for p in self.ids for i in range(len(p))}  # ends of pieces, and whether they are pieces
+        self.tails = {p[i:]: self.ids.get(p[i:], -1) for p in self.ids for i in range(len(p))}  # ends of pieces; -1 if that is no piece
         text = [p.replace(_MARK, " ").encode() for p in self.pieces]
         for value, i in enumerate(self.byte_ids):
             text[i] = bytes([value])
         self.size = np.array([len(t) for t in text])
         self.start = np.cumsum(self.size) - self.size
         self.bytes = np.frombuffer(b"".join(text), np.uint8)
-        self.allowed: dict[tuple[str, str], bool] = {}
+        self.allowed: dict[int, bool] = {}  # by the first piece's id times the number of pieces, plus the second one's id
         self._forget()
 
     @classmethod
@@ -65,7 +65,8 @@ class PieceModel:
         return _shared, (tuple(self.pieces), tuple(self.scores.tolist()), tuple(self.byte_ids))
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}  # word hash -> row of the table below
+        # Arrays, as a worker keeps them also while it does other work: sorted word hashes, and their rows of the table below.
+        self.known, self.row = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.flat, self.first = array("i"), array("q", [0])
         if len(self.allowed) > 2 * _REMEMBERED:
             self.allowed.clear()
@@ -86,8 +87,8 @@ class PieceModel:
 
     def encode_words(self, words: Sequence[str]) -> Iterator[tuple[str, list[int]]]:
         """Each distinct word, in sorted order, with its piece ids."""
-        ids, allowed, tails = self.ids, self.allowed, self.tails
-        last: list[str] = [""]  # last[i]: last piece of the first i characters
+        ids, allowed, tails, pieces = self.ids, self.allowed, self.tails, self.pieces
+        last = [-1]  # last[i]: last piece of the first i characters; a character without a piece is below 0
         before = ""
         for word in sorted(set(words)):
             common = 0
@@ -97,17 +98,17 @@ class PieceModel:
                 common += 1
             del last[common + 1:]
             for end in range(common + 1, len(word) + 1):
-                best = word[end - 1]  # a character without a piece stands alone
+                best = ids.get(word[end - 1], ~ord(word[end - 1]))
                 for begin in range(end - 1, -1, -1):
-                    piece = word[begin:end]
-                    whole = tails.get(piece)
-                    if whole is None:
+                    piece = tails.get(word[begin:end])
+                    if piece is None:
                         break
-                    if whole:
-                        pair = last[begin], piece
-                        fits = allowed.get(pair)
+                    if piece >= 0:
+                        left = last[begin]
+                        pair = left * len(pieces) + piece
+                        fits = left < 0 or allowed.get(pair)
                         if fits is None:
-                            fits = allowed[pair] = pair[0] not in ids or self._merges_to(*pair)
+                            fits = allowed[pair] = self._merges_to(pieces[left], pieces[piece])
                         if fits:
                             best = piece
                             break
@@ -116,8 +117,18 @@ class PieceModel:
             while end:
                 piece = last[end]
                 path.append(piece)
-                end -= len(piece)
-            yield word, [i for p in reversed(path) for i in ((ids[p],) if p in ids else [self.byte_ids[b] for b in p.encode()])]
+                end -= len(pieces[piece]) if piece >= 0 else 1
+            yield word, [i for p in reversed(path) for i in ((p,) if p >= 0 else [self.byte_ids[b] for b in chr(~p).encode()])]
+
+    def _remember(self, hashes: np.ndarray, words: list[str]) -> None:
+        place = {}
+        for word, pieces in self.encode_words(words):
+            place[word] = len(self.first) - 1
+            self.flat.extend(pieces)
+            self.first.append(len(self.flat))
+        known = np.concatenate((self.known, hashes))
+        order = np.argsort(known, kind="stable")
+        self.known, self.row = known[order], np.concatenate((self.row, np.array([place[w] for w in words], np.int32)))[order]
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of some rows' UTF-8 bytes, and the rows' offsets in them.  Every row that isn't empty starts with an added space."""
@@ -134,16 +145,11 @@ class PieceModel:
         word, example, inverse = np.unique(tx.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.known) > _REMEMBERED:
             self._forget()
-        raw = data.tobytes()
-        new = {h: raw[starts[i]:ends[i]].decode("utf-8", "replace").replace(" ", _MARK)
-               for h, i in zip(word.tolist(), example.tolist()) if h not in self.known}
-        place = {}
-        for text, pieces in self.encode_words(list(new.values())):
-            place[text] = len(self.first) - 1
-            self.flat.extend(pieces)
-            self.first.append(len(self.flat))
-        self.known.update((h, place[text]) for h, text in new.items())
-        row = np.array([self.known[h] for h in word.tolist()])[inverse]
+        new = np.flatnonzero(np.searchsorted(self.known, word) == np.searchsorted(self.known, word, "right"))
+        if len(new):
+            raw = data.tobytes()
+            self._remember(word[new], [raw[starts[i]:ends[i]].decode("utf-8", "replace").replace(" ", _MARK) for i in example[new].tolist()])
+        row = self.row[np.searchsorted(self.known, word)][inverse]
         first = np.frombuffer(self.first, np.int64).copy()
         length = first[row + 1] - first[row]
         ids = np.frombuffer(self.flat, np.int32)[tx.ragged(first[row], length)]
@@ -182,7 +188,7 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, bounds in tx.blocks(batch["text"]):
+            for first, end, data, bounds in tx.blocks(batch["text"], 1 << 18):
                 ids, offsets = model.encode(data, bounds)
                 back, at = model.decode(ids, offsets)
                 same = np.diff(at) == np.diff(bounds)

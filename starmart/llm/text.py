@@ -31,10 +31,10 @@ _powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.u
 
 
 def _position_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse (modulo 2^64) for positions 0 to n."""
+    """Powers of the hash base and of its inverse (modulo 2^64) for ``n`` positions at least."""
     global _powers
-    if len(_powers[0]) <= n:
-        size = max(n + 1, 1 << 20)
+    if len(_powers[0]) < n:
+        size = 1 << (n - 1).bit_length()
 
         def series(base: int) -> np.ndarray:
             steps = np.full(size, base, np.uint64)

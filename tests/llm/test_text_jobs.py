@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +75,23 @@ def test_pieces_equal_the_reference_encoder_and_decode_to_the_text(spark):
     assert {r["doc_id"]: r["text"] for r in decode_documents(encoded, model).collect()} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_remembered_words_take_little_memory():
+    model, n = PieceModel.load(), 30_000
+
+    def encode(words):
+        data = np.frombuffer(" ".join(words).encode(), np.uint8)
+        return model.encode(data, np.array([0, len(data)]))[0]
+
+    encode(["0"] * 6 * n)
+    tracemalloc.start()
+    try:
+        ids = encode([str(i) for i in range(n)])
+        held = tracemalloc.get_traced_memory()[0] - ids.nbytes
+    finally:
+        tracemalloc.stop()
+    assert held < 80 * n
+
+
 def test_url_rules(spark):
     rules = [SiteRule("allow", "com"), SiteRule("block", "example.com", "/en/"), SiteRule("allow", "www.example.com", "/en/"), SiteRule("block", "net", "/fr/")]
     cases = {"http://Sub.Example.COM/en/1?x=/": ("example.com/en/", "block"), "https://a.www.example.com/en/": ("www.example.com/en/", "allow"),
