@@ -6,14 +6,16 @@ cover tree, whose nodes lie in balls that halve from level to level.  Two trees
 are walked together: a pair of nodes is dropped if their balls are too far apart
 for any link, taken whole if every point of one is near every point of the
 other, and else replaced by the pairs of their children.  Where two nodes have
-many children, a matrix product in single precision drops most pairs first.
+many children, a matrix product in single precision drops most pairs first: it
+measures distances along the few directions in which the points differ most,
+and no distance is longer there than between the points themselves.
 """
 
 from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ from starmart.llm.text import ragged
 _SLACK = 1e-7
 #: Pairs of nodes looked at together.
 _BATCH = 1 << 22
+#: Directions along which many pairs of nodes are measured first, and the most that single precision can add to a squared distance there.
+_DIRECTIONS, _ROUNDING = 21, 2e-4
 
 
 @dataclass
@@ -41,6 +45,28 @@ class Level:
     child: np.ndarray
 
 
+def _products(x: np.ndarray, y: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of the rows i of ``x`` and j of ``y`` with x[i] @ y[j] >= ``least``."""
+    # Small tiles in the same memory stay in the processor's cache.
+    height, width = 128, 2048
+    product, enough = np.empty(height * width, np.float32), np.empty(height * width, bool)
+    found, waiting = [], 0
+    for j in range(0, len(y), width):
+        columns = y[j:j + width].T
+        for i in range(0, len(x), height):
+            rows = x[i:i + height]
+            n = len(rows) * columns.shape[1]
+            np.matmul(rows, columns, out=product[:n].reshape(len(rows), -1))
+            row, column = np.divmod(np.flatnonzero(np.greater_equal(product[:n], least, out=enough[:n])), columns.shape[1])
+            found.append((row + i, column + j))
+            waiting += len(row)
+            if waiting >= height * width:
+                yield tuple(map(np.concatenate, zip(*found)))
+                found, waiting = [], 0
+    if waiting:
+        yield tuple(map(np.concatenate, zip(*found)))
+
+
 def _cover(x: np.ndarray, group: np.ndarray, radius: float) -> list[np.ndarray]:
     """``group`` split into balls: a point that no earlier centre covers is a centre, others join the first that covers them."""
     least, balls = 1 - radius * radius / 2, []
@@ -51,9 +77,9 @@ def _cover(x: np.ndarray, group: np.ndarray, radius: float) -> list[np.ndarray]:
         for i in range(len(ahead)):
             if not near[i, centres].any():
                 centres.append(i)
-        covered = x[group] @ x[ahead[centres]].T >= least
-        covered[centres, np.arange(len(centres))] = True
-        owner = np.where(covered.any(1), covered.argmax(1), len(centres))
+        owner = np.full(len(group), len(centres))
+        for centre, point in _products(x[ahead[centres]], x[group], least):
+            np.minimum.at(owner, point, centre)
         owner[centres] = np.arange(len(centres))
         order = np.argsort(owner, kind="stable")
         *found, group = np.split(group[order], np.searchsorted(owner[order], np.arange(1, len(centres) + 1)))
@@ -71,9 +97,9 @@ class CoverTree:
     @classmethod
     def build(cls, x: np.ndarray, finest: float) -> tuple[CoverTree, np.ndarray]:
         """The tree, with balls of radius 1, 1/2, ... down to at most ``finest``, and the order of its points in ``x``."""
-        groups, radius, nested = [np.arange(len(x))], 1.0, []
+        groups, radius, nested, short = [np.arange(len(x))], 1.0, [], x.astype(np.float32)
         while True:
-            split = [[group] if len(group) == 1 else _cover(x, group, radius) for group in groups]
+            split = [[group] if len(group) == 1 else _cover(short, group, radius) for group in groups]
             groups = [ball for balls in split for ball in balls]
             nested.append(([len(balls) for balls in split], [len(ball) for ball in groups]))
             if radius <= finest:
@@ -97,26 +123,36 @@ def _cosines(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.n
     return np.concatenate([np.einsum("ij,ij->i", x[a[i:i + 8192]], y[b[i:i + 8192]]) for i in range(0, len(a), 8192)] or [np.zeros(0)])
 
 
-def _child_pairs(p: CoverTree, q: CoverTree, depth: int, a: np.ndarray, b: np.ndarray, limit: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _shadows(p: CoverTree, q: CoverTree) -> tuple[np.ndarray, np.ndarray]:
+    """The points of both trees along the directions in which those of ``q`` differ most."""
+    some = q.points[::len(q.points) // 4096 + 1]  # any directions are right, the best only drop more
+    some = some - some.mean(0)
+    directions = np.linalg.eigh(some.T @ some)[1][:, -_DIRECTIONS:]
+    return p.points @ directions, q.points @ directions
+
+
+def _walked_levels(p: CoverTree, q: CoverTree) -> list[tuple[Level, Level]]:
+    """The levels of both trees, without wide balls that spare too few comparisons: those of which the next level has less than four times the pairs."""
+    levels = list(zip(p.levels, q.levels))
+    for i in range(len(levels) - 3, -1, -1):
+        (a, b), (c, d) = levels[i:i + 2]
+        if len(c.first) * len(d.first) < 4 * len(a.first) * len(b.first):
+            levels[i:i + 2] = [(replace(c, child=c.child[a.child]), replace(d, child=d.child[b.child]))]
+    return levels
+
+
+def _child_pairs(u: Level, v: Level, shadows: tuple[np.ndarray, np.ndarray], a: np.ndarray, b: np.ndarray, limit: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of pairs of children of the node pairs (a, b), without most of those that are too far apart."""
-    u, v = p.levels[depth], q.levels[depth]
     na, nb = (u.child[a + 1] - u.child[a]).astype(np.int64), (v.child[b + 1] - v.child[b]).astype(np.int64)
     many = na * nb > 1 << 16
     for i, j in zip(a[many], b[many]):
-        rows, columns = np.arange(u.child[i], u.child[i + 1]), np.arange(v.child[j], v.child[j + 1])
-        columns = columns[np.argsort(v.radius[columns] == 0, kind="stable")]
-        wide = np.count_nonzero(v.radius[columns])
-        y = q.points[v.first[columns]].astype(np.float32).T
-        rounding = 2e-7 * (len(y) + 8)
-        step = max(1, _BATCH // len(columns))
-        for some in (rows[k:k + step] for k in range(0, len(rows), step)):
-            cosine = p.points[u.first[some]].astype(np.float32) @ y
-            reach = (limit + u.radius[some])[:, None]
-            near = np.empty(cosine.shape, bool)
-            np.greater_equal(cosine[:, :wide], (1 - (reach + v.radius[columns[:wide]]) ** 2 / 2 - rounding).astype(np.float32), out=near[:, :wide])
-            np.greater_equal(cosine[:, wide:], (1 - reach ** 2 / 2 - rounding).astype(np.float32), out=near[:, wide:])
-            row, column = np.divmod(np.flatnonzero(near), len(columns))
-            yield some[row], columns[column]
+        rows, columns = slice(u.child[i], u.child[i + 1]), slice(v.child[j], v.child[j + 1])
+        x, y, reach, radius = shadows[0][u.first[rows]], shadows[1][v.first[columns]], limit + u.radius[rows], v.radius[columns]
+        # (reach + radius)^2 - |x - y|^2 as one product of a row and a column.
+        left = np.column_stack((2 * x, reach ** 2 - (x * x).sum(1), 2 * reach, np.ones(len(x)))).astype(np.float32)
+        right = np.column_stack((y, np.ones(len(y)), radius, radius ** 2 - (y * y).sum(1))).astype(np.float32)
+        for row, column in _products(left, right, -_ROUNDING):
+            yield row + u.child[i], column + v.child[j]
     a, b, na, nb = a[~many], b[~many], na[~many], nb[~many]
     n = na * nb
     batch = np.cumsum(n) // _BATCH
@@ -128,13 +164,13 @@ def _child_pairs(p: CoverTree, q: CoverTree, depth: int, a: np.ndarray, b: np.nd
 
 def dual_traversal(p: CoverTree, q: CoverTree, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Ranges (first a, last a, first b, last b) of points such that each a links with each b; every link is in exactly one of them."""
-    limit = np.sqrt(2 - 2 * cosine)
+    limit, shadows, levels = np.sqrt(2 - 2 * cosine), _shadows(p, q), _walked_levels(p, q)
 
     def below(depth: int, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        u, v = p.levels[depth], q.levels[depth]
-        for a, b in _child_pairs(p, q, depth, a, b, limit):
+        u, v = levels[depth]
+        for a, b in _child_pairs(u, v, shadows, a, b, limit):
             cosines = _cosines(p.points, q.points, u.first[a], v.first[b])
-            if depth + 1 == len(p.levels):
+            if depth + 1 == len(levels):
                 whole, some = cosines >= cosine, np.zeros(len(a), bool)
             else:
                 away, reach = np.sqrt(np.maximum(0, 2 - 2 * cosines)), u.radius[a] + v.radius[b]
@@ -164,20 +200,24 @@ def _spanning(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _links(p: dict, q: dict, same: bool, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """ids, how many vectors each links with in the other block, and an id it is connected with."""
     n, m = len(p["ids"]), len(q["ids"])
-    counts, edges = [np.zeros(n + 1), np.zeros(m + 1)], []
+    ids, shift = (p["ids"], 0) if same else (np.concatenate((p["ids"], q["ids"])), n)
+    counts, ties, waiting = [np.zeros(n + 1), np.zeros(m + 1)], [], 0
     total = [np.concatenate(([0], np.cumsum(t["copies"]))) for t in (p, q)]
     for a, a_end, b, b_end in dual_traversal(p["tree"], q["tree"], cosine):
         for k, (first, last, other, end) in enumerate(((a, a_end, b, b_end), (b, b_end, a, a_end))):
             gain = total[1 - k][end] - total[1 - k][other]
             np.add.at(counts[k], first, gain)
             np.subtract.at(counts[k], last, gain)
-        # Each point of a range is tied to the first point of the other: that connects them all.
-        i, j = np.repeat(b, a_end - a), np.repeat(a, b_end - b)
-        edges += [(np.concatenate([ragged(a, a_end - a), j]), np.concatenate([i, ragged(b, b_end - b)]))]
-    x, y = np.concatenate([e[0] for e in edges]), np.concatenate([e[1] for e in edges])
+            # All points of a range link with the same points: each is tied to the first, once for all pairs of the range.
+            wide = last - first > 1
+            start, size = np.unique(np.stack((first[wide], last[wide] - first[wide])), axis=1).astype(np.int64)
+            ties.append((np.repeat(start, size) + k * shift, ragged(start, size) + k * shift))
+        ties.append((a, b + shift))
+        waiting += len(a)
+        if waiting > _BATCH:
+            ties, waiting = [(np.arange(len(ids)), _spanning(len(ids), *map(np.concatenate, zip(*ties))))], 0
+    label = _spanning(len(ids), *map(np.concatenate, zip(*ties)))
     counts = [np.cumsum(c)[:-1] for c in counts]
-    ids = p["ids"] if same else np.concatenate((p["ids"], q["ids"]))
-    label = _spanning(len(ids), x, y if same else y + n)
     found = counts[0] if same else np.concatenate(counts)
     some = found > 0
     return ids[some], found[some].astype(np.int64), ids[label][some]

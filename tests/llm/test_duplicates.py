@@ -8,9 +8,10 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm import near_text, text
+from starmart.llm import near_text, text, vectors
 from starmart.llm.components import connected_components
 from starmart.llm.near_text import near_duplicates
 from starmart.llm.repeats import repeated_passages
@@ -108,6 +109,37 @@ def test_near_vectors_equal_brute_force(spark):
         assert r["kept"] == (r["vec_id"] == r["component_id"])
 
 
+def test_few_cosines_are_computed_between_vectors_that_point_everywhere(monkeypatch):
+    draw = np.random.default_rng(8)
+    x = draw.normal(size=(4000, 64))
+    x[1000:1200] = x[7] + draw.normal(size=(200, 64)) * 0.12
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    tree, order = vectors.CoverTree.build(x, np.sqrt(0.1) / 2)
+    pairs = []
+    cosines = vectors._cosines
+    monkeypatch.setattr(vectors, "_cosines", lambda p, q, a, b: pairs.append(len(a)) or cosines(p, q, a, b))
+    linked = np.zeros((len(x), len(x)), int)
+    for ranges in vectors.dual_traversal(tree, tree, 0.95):
+        for a, a_end, b, b_end in zip(*ranges):
+            linked[a:a_end, b:b_end] += 1
+    assert (linked == (x[order] @ x[order].T >= 0.95)).all()
+    assert sum(pairs) < 20 * len(x)
+
+
+@pytest.mark.parametrize("width", [1, 2, 64])
+@pytest.mark.parametrize("sizes", [(1, 500), (700, 1), (700, 900)])
+def test_trees_of_different_shapes_give_every_link_once(width, sizes):
+    draw = np.random.default_rng(11)
+    spread = draw.normal(size=(sizes[0], width))
+    close = spread[draw.integers(min(sizes[0], 9), size=sizes[1])] + draw.normal(size=(sizes[1], width)) * 0.15
+    (x, p), (y, q) = ((v, vectors.CoverTree.build(v, np.sqrt(0.1) / 2)) for v in (w / np.linalg.norm(w, axis=1, keepdims=True) for w in (spread, close)))
+    linked = np.zeros(sizes, int)
+    for ranges in vectors.dual_traversal(p[0], q[0], 0.95):
+        for a, a_end, b, b_end in zip(*ranges):
+            linked[a:a_end, b:b_end] += 1
+    assert (linked == (x[p[1]] @ y[q[1]].T >= 0.95)).all()
+
+
 def test_repeated_passages_equal_brute_force(spark):
     draw = random.Random(6)
     shared = ["".join(draw.choice("abcé \n") for _ in range(n)) for n in (49, 50, 51, 90, 400)]
