@@ -120,6 +120,22 @@ def test_days_with_corrections_are_prepared_together_and_may_repeat(spark, raw,
     assert loaded["immigration"].count() == loaded["immigration"].select("immigration_id").distinct().count() == 6
 
 
+@pytest.mark.parametrize("corrections", [False, True])
+def test_new_dimension_rows_come_from_distinct_keys_not_from_the_fact(spark, raw, corrections, monkeypatch):
+    read = {}
+    for name in ("dim_person", "dim_destination", "dim_flight", "dim_airport"):
+        build_rows = getattr(build, name)
+        monkeypatch.setattr(build, name, lambda keys, *args, f=build_rows, name=name, **options: (read.update({name: keys}), f(keys, *args, **options))[1])
+    loaded = build.load_days(spark, *raw, new_run_dir(spark, "star"), corrections=corrections)
+    assert len(read) == 4 and not [f for keys in read.values() for f in keys.inputFiles() if "/immigration/" in f]
+    wanted = rebuilt(*raw)
+    for name in ("destination", "airport"):
+        assert rows(loaded[name]) == rows(wanted[name])
+    # Flights and persons without a flight number, airline or gender are keys of their own.
+    assert {(r["airline"], r["flightnumber"]) for r in loaded["flight"].collect()} == {("aa", "1"), ("aa", None), ("bb", "1"), ("cc", "1")}
+    assert loaded["person"].where("gender IS NULL").count() == 1
+
+
 def test_a_stopped_run_changes_nothing_and_can_run_again(spark, raw, monkeypatch):
     out = new_run_dir(spark, "star")
     build.load_days(spark, *raw, out, DAYS[:2], corrections=True)
