@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.quality import QualityCheckFailed, raise_on_failure
+from starmart.operators.quality import QualityCheckFailed, quality_report, raise_on_failure
 from starmart.plans import build, checks, jobs, star
 from starmart.sources.files import new_run_dir
 from tests.conftest import data_root, duckdb_rows, normalised
@@ -67,6 +67,18 @@ def test_quality_gate_raises_on_failure(spark):
         raise_on_failure(report)
 
 
+def test_checks_of_ages_share_one_scan(spark):
+    path = new_run_dir(spark, "ages")
+    spark.createDataFrame([(a,) for a in (None, -1, 0, 31, 40)], "age int").write.parquet(path)
+    fact = {"immigration": spark.read.parquet(path)}
+    report = quality_report([checks.check_no_nonpositive_age(fact), checks.check_enough_rows_over_30(fact, threshold=1)])
+    assert [tuple(r) for r in report.collect()] == [(1, "age_not_lte_0", False, 2), (2, "results_for_age_gt_30", True, 2)]
+    scans = [line for line in report._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
+    assert scans and all("<= 0" in line and "> 30" in line for line in scans)
+    none = {"immigration": fact["immigration"].limit(0)}
+    assert tuple(checks.check_no_nonpositive_age(none).first()) == ("age_not_lte_0", True, 0)
+
+
 def test_empty_tables_fail_uniqueness_checks(spark):
     empty = {"airport": spark.createDataFrame([], "name string"),
              "flight": spark.createDataFrame([], "airline string, flightnumber string")}

@@ -179,6 +179,18 @@ def test_new_code_lists_give_the_star_of_a_rebuild(spark, raw, daily):
     assert not build.adopt_code_labels(spark, out, new) and build.star_store(spark, out).latest() == edition
 
 
+def test_a_rebuild_looks_airports_up_for_its_destinations(spark, raw, monkeypatch):
+    places, dim_airport = [], build.dim_airport
+    monkeypatch.setattr(build, "dim_airport", lambda staged, *args, **options: (places.append(staged), dim_airport(staged, *args, **options))[1])
+    out = new_run_dir(spark, "star")
+    # A city listed twice with other figures gives two destination rows, still one airport.
+    cities = raw[2].union(raw[2].withColumns({"city": F.lit("AB"), "state_code": F.lit("C")})).union(
+        raw[2].withColumns({"city": F.lit("AB"), "state_code": F.lit("C"), "total_population": F.lit("20")}))
+    build.build_star_tables(spark, raw[0], raw[1], cities, raw[3], out, check=False)
+    assert places[0].inputFiles() and all("/destination/" in f for f in places[0].inputFiles())
+    assert_same_star(build.read_star(spark, out), rebuilt(raw[0], raw[1], cities, raw[3]))
+
+
 def test_a_star_that_fails_its_checks_is_not_shown(spark, raw):
     out = new_run_dir(spark, "star")
     with pytest.raises(QualityCheckFailed):
