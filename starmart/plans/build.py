compact_daily_loads: merge files without sorting whole tasks

Symptom: compact_daily_loads spilled to disk while it merged the small files of daily loads.
Evidence: merging 715,754 facts of nine landing days (local[4], 600 MB of memory) spilled 117 MB, all of it before the shuffle: to deal rows out in turn, Spark first sorts everything that a task has read.
Fix: merged rows are dealt out by key, which needs no sort. Dimensions that loads merge on the way are dealt out in the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2308 -> 1723 s, shuffle 11.50 -> 11.29 GB, spill 5.41 -> 0.00 GB, read 3.92 -> 3.65 GB, longest task 60 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7278 -> 6084 s, shuffle 59.63 -> 58.38 GB, spill 30.56 -> 0.00 GB, read 19.78 -> 18.16 GB, longest task 48 -> 39 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1943 -> 1665 s, shuffle 11.17 -> 10.96 GB, spill 5.02 -> 0.00 GB, read 3.82 -> 3.55 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -211,12 +211,20 @@ def _new_dimension_rows(store: TableStore, edition: Edition, fact: DataFrame, ci
     return {day: {name: parts[day] for name, parts in written.items() if day in parts} for day in {d for parts in written.values() for d in parts}}
 
 
+def _merged(store: TableStore, name: str, parts: Sequence[Part]) -> DataFrame:
+    """The rows of some parts of a table, dealt out anew for files of a fair size.
+
+    They are dealt out by key: without one, Spark first sorts all rows of a task, in memory or on disk, to deal them out in turn.
+    """
+    return store.read(name, parts).hint("rebalance", *DIM_NATURAL_KEYS.get(name, ["immigration_id"]))
+
+
 def _with_dimension_rows(store: TableStore, edition: Edition, new: Mapping[str, Part]) -> dict[str, list[Part]]:
     """All parts of the dimensions in ``new`` with its part added; many earlier ones are merged."""
     def add(name: str) -> list[Part]:
         parts = list(edition.get(name, ()))
         if len(parts) >= _DIMENSION_PARTS:
-            parts = [store.write(name, store.read(name, parts).hint("rebalance"))]
+            parts = [store.write(name, _merged(store, name, parts))]
         return [*parts, new[name]]
 
     return run_concurrently({name: lambda name=name: add(name) for name in new})
@@ -402,7 +410,7 @@ def compact_star(spark: SparkSession, star_root: str) -> DataFrame:
         for part in edition[name]:
             groups[part.folder if EVERY_DAY in part.days else max(part.days, default="")[:7]].append(part)
         return [parts[0] if len(parts) == 1 and not parts[0].stale else
-                store.write(name, store.read(name, parts).hint("rebalance"), sorted({d for p in parts for d in p.days}), parts[0].by_date)
+                store.write(name, _merged(store, name, parts), sorted({d for p in parts for d in p.days}), parts[0].by_date)
                 for parts in groups.values()]
 
     compacted = run_concurrently({name: lambda name=name: merged(name) for name in STAR})

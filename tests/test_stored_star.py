@@ -168,6 +168,18 @@ def test_compaction_keeps_all_rows_in_fewer_files(spark, raw):
     assert_same_star(build.read_star(spark, out), wanted)
 
 
+def test_compaction_deals_rows_out_without_sorting_them(spark, raw, monkeypatch):
+    out, plans, write = new_run_dir(spark, "star"), [], TableStore.write
+    # Copies and records whose id is no number of an int have one key or none; all of them stay.
+    arrivals = raw[0].union(raw[0]).union(spark.createDataFrame([record(1e12, 1), record(1e12, 2)], ARRIVAL_RECORDS))
+    build.load_days(spark, arrivals, *raw[1:], out)
+    before = {name: rows(t) for name, t in build.read_star(spark, out).items()}
+    monkeypatch.setattr(TableStore, "write", lambda self, table, df, *args, **options: (plans.append(df._jdf.queryExecution().executedPlan().toString()), write(self, table, df, *args, **options))[1])
+    build.compact_star(spark, out)
+    assert len(plans) >= 3 and all("hashpartitioning" in p and "RoundRobin" not in p for p in plans)
+    assert {name: rows(t) for name, t in build.read_star(spark, out).items()} == before
+
+
 @pytest.mark.parametrize("daily", [False, True])
 def test_new_code_lists_give_the_star_of_a_rebuild(spark, raw, daily):
     out = new_run_dir(spark, "star")
